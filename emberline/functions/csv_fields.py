@@ -14,13 +14,17 @@ _DIGITS = r"\A[+-]?\d++\z"
 
 
 def split_fields(line: Column) -> Column:
-    """Cut a line at the commas outside double quotes. An unclosed quote ends with the line."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+    """Cut a line at the commas outside double quotes, and take the quoting off the fields.
 
+    An unclosed quote ends with the line.
+    """
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    return F.when(line.contains('"'), F.transform(as_written, _unquote)).otherwise(
+        F.split(line, ",")
+    )
 
-def unquote(field: Column) -> Column:
-    """Strip the quotes around a field and halve the doubled ones inside it."""
+
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, _QUOTED_FIELD, "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 

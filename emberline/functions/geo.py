@@ -58,7 +58,7 @@ def position(prefix: str = "") -> dict[str, Column]:
 
 def vector_length(component: str) -> Column:
     """Measure a vector, given an SQL expression for its component along ``{axis}``."""
-    squares = (f"pow({component.format(axis=axis)}, 2)" for axis in AXES)
+    squares = (f"({component}) * ({component})".format(axis=axis) for axis in AXES)
     return F.expr(f"sqrt({' + '.join(squares)})")
 
 

@@ -33,7 +33,7 @@ def last_weeks_risk(labels: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def seasonal_rate(labels: DataFrame, test_start: date) -> DataFrame:
-    """Forecast the days from ``test_start`` on by the earlier fire rate of their place and month."""
+    """Forecast the days from ``test_start`` on by the past fire rate of their place and month."""
     same_season = Window.partitionBy("municipio", F.month("data"))
     past_fire = F.when(F.col("data") < test_start, F.col("fire"))
     return (

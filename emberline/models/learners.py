@@ -25,6 +25,8 @@ CONCURRENT_FITS = 6
 # Trees see a missing feature as a value below all real ones, which one split can set apart.
 _BELOW_ALL_VALUES = -1e12
 
+_TRACE_WEIGHT = 1e-6
+
 _FOREST = {"numTrees": 30, "maxDepth": 7, "minInstancesPerNode": 5, "seed": SEED}
 _BOOSTING = {"maxIter": 12, "maxDepth": 3, "stepSize": 0.3, "seed": SEED}
 _LOGISTIC = {"maxIter": 30, "regParam": 0.001}
@@ -99,7 +101,7 @@ def fit_forest_regressor(target: str, features: Sequence[str], train: DataFrame)
     """Fit a random forest that estimates a number as ``predicted``."""
     forest = RandomForestRegressor(labelCol=target, predictionCol="predicted", **_FOREST)
     if train.isEmpty():
-        train = uninformative_rows(train.sparkSession, target, features, labels=1)
+        train = placeholder_rows(train.sparkSession, target, features, [0])
     return _fit([*_tree_inputs(features), forest], train)
 
 
@@ -130,13 +132,13 @@ def linear_inputs(features: Sequence[str]) -> list[Transformer]:
     return _inputs(values | flags)
 
 
-def uninformative_rows(
-    spark: SparkSession, label: str, features: Sequence[str], labels: int
+def placeholder_rows(
+    spark: SparkSession, label: str, features: Sequence[str], values: list[int]
 ) -> DataFrame:
-    """Stand in for an empty training set, which MLlib refuses: every label once, no features."""
-    logger.warning("No training rows for %s; the model will give all rows the same answer", label)
-    gaps = (f"double(NULL) AS {name}" for name in features)
-    return spark.range(labels).selectExpr(f"int(id) AS {label}", *gaps)
+    """Stand in for training rows that MLlib cannot do without: one per label value, no features."""
+    logger.warning("No training rows have %s in %s", label, values)
+    gaps = (F.expr(f"double(NULL) AS {name}") for name in features)
+    return spark.range(1).select(F.explode(F.lit(values)).alias(label), *gaps)
 
 
 def _tree_inputs(features: Sequence[str]) -> list[Transformer]:
@@ -158,13 +160,17 @@ def _fit(stages: list[Transformer | Estimator], train: DataFrame) -> PipelineMod
 
 
 def _weighted(task: Task, train: DataFrame) -> DataFrame:
-    """Add each row's ``weight``, and declare all classes in case some do not occur."""
-    counts = train.selectExpr(*(f"count_if({task.label} = {n})" for n in range(task.classes))).first()
-    if not any(counts):
-        train = uninformative_rows(train.sparkSession, task.label, task.features, task.classes)
-    weights = [
-        sum(counts) / (task.classes * count) if task.balanced and count else 1.0 for count in counts
-    ]
-    return train.withColumn("weight", F.get(F.lit(weights), task.label)).withMetadata(
-        task.label, {"ml_attr": {"type": "nominal", "num_vals": task.classes}}
-    )
+    """Add each row's ``weight``. An absent class gets a trace, so that the model knows of it."""
+    levels = range(task.classes)
+    counts = train.selectExpr(*(f"count_if({task.label} = {level})" for level in levels)).first()
+    weights = [_class_weight(task, count, sum(counts)) for count in counts]
+    rows = train.select(task.label, *task.features)
+    if absent := [level for level in levels if counts[level] == 0]:
+        rows = rows.union(placeholder_rows(train.sparkSession, task.label, task.features, absent))
+    return rows.withColumn("weight", F.get(F.lit(weights), task.label))
+
+
+def _class_weight(task: Task, class_rows: int, all_rows: int) -> float:
+    if class_rows == 0:
+        return _TRACE_WEIGHT
+    return all_rows / (task.classes * class_rows) if task.balanced else 1.0

@@ -27,13 +27,18 @@ def seasonal_profiles(valid: DataFrame) -> DataFrame:
 
 
 def fire_regimes(valid: DataFrame, regimes: int = 4) -> DataFrame:
-    """Cluster the profiles by k-means, giving each its ``regime`` and ``distance`` from the centre."""
+    """Cluster the profiles by k-means, giving each a ``regime`` and its ``distance`` from it."""
     profiles = materialize(seasonal_profiles(valid))
-    if profiles.isEmpty():
+    # MLlib fails when it is asked for more centres than there are different points.
+    centres_possible = profiles.select("profile").distinct().count()
+    if centres_possible < 2:
         return profiles.drop("profile").selectExpr("*", "0 AS regime", "0D AS distance")
 
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=regimes, seed=SEED, predictionCol="regime").fit(points)
+    k_means = KMeans(
+        k=min(regimes, centres_possible), initSteps=5, seed=SEED, predictionCol="regime"
+    )
+    model = k_means.fit(points)
     centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
     squares = F.zip_with("profile", F.get(centres, "regime"), lambda a, b: (a - b) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

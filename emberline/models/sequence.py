@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.models.learners import linear_inputs, uninformative_rows
+from emberline.models.learners import linear_inputs, placeholder_rows
 from emberline.models.training_sets import OCCURRENCE_FEATURES
 from emberline.schema import DAY_KEY
 from emberline.workspace import materialize
@@ -42,7 +42,7 @@ def forecast_series(
     regressors = [*lags, *OCCURRENCE_FEATURES]
     train = series.where(is_train)
     if train.isEmpty():
-        train = uninformative_rows(series.sparkSession, "level", regressors, labels=1)
+        train = placeholder_rows(series.sparkSession, "level", regressors, [0])
     regression = LinearRegression(labelCol="level", predictionCol="common", regParam=1e-4)
     common = Pipeline(stages=[*linear_inputs(regressors), regression]).fit(train).transform(series)
 

@@ -12,6 +12,7 @@ from emberline.operators.features import (
     with_point_features,
 )
 from emberline.operators.panel import daily_activity
+from emberline.operators.partitioning import spread
 from emberline.operators.weather import RecentMean, recent_weather
 from emberline.operators.windows import LAGGED_COLUMNS, LAGGED_FEATURES, with_trailing_features
 from emberline.schema import DAY_KEY
@@ -62,7 +63,7 @@ def risk_examples(panel: DataFrame, test_start: date) -> DataFrame:
     defines the label and so is no feature.
     """
     panel = materialize(panel.withColumn("subset", subset(test_start)))
-    lagged = with_trailing_features(panel, LAGGED_FEATURES, lag=1)
+    lagged = with_trailing_features(spread(panel, "municipio"), LAGGED_FEATURES, lag=1)
     featured = with_point_features(lagged, coordinate_bounds(panel.where("subset = 'train'")))
     return featured.select(
         *DAY_KEY, risk_level("frp").alias("label"), "subset", *RISK_FEATURES, "frp"
@@ -78,7 +79,7 @@ def occurrence_labels(valid: DataFrame, days_ahead: int = 0) -> DataFrame:
     activity = materialize(daily_activity(valid).drop("frp"))
     period = activity.selectExpr("struct(min(data) AS first_day, max(data) AS last_day)").scalar()
     by_day = Window.partitionBy("municipio").orderBy("data")
-    stretches = activity.select(
+    stretches = spread(activity, "municipio").select(
         "*",
         period.alias("period"),
         F.lag("data").over(by_day).alias("previous_fire"),
@@ -91,7 +92,8 @@ def occurrence_labels(valid: DataFrame, days_ahead: int = 0) -> DataFrame:
         .selectExpr(
             "day AS data",
             "municipio",
-            "CASE WHEN day = data THEN detections WHEN day <= period.last_day THEN 0 END detections",
+            "CASE WHEN day = data THEN detections WHEN day <= period.last_day THEN 0 END"
+            " AS detections",
         )
         .withColumn("fire", F.expr("int(detections > 0)"))
     )

@@ -82,7 +82,9 @@ def deleted_records(records: DataFrame, changes: DataFrame) -> DataFrame:
 
 def restored_records(records: DataFrame, changes: DataFrame) -> DataFrame:
     """Clear each record's deletion as of its first restore; later ones find nothing to do."""
-    return _assign(records, changes.where("change_kind = 'restore'"), requested_deletion(), F.min_by)
+    return _assign(
+        records, changes.where("change_kind = 'restore'"), requested_deletion(), F.min_by
+    )
 
 
 def _assign(

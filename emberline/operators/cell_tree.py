@@ -5,10 +5,10 @@ last. Probes are joined to one level after the other and keep only the cells tha
 their answer, so a probe meets a handful of small cells instead of its whole group.
 
 Sites have the columns ``group_id``, ``x``, ``y`` and ``z``; probes have ``group_id``, ``probe_id``,
-``probe_x``, ``probe_y`` and ``probe_z``. All lengths are chords in km.
+``probe_x``, ``probe_y`` and ``probe_z``, and are materialized. All lengths are chords in km.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.geo import AXES, MILLIMETRES_PER_KM, vector_length
 from emberline.operators.joins import Lookup
+from emberline.operators.partitioning import spread
 from emberline.workspace import materialize
 
 # Maps a column to an aggregate that can also merge its own results, such as sum, min or max.
@@ -27,6 +28,9 @@ _CELLS_PER_KM = [8**level / 1024 for level in range(11)]
 # Sites that are this close to being the nearest may still tie with it.
 _TIE_MARGIN_KM = 2 / MILLIMETRES_PER_KM
 
+# Far more than the floating-point error of a distance, and far less than a millimetre.
+_FLOAT_MARGIN_KM = 1e-9
+
 _PROBE = ("probe_id", "probe_x", "probe_y", "probe_z")
 
 
@@ -36,9 +40,13 @@ def chord_to_site() -> Column:
 
 
 def cell_outline() -> list[Column]:
-    """Aggregate points into their bounding box and one ``sample`` point among them."""
-    parts = {"low": "min", "high": "max", "sample": "first"}
-    return [F.expr(f"{how}({axis}) AS {part}_{axis}") for part, how in parts.items() for axis in AXES]
+    """Aggregate points into the ``centre`` and ``radius`` of their ball, and one ``sample``."""
+    radius = vector_length("max({axis}) - min({axis})") / 2 + _FLOAT_MARGIN_KM
+    return [
+        *(F.expr(f"(min({axis}) + max({axis})) / 2 AS centre_{axis}") for axis in AXES),
+        *(F.expr(f"first({axis}) AS sample_{axis}") for axis in AXES),
+        radius.alias("radius"),
+    ]
 
 
 def totalled(totals: Totals) -> list[Column]:
@@ -68,28 +76,31 @@ class CellTree:
         self._leaves = Lookup(sites.withColumn("cell", cell).drop("group_id"), ["cell"])
 
     def nearest_candidates(
-        self, probes: DataFrame, longest_chord: float, skips_own_position: bool
+        self, probes: DataFrame, longest_chord: float, own_id: str | None = None
     ) -> DataFrame:
         """Pair each probe with a few sites, among them the nearest and all that tie with it.
 
         A probe's reach shrinks to the closest sample it has seen, and cells out of reach are
-        dropped. With ``skips_own_position`` the nearest site elsewhere is found as well.
+        dropped. Probes that are sites themselves name their ``own_id`` column, which is passed
+        along, and are also paired with the nearest site at another position.
         """
-        gap = _gap_to_cell()
+        gap = _chord_to_centre() - F.col("radius")
         to_sample = vector_length("sample_{axis} - probe_{axis}")
-        if skips_own_position:
+        probe = _PROBE
+        if own_id:
+            probe = (*_PROBE, own_id)
             to_sample = F.nullif(to_sample, F.lit(0.0))
         closest_sample = F.min("to_sample").over(Window.partitionBy("probe_id"))
 
-        visits = _at_root(probes).withColumn("reach", F.lit(longest_chord))
+        visits = _at_root(probes, probe).withColumn("reach", F.lit(longest_chord))
         for level in self._levels:
             visits = (
                 level.attach_to(visits, "inner")
-                .select(*_PROBE, "reach", "child", gap.alias("gap"), to_sample.alias("to_sample"))
+                .select(*probe, "reach", "child", gap.alias("gap"), to_sample.alias("to_sample"))
                 .where("gap <= reach")
                 .withColumn("reach", F.least("reach", closest_sample + _TIE_MARGIN_KM))
                 .where("gap <= reach")
-                .selectExpr(*_PROBE, "reach", "child AS cell")
+                .selectExpr(*probe, "reach", "child AS cell")
             )
         return self._leaves.attach_to(visits, "inner").where(chord_to_site() <= F.col("reach"))
 
@@ -98,18 +109,22 @@ class CellTree:
 
         A cell that lies wholly in range contributes its summary; only those on the rim are opened.
         """
-        to_far_corner = vector_length("greatest(probe_{axis} - low_{axis}, high_{axis} - probe_{axis})")
-        is_inside = to_far_corner <= longest_chord
-        is_on_rim = ~is_inside & (_gap_to_cell() <= longest_chord)
+        beyond_range = _chord_to_centre() - longest_chord
+        is_inside = beyond_range < -F.col("radius")
+        is_on_rim = F.abs(beyond_range) <= F.col("radius")
 
-        visits, parts = _at_root(probes), []
+        visits, parts = _at_root(probes, _PROBE), []
         for level in self._levels:
             children = level.attach_to(visits, "inner")
             parts.append(children.where(is_inside))
             visits = children.where(is_on_rim).selectExpr(*_PROBE, "child AS cell")
-        parts.append(self._leaves.attach_to(visits, "inner").where(chord_to_site() <= longest_chord))
-        in_range = reduce(DataFrame.union, (part.select("probe_id", *self._totals) for part in parts))
-        return in_range.groupBy("probe_id").agg(*totalled(self._totals))
+        parts.append(
+            self._leaves.attach_to(visits, "inner").where(chord_to_site() <= longest_chord)
+        )
+        return self._per_probe(reduce(DataFrame.union, map(self._per_probe, parts)))
+
+    def _per_probe(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("probe_id").agg(*totalled(self._totals))
 
 
 def _cell(cells_per_km: float, prefix: str = "") -> Column:
@@ -118,12 +133,9 @@ def _cell(cells_per_km: float, prefix: str = "") -> Column:
     return F.expr(f"struct(group_id, {indexes})")
 
 
-def _gap_to_cell() -> Column:
-    return vector_length("greatest(low_{axis} - probe_{axis}, probe_{axis} - high_{axis}, 0D)")
+def _chord_to_centre() -> Column:
+    return vector_length("centre_{axis} - probe_{axis}")
 
 
-def _at_root(probes: DataFrame) -> DataFrame:
-    # Probes are small but cause much work, so their partitions must not be merged by size.
-    partitions = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    starts = probes.select(*_PROBE, _cell(0, "probe_").alias("cell"))
-    return starts.repartition(partitions, "probe_id")
+def _at_root(probes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return spread(probes, "probe_id").select(*columns, _cell(0, "probe_").alias("cell"))

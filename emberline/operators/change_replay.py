@@ -33,7 +33,7 @@ def replayed_records(records: DataFrame, changes: DataFrame) -> DataFrame:
     starts = materialize(_starting_records(records, changes))
     edits = _edits(changes, payload)
 
-    # A part is altered if it ends differently from how it starts, or left its final value meanwhile.
+    # A part is altered if it ends unlike it starts, or has had another value in between.
     ends_as_it_starts = F.when(
         F.col("is_update"), F.struct(*payload).eqNullSafe(F.col("value.payload"))
     ).otherwise(F.struct(*deletion).eqNullSafe(F.col("value.deletion")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.csv_fields import is_digits, parse_numeral, present, unquote
+from emberline.functions.csv_fields import is_digits, parse_numeral, present
 from emberline.functions.times import parse_time
 from emberline.functions.values import is_finite
 from emberline.schema import COORDINATES, MEASURES
@@ -33,8 +33,10 @@ def infer_column_types(headers: DataFrame, lines: DataFrame) -> DataFrame:
     An integer column cannot hold a missing value, so digits with gaps count as float.
     """
     values = (
-        lines.select("source_file", "fields", F.expr("explode(sequence(1, header_width)) column_no"))
-        .withColumn("value", unquote(F.try_element_at("fields", "column_no")))
+        lines.select(
+            "source_file", "fields", F.expr("explode(sequence(1, header_width)) column_no")
+        )
+        .withColumn("value", F.try_element_at("fields", "column_no"))
         .withColumn("value", present("value"))
         .withColumn("number", parse_numeral("value"))
     )

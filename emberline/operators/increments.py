@@ -15,7 +15,7 @@ class TouchedDays:
         self._days = Lookup(new_rows.select(*DAY_KEY).dropna().distinct(), DAY_KEY)
 
     def select(self, stored: DataFrame) -> DataFrame:
-        """Keep the rows of these days. A table divided by ``month_start`` skips all other months."""
+        """Keep the rows of these days. A table divided by ``month_start`` skips other months."""
         if "month_start" in stored.columns:
             months = self._days.table.select(F.collect_set(month_start("data"))).first()[0]
             stored = stored.where(F.col("month_start").isin(months))
@@ -26,7 +26,7 @@ class TouchedDays:
         return self._days.attach_to(stored, "left_anti")
 
     def select_series(self, panel: DataFrame) -> DataFrame:
-        """Keep the touched municipalities; ``is_affected`` marks their rows from the first touch on."""
+        """Keep the touched municipalities; ``is_affected`` marks rows from the first touch on."""
         first_touch = self._days.table.groupBy("municipio").agg(F.min("data").alias("first_touch"))
         return (
             look_up(panel, first_touch, ["municipio"], "inner")

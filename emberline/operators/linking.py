@@ -69,20 +69,20 @@ def _cube_index(coordinate: str, radius_km: float) -> str:
 def _neighbouring_cubes(
     cubes: DataFrame, keys: Sequence[str], radius_km: float, days_apart: int
 ) -> DataFrame:
-    """List once each two cubes ``a`` and ``b`` whose bounding boxes are within the radius.
+    """List once each two cubes ``a`` and ``b`` whose outlines are within the radius.
 
     ``is_linked`` marks those whose sample points are too; the others remain in doubt.
     """
     chord = longest_chord(radius_km)
-    outline = [f"{part}_{axis}" for part in ("low", "high", "sample") for axis in AXES]
-    cube = f"struct(node, data, {', '.join(outline)})"
+    outline = [f"{part}_{axis}" for part in ("centre", "sample") for axis in AXES]
+    cube = f"struct(node, data, radius, {', '.join(outline)})"
     region = ", ".join(f"{index} DIV {_CUBES_PER_REGION}" for index in CUBE)
 
     def block(coordinate: str) -> str:
         return f"floor({_cube_index(coordinate, radius_km)} / {_CUBES_PER_BLOCK})"
 
     hosts = cubes.selectExpr(
-        *keys, "data", f"{cube} AS b", *(f"{block(f'low_{axis}')} AS {axis}" for axis in AXES)
+        *keys, "data", f"{cube} AS b", *(f"{block(f'sample_{axis}')} AS {axis}" for axis in AXES)
     )
     visitors = cubes.selectExpr(
         *keys,
@@ -91,14 +91,14 @@ def _neighbouring_cubes(
         f"explode(sequence(0, {days_apart})) AS days_later",
     ).withColumn("data", F.expr("a.data + days_later"))
     for axis in AXES:
-        first, last = block(f"a.low_{axis} - {chord}D"), block(f"a.high_{axis} + {chord}D")
+        first, last = (block(f"a.centre_{axis} {sign} (a.radius + {chord}D)") for sign in "-+")
         visitors = visitors.withColumn(axis, F.expr(f"explode(sequence({first}, {last}))"))
 
-    box_gap = vector_length("greatest(a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis}, 0D)")
+    least_gap = vector_length("a.centre_{axis} - b.centre_{axis}") - F.expr("a.radius + b.radius")
     sample_gap = vector_length("a.sample_{axis} - b.sample_{axis}")
     return (
         visitors.join(hosts, [*keys, "data", *AXES])
-        .where(F.expr("a.data < b.data OR a.node < b.node") & (box_gap <= chord))
+        .where(F.expr("a.data < b.data OR a.node < b.node") & (least_gap <= chord))
         .withColumn("is_linked", sample_gap <= chord)
         .selectExpr("a.node AS a", "b.node AS b", "region", "is_linked")
     )
@@ -120,7 +120,9 @@ def _links_between_pieces(
         .select("a", "b")
     )
     askers = cubes.join(decisive.toDF("node", "asked"), "node")
-    asked = cubes.withColumnRenamed("node", "asked").join(decisive.toDF("a", "asked"), "asked", "semi")
+    asked = cubes.withColumnRenamed("node", "asked").join(
+        decisive.toDF("a", "asked"), "asked", "semi"
+    )
     touching = nearest_site(
         look_up(points, askers, cube_key, "inner").select("asked", "piece", *COORDINATES),
         look_up(points, asked, cube_key, "inner"),

@@ -52,33 +52,40 @@ def nearest_site(
         is_eligible &= F.expr(f"{other_than} != site_id")
     sparse, crowded = _split(probes, sites.selectExpr(*keys, *COORDINATES, *site_columns), keys)
     found = [*take, "distance_km"]
-    distance, whole_distance = arc_km(chord_to_site()), millimetres(F.col("distance_km"))
 
-    def closest(pairs: DataFrame, preference: str) -> DataFrame:
+    def measured(pairs: DataFrame) -> DataFrame:
         return (
             pairs.where(is_eligible)
-            .withColumn("distance_km", distance)
-            .withColumn("distance_mm", whole_distance)
-            .groupBy("probe_id", *probes.columns)
-            .agg(*(F.expr(f"min_by({name}, {preference}) AS {name}") for name in found))
-            .drop("probe_id")
+            .withColumn("distance_km", arc_km(chord_to_site()))
+            .withColumn("distance_mm", millimetres(F.col("distance_km")))
         )
 
     # With distance and tie order folded into one number, Spark aggregates without sorting.
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("tie_order"))
-    pairs = sparse.probes.join(sparse.sites.withColumn("place", place), list(keys))
-    matched = closest(pairs, f"distance_mm * {limit} + place")
+    matched = (
+        measured(sparse.probes.join(sparse.sites.withColumn("tie_place", place), list(keys)))
+        .groupBy("probe_id", *probes.columns)
+        .agg(
+            *(F.expr(f"min_by({name}, distance_mm * {limit} + tie_place) {name}") for name in found)
+        )
+        .drop("probe_id")
+    )
     if crowded is None:
         return matched
 
     # Of the sites at one position only the first can win, or the second if the first is the probe.
     place = F.row_number().over(Window.partitionBy("group_id", *AXES).orderBy("tie_order"))
-    contenders = crowded.sites.withColumn("place", place).where(f"place <= {2 if other_than else 1}")
-    candidates = CellTree(contenders, _leaf_size(limit)).nearest_candidates(
-        crowded.probes, chord, skips_own_position=other_than is not None
+    contenders = crowded.sites.withColumn("tie_place", place).where(
+        f"tie_place <= {2 if other_than else 1}"
+    )
+    candidates = CellTree(contenders.drop("tie_place"), _leaf_size(limit)).nearest_candidates(
+        crowded.probes, chord, own_id=other_than
+    )
+    winners = measured(candidates).groupBy("probe_id").agg(
+        F.min_by(F.struct(*found), F.struct("distance_mm", "tie_order")).alias("winner")
     )
-    pairs = crowded.probes.join(candidates.drop(*position("probe_")), "probe_id")
-    return matched.unionByName(closest(pairs, "struct(distance_mm, tie_order)"))
+    in_crowds = crowded.probes.join(winners, "probe_id").select(*probes.columns, "winner.*")
+    return matched.unionByName(in_crowds)
 
 
 def totals_within(
@@ -111,7 +118,9 @@ def _leaf_size(group_limit: int) -> int:
     return max(2, group_limit // 4)
 
 
-def _split(probes: DataFrame, sites: DataFrame, keys: Sequence[str]) -> tuple[_Sides, _Sides | None]:
+def _split(
+    probes: DataFrame, sites: DataFrame, keys: Sequence[str]
+) -> tuple[_Sides, _Sides | None]:
     """Position both sides and separate the sparse groups from the crowded ones, if any."""
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, *COORDINATES))
     probes = probes.where(is_complete).withColumns(position("probe_"))

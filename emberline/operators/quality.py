@@ -37,7 +37,9 @@ def reading_profile(raw: DataFrame) -> DataFrame:
 
 
 def _reading_counts(measure: str) -> Column:
-    present, faulty, sound = (F.count_if(test(measure)) for test in (is_finite, is_faulty, is_usable))
+    present, faulty, sound = (
+        F.count_if(test(measure)) for test in (is_finite, is_faulty, is_usable)
+    )
     return F.struct(
         F.lit(measure).alias("measure"),
         (F.count("*") - present).alias("missing_rows"),

@@ -38,7 +38,9 @@ class RepairMode(StrEnum):
 
 def load_order(detections: DataFrame) -> list[str]:
     """Name the columns that order detections as they were loaded."""
-    return ["hotspot_id"] if "hotspot_id" in detections.columns else ["source_file", "line_position"]
+    return ["hotspot_id"] if "hotspot_id" in detections.columns else [
+        "source_file", "line_position"
+    ]
 
 
 def is_complete() -> Column:

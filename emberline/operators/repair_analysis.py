@@ -1,4 +1,4 @@
-"""Evidence for choosing a repair rule: how many donors there are, how good, and what they change."""
+"""Evidence for choosing a repair rule: how many donors there are, how good, and their effect."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

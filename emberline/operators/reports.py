@@ -16,7 +16,7 @@ UNKNOWN_STATE = "(unknown)"
 PERCENTS = (5, 25, 50, 75, 95, 99)
 
 # A percentile's rank is off by at most one part in this many.
-_PERCENTILE_ACCURACY = 2000
+_ACCURACY = 2000
 
 # Distinct-count sketches have 2**14 registers, for a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -27,7 +27,8 @@ def monthly_risk(valid: DataFrame) -> DataFrame:
 
     Null in ``estado`` or ``period`` marks the total over that column.
     """
-    days = daily_activity(valid.fillna({"estado": UNKNOWN_STATE}), (*DAY_KEY, "estado")).withColumns(
+    in_states = valid.fillna({"estado": UNKNOWN_STATE})
+    days = daily_activity(in_states, (*DAY_KEY, "estado")).withColumns(
         {"period": F.date_format("data", "yyyy-MM"), "level": risk_level("frp")}
     )
     return days.cube("estado", "period").agg(
@@ -67,7 +68,7 @@ def measure_percentiles(valid: DataFrame, percents: Sequence[int] = PERCENTS) ->
     by_state = valid.groupBy("estado").agg(
         F.count("*").alias("detections"),
         *(
-            F.percentile_approx(F.col(name).cast("double"), fractions, _PERCENTILE_ACCURACY).alias(name)
+            F.percentile_approx(F.col(name).cast("double"), fractions, _ACCURACY).alias(name)
             for name in MEASURES
         ),
     )
@@ -93,7 +94,9 @@ def burning_cells(valid: DataFrame, cells_per_degree: int = 64) -> DataFrame:
         .groupBy(month_start("data").alias("month"))
         .agg(F.count("*").alias("detections"), F.hll_sketch_agg(cell, _SKETCH_BITS).alias("sketch"))
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.array(
+        F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all")
+    )
     return (
         months.withColumn("period", F.explode(periods))
         .groupBy("period")

@@ -92,7 +92,9 @@ def with_trailing_features(
     else:
         raise ValueError(f"Windows count 'rows' or 'days', not {unit!r}")
     columns = {each.name: each.over(frame(1 - each.size - lag, -lag)) for each in features}
-    return panel.withColumn("day_number", F.unix_date("data")).withColumns(columns).drop("day_number")
+    return panel.withColumn("day_number", F.unix_date("data")).withColumns(columns).drop(
+        "day_number"
+    )
 
 
 def with_deltas(

@@ -32,7 +32,9 @@ RAW_LAYOUT = Layout(
     },
     partition_by=["month_start"],
 )
-LINE_QUARANTINE_LAYOUT = Layout({"source_file": "string", "line_text": "string", "failed": "string"})
+LINE_QUARANTINE_LAYOUT = Layout(
+    {"source_file": "string", "line_text": "string", "failed": "string"}
+)
 
 
 class TableSummary(NamedTuple):
@@ -93,7 +95,9 @@ def pending_exports(
     paths = list_exports(spark, folder)
     pending = sorted(paths.keys() - table.finished_names())[:stop_after_files]
     for names in batched(pending, files_per_commit):
-        yield list(names), Exports.from_files(spark, [path for name in names for path in paths[name]])
+        yield list(names), Exports.from_files(
+            spark, [path for name in names for path in paths[name]]
+        )
 
 
 def append_new_files(table: Table, rows: DataFrame, names: list[str]) -> None:

@@ -24,7 +24,7 @@ def open_records(records: DataFrame, table_path: str) -> Table:
 def add_records(
     rows: DataFrame, table_path: str, actor: str | None = None, now: datetime | None = None
 ) -> Table:
-    """Store rows as new records, created by ``actor`` at ``now`` or else at the present UTC time."""
+    """Store rows as new records, created by ``actor`` at ``now``, by default the UTC present."""
     records = stamp(rows, now or datetime.now(UTC).replace(tzinfo=None), actor)
     table = Table.create(rows.sparkSession, table_path, _layout(records))
     table.upsert(records)

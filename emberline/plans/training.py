@@ -62,7 +62,9 @@ def train_occurrence_model(
     return _finish(model, predictions, ranking_quality(predictions, "probability"), folder)
 
 
-def train_risk_model(panel: DataFrame, learner: Learner, test_start: date, folder: str) -> TestedModel:
+def train_risk_model(
+    panel: DataFrame, learner: Learner, test_start: date, folder: str
+) -> TestedModel:
     """Fit a classifier of the three risk classes, and report precision, recall and F1 for each."""
     examples = materialize(risk_examples(panel, test_start))
     train = examples.where("subset = 'train'")
@@ -93,7 +95,7 @@ def tune_occurrence_model(
 ) -> tuple[DataFrame, TestedModel]:
     """Try boosting settings on the folds before the last cut-off, then refit and test the best.
 
-    Returns one row per setting and fold, and the final model. The holdout plays no part in the choice.
+    Returns one row per setting and fold, and the final model. The holdout has no say in the choice.
     """
     examples = materialize(examples)
     *folds, holdout = expanding_folds(cutoffs)
@@ -111,13 +113,15 @@ def tune_occurrence_model(
 def train_from_exports(
     spark: SparkSession, exports_folder: str, test_start: date, folder: str
 ) -> TestedModel:
-    """Run every stage from CSV exports to a tested risk forest; adds tables ``raw`` and ``features``."""
+    """Go from CSV exports, through the tables ``raw`` and ``features``, to a tested risk forest."""
     raw = load_exports(spark, exports_folder, f"{folder}/raw")
     features, _ = rebuild_features(raw.read(), f"{folder}/features")
     return train_risk_model(features.read().select(*PANEL_TYPES), fit_forest, test_start, folder)
 
 
-def _finish(model: PipelineModel, predictions: DataFrame, metrics: DataFrame, folder: str) -> TestedModel:
+def _finish(
+    model: PipelineModel, predictions: DataFrame, metrics: DataFrame, folder: str
+) -> TestedModel:
     path = save_model(predictions.sparkSession, model, f"{folder}/models")
     metrics = _store(metrics, f"{folder}/metrics")
     logger.info("Saved %s, which scores %s on the test days", path, metrics.collect())

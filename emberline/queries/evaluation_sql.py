@@ -121,7 +121,8 @@ counts AS (
            (SELECT count(*) FROM scored WHERE fire = 0) - fp AS tn
     FROM range(101) thresholds(pct) LEFT JOIN scored ON score >= pct / 100 GROUP BY pct),
 curve AS (
-    SELECT *, tp / greatest(tp + fp, 1) AS precision_score, tp / greatest(tp + fn, 1) AS recall_score,
+    SELECT *, tp / greatest(tp + fp, 1) AS precision_score,
+           tp / greatest(tp + fn, 1) AS recall_score,
            2 * tp / greatest(2 * tp + fp + fn, 1) AS f1_score
     FROM counts)
 SELECT *, row_number() OVER (ORDER BY f1_score DESC, threshold_pct) = 1 AS is_best FROM curve"""

@@ -5,7 +5,9 @@ from emberline.queries.inputs_sql import PANEL, VALID, risk_class
 
 def _scaled(coordinate: str, bounded_by: str) -> str:
     low, high = (
-        f"{end}({coordinate}) FILTER ({bounded_by}) OVER (PARTITION BY scope)" for end in ("min", "max")
+        f"{end}({coordinate}) FILTER ({bounded_by}) OVER (PARTITION BY scope)" for end in (
+            "min", "max"
+        )
     )
     return f"if({high} - {low} < 1e-9, NULL, ({coordinate} - {low}) / ({high} - {low}))"
 

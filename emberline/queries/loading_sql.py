@@ -25,7 +25,8 @@ headers AS (
 texts AS (
     SELECT file_path, line_id, line_text, column_no, lower(column_name) AS name,
            len(fields) = width AS is_aligned,
-           if(fields[column_no] IN ('', 'NA', 'N/A', 'NaN', 'null'), NULL, fields[column_no]) AS text
+           fields[column_no] AS field,
+           if(field IN ('', 'NA', 'N/A', 'NaN', 'null'), NULL, field) AS text
     FROM split JOIN headers USING (file_path) WHERE NOT is_header),
 cells AS (
     SELECT *,
@@ -61,7 +62,8 @@ failures AS (
     WHERE NOT is_aligned OR text IS NOT NULL AND (
         name = 'datahora' AND {READABLE_TIME} IS NULL
         OR name = 'diasemchuva' AND whole IS NULL
-        OR name IN ('precipitacao', 'riscofogo', 'frp', 'latitude', 'longitude') AND number IS NULL))
+        OR name IN ('precipitacao', 'riscofogo', 'frp', 'latitude', 'longitude')
+           AND number IS NULL))
 SELECT file_path AS source_file, line_text, string_agg(failure, ',' ORDER BY failure) AS failed
 FROM failures GROUP BY file_path, line_id, line_text"""
 
@@ -76,7 +78,7 @@ WITH {_FIELDS}
 SELECT file_path AS source_file, column_no, column_name,
        count(line_id) - count(text) AS missing_values,
        CASE WHEN count(line_id) = 0 THEN 'text'
-            WHEN count(line_id) = count(*) FILTER (regexp_full_match(text, '[+-]?\d+')) THEN 'integer'
+            WHEN bool_and(regexp_full_match(coalesce(text, ''), '[+-]?\d+')) THEN 'integer'
             WHEN count(text) = count(number) THEN 'float'
             ELSE 'text' END AS inferred_type
 FROM headers LEFT JOIN cells USING (file_path, column_no)
@@ -85,7 +87,8 @@ GROUP BY file_path, column_no, column_name"""
 NEWEST_DETECTIONS = f"""
 WITH {EXPORT_ROWS},
 raw AS (
-    SELECT false AS is_export, '' AS path, hotspot_id AS position, {_DETECTION_COLUMNS} FROM hotspots
+    SELECT false AS is_export, '' AS path, hotspot_id AS position, {_DETECTION_COLUMNS}
+    FROM hotspots
     UNION ALL
     SELECT true, source_file, line_id, {_DETECTION_COLUMNS} FROM export_rows),
 {CHECKED}

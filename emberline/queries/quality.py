@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.operators import quality, validation
+from emberline.operators import key_checks, quality, validation
 from emberline.queries import inputs
 from emberline.schema import COORDINATES, MEASURES
 
@@ -10,7 +10,14 @@ from emberline.schema import COORDINATES, MEASURES
 def valid_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the complete, fault-free detections of the Brazilian Amazon, with parsed times."""
     return inputs.valid_hotspots(spark, data_dir).select(
-        "hotspot_id", "detected_at", "data", "satelite", "estado", "municipio", *MEASURES, *COORDINATES
+        "hotspot_id",
+        "detected_at",
+        "data",
+        "satelite",
+        "estado",
+        "municipio",
+        *MEASURES,
+        *COORDINATES,
     )
 
 
@@ -34,3 +41,18 @@ def faulty_reading_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the detections that overlapping exports or reruns have stored more than once."""
     return quality.repeated_detections(inputs.hotspots(spark, data_dir))
+
+
+def municipality_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the spelling variants that split a municipality and the namesakes that merge two."""
+    return key_checks.name_conflicts(inputs.valid_hotspots(spark, data_dir))
+
+
+def misplaced_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find valid detections that lie far from their municipality, such as swapped coordinates."""
+    return key_checks.misplaced_detections(inputs.valid_hotspots(spark, data_dir))
+
+
+def days_split_over_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the days that treating each file alone cuts apart, and what that does to their class."""
+    return key_checks.days_split_over_files(inputs.valid_hotspots(spark, data_dir))

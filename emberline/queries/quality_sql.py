@@ -1,6 +1,6 @@
 """DuckDB statements of the quality queries."""
 
-from emberline.queries.inputs_sql import VALID
+from emberline.queries.inputs_sql import DISTANCE_FROM_A_TO_B, PANEL, VALID, risk_class
 
 VALID_DETECTIONS = f"""
 WITH {VALID}
@@ -22,7 +22,8 @@ FROM (SELECT *, [frp, riscofogo, diasemchuva, precipitacao] AS measures FROM rej
 ROWS_PER_FILE = f"""
 WITH {VALID}
 SELECT source_file, count(*) AS total_rows, count(*) FILTER (is_valid) AS valid_rows,
-       count(*) FILTER (NOT is_valid) AS rejected_rows, min(data) AS first_day, max(data) AS last_day
+       count(*) FILTER (NOT is_valid) AS rejected_rows,
+       min(data) AS first_day, max(data) AS last_day
 FROM checked GROUP BY source_file"""
 
 READING_PROFILE = f"""
@@ -42,10 +43,44 @@ FROM readings GROUP BY ALL"""
 REPEATED_DETECTIONS = f"""
 WITH {VALID},
 copies AS (
-    SELECT *, min(hotspot_id) OVER (PARTITION BY detected_at, satelite, latitude, longitude) first_id
+    SELECT *, min(hotspot_id) OVER (
+                  PARTITION BY detected_at, satelite, latitude, longitude) AS first_id
     FROM checked
     WHERE detected_at IS NOT NULL AND satelite IS NOT NULL
       AND latitude IS NOT NULL AND longitude IS NOT NULL)
-SELECT first_id, max(hotspot_id) AS last_id, count(*) AS copies, count(DISTINCT source_file) AS files,
+SELECT first_id, max(hotspot_id) AS last_id, count(*) AS copies,
+       count(DISTINCT source_file) AS files,
        coalesce(sum(frp) FILTER (frp >= 0 AND hotspot_id <> first_id), 0) AS surplus_frp
 FROM copies GROUP BY first_id HAVING count(*) > 1"""
+
+NAME_CONFLICTS = rf"""
+WITH {VALID}
+SELECT municipio,
+       first(municipio) OVER (
+           PARTITION BY trim(regexp_replace(strip_accents(lower(municipio)), '[\s\pZ]+', ' ', 'g'))
+           ORDER BY count(*) DESC, municipio) AS usual_spelling,
+       count(*) AS detections, count(DISTINCT estado) AS states
+FROM valid WHERE municipio IS NOT NULL GROUP BY municipio
+QUALIFY municipio <> usual_spelling OR states > 1"""
+
+MISPLACED_DETECTIONS = f"""
+WITH {PANEL},
+centres AS (
+    SELECT municipio, median(latitude) AS latitude, median(longitude) AS longitude
+    FROM panel GROUP BY municipio),
+swapped AS (
+    SELECT hotspot_id, {DISTANCE_FROM_A_TO_B} <= 500 AS is_swapped
+    FROM (SELECT * REPLACE (longitude AS latitude, latitude AS longitude) FROM valid) a
+    JOIN centres b USING (municipio))
+SELECT hotspot_id, municipio, a.latitude, a.longitude, {DISTANCE_FROM_A_TO_B} AS distance_km,
+       is_swapped
+FROM valid a JOIN centres b USING (municipio) JOIN swapped USING (hotspot_id)
+WHERE distance_km > 500"""
+
+DAYS_SPLIT_OVER_FILES = f"""
+WITH {PANEL}
+SELECT data, municipio, source_file, count(*) AS detections, sum(v.frp) AS frp,
+       {risk_class("sum(v.frp)")} AS class_in_file, categoria_risco AS class_of_day
+FROM valid v JOIN panel USING (data, municipio)
+GROUP BY data, municipio, source_file, categoria_risco
+QUALIFY count(*) OVER (PARTITION BY data, municipio) > 1"""

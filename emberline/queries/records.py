@@ -47,7 +47,9 @@ def apply_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the records with the soft-deleted ones hidden."""
     records = inputs.fire_records(spark, data_dir)
-    return audit.active(records).select("id", *audit.payload_columns(records), "created_at", "updated_at")
+    return audit.active(records).select(
+        "id", *audit.payload_columns(records), "created_at", "updated_at"
+    )
 
 
 def export_records_json(spark: SparkSession, data_dir: str) -> DataFrame:

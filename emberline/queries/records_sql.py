@@ -26,7 +26,10 @@ SELECT r.* REPLACE (
     coalesce(changed_at, updated_at) AS updated_at)
 {_with_request("update", "DESC", _PAYLOAD_DIFFERS)}"""
 
-_DELETION_DIFFERS = "(is_deleted, deleted_at, deleted_by) IS DISTINCT FROM (true, changed_at, actor)"
+_DELETION_DIFFERS = """(is_deleted, deleted_at, deleted_by)
+    IS DISTINCT FROM (true, changed_at, actor)"""
+
+_SHOWS_DELETION = "is_deleted OR deleted_at IS NOT NULL OR deleted_by IS NOT NULL"
 
 SOFT_DELETED_RECORDS = f"""
 SELECT r.* REPLACE (
@@ -42,7 +45,7 @@ SELECT r.* REPLACE (
     if(change_id IS NULL, deleted_at, NULL) AS deleted_at,
     if(change_id IS NULL, deleted_by, NULL) AS deleted_by,
     coalesce(changed_at, updated_at) AS updated_at)
-{_with_request("restore", "ASC", "is_deleted OR deleted_at IS NOT NULL OR deleted_by IS NOT NULL")}"""
+{_with_request("restore", "ASC", _SHOWS_DELETION)}"""
 
 # Lists each record's state after every request, and compares it with the state before.
 REPLAYED_RECORDS = """
@@ -64,7 +67,8 @@ steps AS (
     FROM starts
     UNION ALL
     SELECT c.id, c.turn, changed_at,
-           if(change_kind = 'update', struct_pack(c.municipio, c.detected_at, c.frp, c.remark), NULL),
+           CASE change_kind
+               WHEN 'update' THEN struct_pack(c.municipio, c.detected_at, c.frp, c.remark) END,
            CASE change_kind
                WHEN 'delete' THEN {deleted_at: changed_at, deleted_by: actor, is_deleted: true}
                WHEN 'restore' THEN {deleted_at: NULL, deleted_by: NULL, is_deleted: false} END

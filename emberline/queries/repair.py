@@ -33,9 +33,13 @@ def repair_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmit every complete rejected detection that has a donor, without validating it again."""
     recovered = recovered_detections(
-        inputs.hotspots(spark, data_dir), RepairMode.PERMISSIVE, keep=["hotspot_id", "pais", "bioma"]
+        inputs.hotspots(spark, data_dir), RepairMode.PERMISSIVE, keep=[
+            "hotspot_id", "pais", "bioma"
+        ]
+    )
+    return recovered.select(
+        "hotspot_id", *DAY_KEY, "pais", "bioma", *MEASURES, "donor_id", "replaced"
     )
-    return recovered.select("hotspot_id", *DAY_KEY, "pais", "bioma", *MEASURES, "donor_id", "replaced")
 
 
 def repair_same_point(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +56,10 @@ def repair_effect_on_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_error_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by distance how far valid readings differ from their nearest neighbour's."""
     return repair_analysis.error_by_distance(inputs.hotspots(spark, data_dir)).select(
-        "km_band", "pairs", "frp_error", "riscofogo_error", "diasemchuva_error", "precipitacao_error"
+        "km_band",
+        "pairs",
+        "frp_error",
+        "riscofogo_error",
+        "diasemchuva_error",
+        "precipitacao_error",
     )

@@ -67,7 +67,8 @@ def _from_same_place(measure: str) -> str:
     return f"if({measure} = -999, coalesce({first_usable}, -999), {measure}) AS {measure}"
 
 
-_FAULTS = "len(list_filter([c.frp, c.riscofogo, c.diasemchuva, c.precipitacao], lambda m: m = -999))"
+_FAULTS = """
+len(list_filter([c.frp, c.riscofogo, c.diasemchuva, c.precipitacao], lambda m: m = -999))"""
 
 SAME_POINT_REPAIRS = f"""
 WITH {VALID},

@@ -20,7 +20,8 @@ years AS (
     SELECT year(data)::INT AS ano, municipio, sum(frp) AS frp, count(*) AS fire_days,
            first(data ORDER BY round(panel.frp, 6) DESC, data) AS peak_day
     FROM panel GROUP BY ano, municipio)
-SELECT ano, row_number() OVER (PARTITION BY ano ORDER BY round(frp, 6) DESC, municipio)::INT ranking,
+SELECT ano,
+       row_number() OVER (PARTITION BY ano ORDER BY round(frp, 6) DESC, municipio)::INT AS ranking,
        municipio, frp, fire_days, peak_day
 FROM years QUALIFY ranking <= 10"""
 

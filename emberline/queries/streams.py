@@ -87,7 +87,7 @@ def stream_record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_hotspots(
     spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str], DataStreamWriter]
 ) -> str:
-    """Run a job on the detections in the order they were loaded; return the folder of its tables."""
+    """Run a job on the detections in the order they were loaded, and return its folder."""
     folder = new_folder(spark, "stream")
     load_time = F.unix_seconds(F.col("loaded_at").cast("timestamp"))
     replay_rows(inputs.hotspots(spark, data_dir), load_time, folder, partial(job, folder=folder))

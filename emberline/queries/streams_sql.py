@@ -3,7 +3,8 @@
 from emberline.queries.inputs_sql import VALID
 
 DETECTION_ROUTES = f"""
-WITH {VALID} SELECT hotspot_id, if(is_valid, 'valid', 'rejected') AS route, detected_at FROM checked"""
+WITH {VALID}
+SELECT hotspot_id, if(is_valid, 'valid', 'rejected') AS route, detected_at FROM checked"""
 
 HIGH_RISK_ALERTS = f"""
 WITH {VALID},

@@ -30,7 +30,8 @@ SELECT hotspot_id, point_id, reading_date, received_at, r.riscofogo AS known_ris
 FROM valid v LEFT JOIN (SELECT * FROM readings WHERE riscofogo IS NOT NULL) r
   ON v.municipio = r.municipio AND r.received_at <= v.detected_at
 QUALIFY row_number() OVER (
-    PARTITION BY hotspot_id ORDER BY reading_date DESC, received_at DESC, point_id, r.riscofogo) = 1"""
+    PARTITION BY hotspot_id
+    ORDER BY reading_date DESC, received_at DESC, point_id, r.riscofogo) = 1"""
 
 DRY_SPELL_GAPS = f"""
 WITH {PANEL}, {_DRY_SPELLS},

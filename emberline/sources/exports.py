@@ -12,32 +12,28 @@ characters can be written as percent escapes, which ``source_file`` shows decode
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from typing import Self
-from urllib.parse import unquote as percent_decode
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.csv_fields import (
-    parse_numeral,
-    present,
-    split_fields,
-    unquote,
-    whole_number,
-)
+from emberline.functions.csv_fields import parse_numeral, present, split_fields, whole_number
 from emberline.functions.values import finite
 from emberline.operators.joins import look_up
 from emberline.schema import COORDINATES, DETECTION_TYPES, MEASURES
 from emberline.sources.folders import Folder, literal_path
 from emberline.workspace import materialize
 
-EXPORT_PATTERN = "*.csv"
+# The second name is the escaped form of a file called just ".csv".
+EXPORT_PATTERN = "{*.csv,%2Ecsv}"
 
 # A line's position orders the lines of one export; its values mean nothing beyond that.
 LINE_POSITION_TYPE = "struct<part: bigint, split_start: bigint, line: bigint>"
 
 _PART_PATTERN = "part-[0-9][0-9][0-9][0-9][0-9]"
-_EXPORT_PATH = r"/([^/]*\.csv)(?:/part-(\d{5}))?\z"
+_EXPORT_PATH = r"/([^/]*csv)(?:/part-(\d{5}))?\z"
 _NOT_BLANK = r"[^\x00-\x20]"
 _BYTE_ORDER_MARK = "\\A\ufeff"
 
@@ -52,7 +48,7 @@ def list_exports(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     found = content.files(EXPORT_PATTERN) + content.files(f"{EXPORT_PATTERN}/{_PART_PATTERN}")
     for file in sorted(found):
         if not file.startswith(("_", ".")):
-            name = percent_decode(file.partition("/")[0])
+            name = unquote(file.partition("/")[0])
             exports.setdefault(name, []).append(content.child(file))
     return exports
 
@@ -65,7 +61,10 @@ def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> Dat
         .option("maxFileAge", "36500d")
         .text(f"{literal_path(folder)}/{EXPORT_PATTERN}")
     )
-    return _located(text)
+    # The pattern also matches a folder named like an export, of which only the parts count.
+    depth = len(PurePosixPath(Folder(spark, folder).path).parts)
+    is_top_level = F.regexp_count("path", F.lit("[^/]+")) == depth + 1
+    return _located(text).where(is_top_level | (F.regexp_extract("path", _EXPORT_PATH, 2) != ""))
 
 
 @dataclass(frozen=True)
@@ -107,8 +106,7 @@ class Exports:
         """
         numbers = (*MEASURES, *COORDINATES)
         fields = {
-            f"text_{name}": unquote(F.expr(f"get(fields, index_of_{name})"))
-            for name in DETECTION_TYPES
+            f"text_{name}": F.expr(f"get(fields, index_of_{name})") for name in DETECTION_TYPES
         }
         values = {
             name: parse_numeral(f"text_{name}") if name in numbers else F.col(f"text_{name}")
@@ -154,12 +152,12 @@ def _headers(text: DataFrame) -> DataFrame:
     file_name = _percent_decoded(F.regexp_extract("path", _EXPORT_PATH, 1))
     part = F.regexp_extract("path", _EXPORT_PATH, 2).try_cast("bigint")
     return materialize(
-        first_lines.where(F.col("path").rlike(_EXPORT_PATH)).select(
+        first_lines.select(
             "path",
             "header_place",
             _percent_decoded(file_name).alias("source_file"),
             F.coalesce(part, F.lit(0)).alias("part"),
-            F.transform(names, unquote).alias("column_names"),
+            names.alias("column_names"),
         )
     )
 
@@ -177,7 +175,10 @@ def _with_layout(text: DataFrame, headers: DataFrame) -> DataFrame:
         "source_file",
         "part",
         "size(names) AS header_width",
-        *(f"int(array_position(names, '{name}')) - 1 AS index_of_{name}" for name in DETECTION_TYPES),
+        *(
+            f"int(array_position(names, '{name}')) - 1 AS index_of_{name}"
+            for name in DETECTION_TYPES
+        ),
     )
     return look_up(text, layouts, ["path"], "inner").withColumns(
         {

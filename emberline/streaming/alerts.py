@@ -13,7 +13,9 @@ from emberline.workspace import materialize
 
 _DAY_TYPES = {"data": "date", "municipio": "string"}
 POWER_LAYOUT = monthly_layout(_DAY_TYPES | {"detected_at": "timestamp_ntz", "frp": "double"})
-ALERT_LAYOUT = monthly_layout(_DAY_TYPES | {"reached_at": "timestamp_ntz", "frp": "double"}, DAY_KEY)
+ALERT_LAYOUT = monthly_layout(
+    _DAY_TYPES | {"reached_at": "timestamp_ntz", "frp": "double"}, DAY_KEY
+)
 
 
 def maintain_alerts(detections: DataFrame, folder: str) -> DataStreamWriter:

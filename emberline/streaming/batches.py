@@ -21,11 +21,13 @@ def for_each_batch(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
         handle(batch, BatchMark(stream_id or folder, batch_id))
 
-    return stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{folder}/checkpoint")
+    return stream.writeStream.foreachBatch(on_batch).option(
+        "checkpointLocation", f"{folder}/checkpoint"
+    )
 
 
 def monthly_layout(types: Mapping[str, str], key: Sequence[str] = ()) -> Layout:
-    """Lay out a table of dated rows by month. In the key, the month lets reads skip old upserts too."""
+    """Lay out dated rows by month. As part of the key, the month also prunes past upserts."""
     return Layout(
         {**types, "month_start": "date"},
         key=[*key, "month_start"] if key else [],

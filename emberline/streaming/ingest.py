@@ -13,7 +13,7 @@ from emberline.streaming.batches import for_each_batch
 def ingest_exports(
     spark: SparkSession, watched_folder: str, folder: str, files_per_batch: int = FILES_PER_COMMIT
 ) -> DataStreamWriter:
-    """Append every export that appears in a folder to the table ``raw``. Files must arrive whole."""
+    """Append every export that appears in a folder, where it must arrive whole, to ``raw``."""
     raw = Table.create(spark, f"{folder}/raw", RAW_LAYOUT)
 
     def store(lines: DataFrame, mark: BatchMark) -> None:

@@ -26,7 +26,9 @@ _DAY_TYPES = PANEL_TYPES | {"detections": "bigint"}
 
 PANEL_LAYOUT = monthly_layout(_DAY_TYPES, DAY_KEY)
 ROLLING_LAYOUT = monthly_layout(_DAY_TYPES | dict.fromkeys(ROLLING_COLUMNS, "double"), DAY_KEY)
-SCORE_LAYOUT = monthly_layout(_DAY_TYPES | {"predicted": "string", "probability": "double"}, DAY_KEY)
+SCORE_LAYOUT = monthly_layout(
+    _DAY_TYPES | {"predicted": "string", "probability": "double"}, DAY_KEY
+)
 
 # A day is scored from its own row alone, so a change never makes other days' scores stale.
 SAME_DAY_RISK = RISK._replace(

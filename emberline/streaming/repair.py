@@ -37,5 +37,7 @@ def maintain_repairs(detections: DataFrame, folder: str) -> DataStreamWriter:
         repaired = repair(rejects=rows.where(has_fault()), donors=rows.where(~has_fault()))
         repairs.upsert(by_month(repaired), batch=mark)
 
-    relevant = with_time(detections.where("municipio IS NOT NULL")).where(is_valid() | is_repairable())
+    relevant = with_time(detections.where("municipio IS NOT NULL")).where(
+        is_valid() | is_repairable()
+    )
     return for_each_batch(relevant.select(*_DETECTION_TYPES), folder, store)

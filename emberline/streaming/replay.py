@@ -30,7 +30,9 @@ def replay_rows(
     waiting, inbox = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/inbox")
     first, last = history.select(F.min(arrival), F.max(arrival)).first()
     span = F.width_bucket(arrival, F.lit(first or 0), F.lit(last or 0), deliveries)
-    numbered = history.withColumn("delivery", F.format_string("%05d", F.least(span, F.lit(deliveries))))
+    numbered = history.withColumn(
+        "delivery", F.format_string("%05d", F.least(span, F.lit(deliveries)))
+    )
     numbered.write.partitionBy("delivery").parquet(waiting.path)
 
     inbox.create()
@@ -45,7 +47,7 @@ def replay_exports(
     job: Callable[[str], DataStreamWriter],
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Unpack an archive of export lines, and let its files arrive in the folder that a job watches."""
+    """Unpack an archive of export lines, and let the files arrive in a job's watched folder."""
     spark = archive.sparkSession
     waiting, inbox = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/inbox")
     names = unpack_exports(archive, waiting.path)

@@ -1,7 +1,9 @@
 """Comparing results as unordered bags of rows, with a tolerance for floating-point noise."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -36,6 +38,13 @@ def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None
     assert_same_rows(rows_of(got), rows_of(wanted))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """Return a DataFrame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def rows_of(table: pa.Table) -> list[tuple]:
     """Turn a table into tuples."""
     return list(zip(*(column.to_pylist() for column in table.columns)))
