@@ -13,6 +13,11 @@ _NUMERAL = r"\A *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _DIGITS = r"\A[+-]?\d++\z"
 
 
+def is_blank(name: str) -> Column:
+    """Test for a line of nothing but spaces and control characters, as Spark's CSV reader does."""
+    return ~F.col(name).rlike(r"[^\x00-\x20]")
+
+
 def split_fields(line: Column) -> Column:
     """Cut a line at the commas outside double quotes, and take the quoting off the fields.
 

@@ -21,7 +21,9 @@ def connected_components(links: DataFrame, locality: str = "a") -> DataFrame:
     components are linked in turn, and this far smaller graph is solved the same way. The closer
     the ``locality`` column keeps connected links together, the less is left after the first pass.
     """
-    return _components(links.repartition(locality).sortWithinPartitions(locality), depth=0)
+    # The full order makes a task that is run again cut the same chunks.
+    ordered = links.repartition(locality).sortWithinPartitions(locality, "a", "b")
+    return _components(ordered, depth=0)
 
 
 def _components(links: DataFrame, depth: int) -> DataFrame:

@@ -43,16 +43,18 @@ def misplaced_detections(valid: DataFrame, beyond_km: float = MISPLACED_BEYOND_K
     """List the detections far from their municipality, which distort its position and all bounds.
 
     A municipality's centre is the median of its daily positions, which a few stray points cannot
-    move. ``is_swapped`` marks those that would be in place with their coordinates exchanged.
+    move. Namesakes are told apart by their state, so rows without one are not judged.
+    ``is_swapped`` marks the detections that would be in place with their coordinates exchanged.
     """
+    municipality = ["estado", "municipio"]
     centres = (
-        daily_panel(valid)
-        .groupBy("municipio")
+        daily_panel(valid, ["data", *municipality])
+        .groupBy(*municipality)
         .agg(*(F.median(name).alias(f"centre_{name}") for name in COORDINATES))
     )
     centre = ("centre_latitude", "centre_longitude")
     return (
-        look_up(valid, centres, ["municipio"], "inner")
+        look_up(valid, centres, municipality, "inner")
         .select(
             "hotspot_id",
             "municipio",

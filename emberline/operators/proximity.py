@@ -135,16 +135,23 @@ def _split(
         .selectExpr(*keys, "monotonically_increasing_id() AS group_id"),
         keys,
     )
-    # The id keeps identical probes apart.
-    probe_id = F.monotonically_increasing_id()
     if crowds.is_empty():
-        return _Sides(probes.withColumn("probe_id", probe_id), sites), None
+        return _Sides(_with_id(probes.repartition(*keys)), sites), None
     sparse = _Sides(
-        crowds.attach_to(probes, "left_anti").withColumn("probe_id", probe_id),
+        _with_id(crowds.attach_to(probes, "left_anti").repartition(*keys)),
         crowds.attach_to(sites, "left_anti"),
     )
     crowded = _Sides(
-        materialize(crowds.attach_to(probes, "inner").withColumn("probe_id", probe_id)),
+        materialize(_with_id(crowds.attach_to(probes, "inner"))),
         crowds.attach_to(sites, "inner").drop(*keys),
     )
     return sparse, crowded
+
+
+def _with_id(probes: DataFrame) -> DataFrame:
+    """Keep identical probes apart.
+
+    A task that is run again may number its rows differently. So ids must be given after the last
+    shuffle that a search needs, or be materialized.
+    """
+    return probes.withColumn("probe_id", F.monotonically_increasing_id())

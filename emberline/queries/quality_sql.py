@@ -64,17 +64,20 @@ FROM valid WHERE municipio IS NOT NULL GROUP BY municipio
 QUALIFY municipio <> usual_spelling OR states > 1"""
 
 MISPLACED_DETECTIONS = f"""
-WITH {PANEL},
+WITH {VALID},
+days AS (
+    SELECT estado, municipio, avg(latitude) AS latitude, avg(longitude) AS longitude
+    FROM valid GROUP BY data, estado, municipio),
 centres AS (
-    SELECT municipio, median(latitude) AS latitude, median(longitude) AS longitude
-    FROM panel GROUP BY municipio),
+    SELECT estado, municipio, median(latitude) AS latitude, median(longitude) AS longitude
+    FROM days GROUP BY estado, municipio),
 swapped AS (
     SELECT hotspot_id, {DISTANCE_FROM_A_TO_B} <= 500 AS is_swapped
     FROM (SELECT * REPLACE (longitude AS latitude, latitude AS longitude) FROM valid) a
-    JOIN centres b USING (municipio))
+    JOIN centres b USING (estado, municipio))
 SELECT hotspot_id, municipio, a.latitude, a.longitude, {DISTANCE_FROM_A_TO_B} AS distance_km,
        is_swapped
-FROM valid a JOIN centres b USING (municipio) JOIN swapped USING (hotspot_id)
+FROM valid a JOIN centres b USING (estado, municipio) JOIN swapped USING (hotspot_id)
 WHERE distance_km > 500"""
 
 DAYS_SPLIT_OVER_FILES = f"""

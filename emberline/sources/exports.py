@@ -10,6 +10,7 @@ with the header. As everywhere in Spark, names that start with ``_`` or ``.`` ar
 characters can be written as percent escapes, which ``source_file`` shows decoded.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import PurePosixPath
@@ -19,12 +20,17 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.csv_fields import parse_numeral, present, split_fields, whole_number
+from emberline.functions.csv_fields import (
+    is_blank,
+    parse_numeral,
+    present,
+    split_fields,
+    whole_number,
+)
 from emberline.functions.values import finite
-from emberline.operators.joins import look_up
+from emberline.operators.joins import Lookup
 from emberline.schema import COORDINATES, DETECTION_TYPES, MEASURES
 from emberline.sources.folders import Folder, literal_path
-from emberline.workspace import materialize
 
 # The second name is the escaped form of a file called just ".csv".
 EXPORT_PATTERN = "{*.csv,%2Ecsv}"
@@ -32,9 +38,7 @@ EXPORT_PATTERN = "{*.csv,%2Ecsv}"
 # A line's position orders the lines of one export; its values mean nothing beyond that.
 LINE_POSITION_TYPE = "struct<part: bigint, split_start: bigint, line: bigint>"
 
-_PART_PATTERN = "part-[0-9][0-9][0-9][0-9][0-9]"
-_EXPORT_PATH = r"/([^/]*csv)(?:/part-(\d{5}))?\z"
-_NOT_BLANK = r"[^\x00-\x20]"
+_EXPORT_PATH = r"/([^/]*csv)(?:/part-([0-9]+))?$"
 _BYTE_ORDER_MARK = "\\A\ufeff"
 
 # A Unicode noncharacter, which text files do not contain. As separator it keeps lines in one piece.
@@ -45,9 +49,9 @@ def list_exports(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """Map the name of each export in a folder to the paths of its files."""
     exports: dict[str, list[str]] = {}
     content = Folder(spark, folder)
-    found = content.files(EXPORT_PATTERN) + content.files(f"{EXPORT_PATTERN}/{_PART_PATTERN}")
+    found = content.files(EXPORT_PATTERN) + content.files(f"{EXPORT_PATTERN}/part-*[0-9]")
     for file in sorted(found):
-        if not file.startswith(("_", ".")):
+        if re.match(_EXPORT_PATH, f"/{file}") and not file.startswith(("_", ".")):
             name = unquote(file.partition("/")[0])
             exports.setdefault(name, []).append(content.child(file))
     return exports
@@ -89,14 +93,14 @@ class Exports:
         below_header = spark.read.csv(
             paths, schema="value string", header=True, sep=_NO_SEPARATOR, quote="", escape=""
         )
-        return cls(headers, _with_layout(_numbered(_located(below_header)), headers))
+        return cls(headers.table, _with_layout(_numbered(_located(below_header)), headers))
 
     @classmethod
     def from_batch(cls, batch: DataFrame) -> Self:
         """Open one micro-batch of :func:`watch_exports`, whose splits are fixed."""
         text = _numbered(batch)
         headers = _headers(text)
-        return cls(headers, _with_layout(text, headers).where("place != header_place"))
+        return cls(headers.table, _with_layout(text, headers).where("place != header_place"))
 
     def parsed(self) -> DataFrame:
         """Return the data lines with the twelve typed columns of a detection.
@@ -138,28 +142,32 @@ def _located(text: DataFrame) -> DataFrame:
 
 def _numbered(text: DataFrame) -> DataFrame:
     """Drop blank lines and give the others a ``place`` that rises within their file."""
-    return text.where(F.col("line_text").rlike(_NOT_BLANK)).selectExpr(
+    return text.where(~is_blank("line_text")).selectExpr(
         "path", "line_text", "struct(split_start, monotonically_increasing_id() AS line) AS place"
     )
 
 
-def _headers(text: DataFrame) -> DataFrame:
+def _headers(text: DataFrame) -> Lookup:
+    """Describe each file: its export, its columns, and where those of a detection are."""
     first_lines = text.groupBy("path").agg(
         F.min("place").alias("header_place"), F.min_by("line_text", "place").alias("header")
     )
-    names = split_fields(F.regexp_replace("header", _BYTE_ORDER_MARK, ""))
     # Spark reports paths as URIs, which puts a second layer of escapes on the file's name.
     file_name = _percent_decoded(F.regexp_extract("path", _EXPORT_PATH, 1))
-    part = F.regexp_extract("path", _EXPORT_PATH, 2).try_cast("bigint")
-    return materialize(
-        first_lines.select(
-            "path",
-            "header_place",
-            _percent_decoded(file_name).alias("source_file"),
-            F.coalesce(part, F.lit(0)).alias("part"),
-            names.alias("column_names"),
-        )
+    described = first_lines.withColumns(
+        {
+            "source_file": _percent_decoded(file_name),
+            "part": F.zeroifnull(F.regexp_extract("path", _EXPORT_PATH, 2).try_cast("bigint")),
+            "column_names": split_fields(F.regexp_replace("header", _BYTE_ORDER_MARK, "")),
+        }
+    )
+    indexes = (
+        f"int(array_position(lowered, '{name}')) - 1 index_of_{name}" for name in DETECTION_TYPES
     )
+    indexed = described.withColumn("lowered", F.transform("column_names", F.lower)).selectExpr(
+        "* EXCEPT (header, lowered)", "size(lowered) AS header_width", *indexes
+    )
+    return Lookup(indexed, ["path"])
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -167,20 +175,9 @@ def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(lone_percent_escaped, F.lit("+"), F.lit("%2B")))
 
 
-def _with_layout(text: DataFrame, headers: DataFrame) -> DataFrame:
-    """Split lines into fields and tell each where its file keeps the detection columns."""
-    layouts = headers.withColumn("names", F.transform("column_names", F.lower)).selectExpr(
-        "path",
-        "header_place",
-        "source_file",
-        "part",
-        "size(names) AS header_width",
-        *(
-            f"int(array_position(names, '{name}')) - 1 AS index_of_{name}"
-            for name in DETECTION_TYPES
-        ),
-    )
-    return look_up(text, layouts, ["path"], "inner").withColumns(
+def _with_layout(text: DataFrame, headers: Lookup) -> DataFrame:
+    """Split lines into fields and join them with the description of their file."""
+    return headers.attach_to(text, "inner").withColumns(
         {
             "line_position": F.struct("part", "place.split_start", "place.line"),
             "fields": split_fields(F.col("line_text")),

@@ -1,19 +1,19 @@
 """Exports that are handed over as a table of lines instead of as files."""
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.csv_fields import is_blank
 from emberline.operators.joins import Lookup
+from emberline.operators.running import SUM, with_running
 from emberline.sources.folders import Folder
+from emberline.tuning import LINES_PER_PART
 
-LINES_PER_PART = 500_000
 
-
-def unpack_exports(
-    archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART
-) -> list[str]:
+def unpack_exports(archive: DataFrame, folder: str) -> list[str]:
     """Write the exports of an archive (``file_path``, ``line_id``, ``line_text``) as files.
 
     Only top-level ``.csv`` paths are exports; the rest of the archive is left out. A long export is
@@ -22,9 +22,9 @@ def unpack_exports(
     """
     lines = archive.where("endswith(file_path, '.csv') AND NOT contains(file_path, '/')")
     target = Folder(archive.sparkSession, folder)
-    staging = Folder(archive.sparkSession, target.child("_unpacking"))
+    staging = Folder(archive.sparkSession, target.child(f"_unpacking-{uuid.uuid4().hex}"))
     (
-        _in_parts(lines, lines_per_part)
+        _in_parts(lines.select("file_path", "line_id", "line_text"))
         .repartition("file_path", "part")
         .sortWithinPartitions("file_path", "part", "line_id")
         .drop("line_id")
@@ -33,40 +33,38 @@ def unpack_exports(
         .text(staging.path)
     )
 
-    parts_by_export: dict[str, dict[int, str]] = {}
-    for file in staging.files("file_path=*/part=*/part-*"):
-        # Spark has percent-escaped whatever a path cannot hold, except what makes a name hidden.
-        export, part = re.match(r"file_path=(.*)/part=(\d+)/", file, re.DOTALL).groups()
-        visible_name = re.sub(r"\A[_.]", lambda first: f"%{ord(first[0]):02X}", export)
-        parts_by_export.setdefault(visible_name, {})[int(part)] = file
-    for name, parts in parts_by_export.items():
+    exports = _staged_parts(staging)
+    for name, parts in exports.items():
         for part, file in parts.items():
             staging.move(file, target.child(name if len(parts) == 1 else f"{name}/part-{part:05d}"))
-    return list(parts_by_export)
+    return list(exports)
 
 
-def _in_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    """Cut each export's range of line ids into equal parts, and repeat its header in each."""
-    filled_line_id = F.when(F.col("line_text").rlike(r"[^\x00-\x20]"), F.col("line_id"))
-    spans = Lookup(
-        lines.groupBy("file_path").agg(
-            F.min(filled_line_id).alias("header_id"),
-            F.min_by("line_text", filled_line_id).alias("header"),
-            F.max("line_id").alias("last_id"),
-            F.least(F.ceil(F.count("*") / lines_per_part), F.lit(100_000)).alias("parts"),
-        ),
-        ["file_path"],
-    )
-    own_lines = spans.attach_to(lines, "inner").selectExpr(
-        "file_path",
-        "least(greatest(width_bucket(line_id, header_id, last_id, parts), 1), parts) - 1 AS part",
-        "line_id",
-        "line_text",
+def _in_parts(lines: DataFrame) -> DataFrame:
+    """Number each line's ``part``, and repeat the header of a long export in every one."""
+    limit = LINES_PER_PART.value(lines.sparkSession)
+    filled = lines.where(~is_blank("line_text"))
+    long_exports = Lookup(
+        filled.groupBy("file_path").count().where(f"count > {limit}"), ["file_path"]
     )
-    repeated_headers = spans.table.where("parts > 1").selectExpr(
-        "file_path",
-        "explode(sequence(1, parts - 1)) AS part",
-        "header_id AS line_id",
-        "header AS line_text",
+    if long_exports.is_empty():
+        return lines.withColumn("part", F.lit(0))
+
+    long_lines = long_exports.attach_to(filled, "inner").withColumn("lines", F.lit(1))
+    numbered = with_running(long_lines, ["file_path"], ["line_id"], {"lines": SUM})
+    own_part, last_part = f"(running_lines - 1) DIV {limit}", f"(count - 1) DIV {limit}"
+    parts = f"sequence({own_part}, if(running_lines = 1, {last_part}, {own_part}))"
+    return numbered.selectExpr(*lines.columns, f"explode({parts}) AS part").unionByName(
+        long_exports.attach_to(lines, "left_anti").withColumn("part", F.lit(0))
     )
-    return own_lines.unionByName(repeated_headers)
+
+
+def _staged_parts(staging: Folder) -> dict[str, dict[int, str]]:
+    """Map the name that each export is to have to its staged files by part."""
+    exports: dict[str, dict[int, str]] = {}
+    for file in staging.files("file_path=*/part=*/part-*"):
+        # Spark has percent-escaped whatever a path cannot hold, except what makes a name hidden.
+        export, part = re.match(r"file_path=(.*)/part=(\d+)/", file, re.DOTALL).groups()
+        visible_name = re.sub(r"\A[_.]", lambda first: f"%{ord(first[0]):02X}", export)
+        exports.setdefault(visible_name, {})[int(part)] = file
+    return exports

@@ -27,3 +27,6 @@ GROUP_LIMIT = Setting("spark.emberline.groupLimit", 1024)
 
 # A task connects this many links of a graph at a time.
 LINKS_PER_CHUNK = Setting("spark.emberline.linksPerChunk", 2_000_000)
+
+# An archived export with more lines than this is unpacked in parts, each by its own task.
+LINES_PER_PART = Setting("spark.emberline.linesPerPart", 250_000)

@@ -12,6 +12,7 @@ from emberline.plans.raw_load import (
 from emberline.sources.exports import Exports, list_exports
 from emberline.sources.line_archive import unpack_exports
 from emberline.sources.tables import read_table
+from emberline.tuning import LINES_PER_PART
 from tests.builders import HEADER, archive, detection, export_line, frame, write_exports
 from tests.comparison import assert_same_rows
 
@@ -70,10 +71,11 @@ def test_a_file_read_in_many_splits_keeps_its_lines_in_order(spark, inbox, confi
     assert powers_in_line_order(spark, inbox) == list(range(200))
 
 
-def test_a_long_archived_export_is_unpacked_in_ordered_parts(spark, inbox):
+def test_a_long_archived_export_is_unpacked_in_ordered_parts(spark, inbox, configure):
+    configure({LINES_PER_PART.key: 20})
     lines = archive({"a.csv": ["", HEADER, *numbered_lines(200)], "b.csv": [HEADER, export_line()]})
     shuffled = frame(spark, "export_lines", lines[::-1]).repartition(5)
-    assert unpack_exports(shuffled, str(inbox), lines_per_part=20) == ["a.csv", "b.csv"]
+    assert unpack_exports(shuffled, str(inbox)) == ["a.csv", "b.csv"]
     assert len(list_exports(spark, str(inbox))["a.csv"]) == 11
     assert (inbox / "b.csv").read_text().splitlines() == [HEADER, export_line()]
     assert powers_in_line_order(spark, inbox) == [*range(200), 60]

@@ -103,6 +103,25 @@ def test_the_regression_explains_most_of_the_variance(spark, planted):
     assert ((rows.predicted - rows.log_frp) ** 2).mean() < rows.log_frp.var() / 10
 
 
+@pytest.mark.parametrize("query", [models.forest_risk_class, models.boosted_risk_class])
+def test_risk_models_beat_every_constant_guess_on_sample_data(spark, samples, query):
+    rows = query(spark, str(samples / "sf0.01")).toPandas()
+
+    def mean_f1(predicted):
+        is_class = ((rows.label == level, predicted == level) for level in range(3))
+        return fmean(2 * (true & said).sum() / (true.sum() + said.sum()) for true, said in is_class)
+
+    assert mean_f1(rows.predicted) > max(mean_f1(np.full(len(rows), level)) for level in range(3))
+
+
+def test_the_regression_beats_the_training_mean_on_sample_data(spark, samples):
+    folder = str(samples / "sf0.01")
+    days = inputs.panel(spark, folder).collect()
+    guess = fmean(math.log1p(day.frp) for day in days if day.data < inputs.TEST_START)
+    rows = models.regress_daily_frp(spark, folder).toPandas()
+    assert ((rows.predicted - rows.log_frp) ** 2).mean() < ((guess - rows.log_frp) ** 2).mean()
+
+
 def test_importance_points_at_the_planted_feature(spark, planted):
     rows = models.feature_importance(spark, planted).orderBy("ranking").collect()
     assert sorted(row.feature for row in rows) == sorted(RISK_FEATURES)
