@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.models.learners import LEARNERS
 from emberline.models.training_sets import occurrence_examples, occurrence_labels
+from emberline.operators.audit import CHANGE_TYPES, payload_columns
 from emberline.operators.panel import PANEL_TYPES
 from emberline.operators.repair import RepairMode
 from emberline.operators.validation import valid_detections
@@ -28,6 +29,7 @@ from emberline.sources.tables import Table, read_table
 from emberline.streaming.alerts import maintain_alerts
 from emberline.streaming.ingest import ingest_exports, route_detections
 from emberline.streaming.panel import maintain_panel, maintain_rolling_features
+from emberline.streaming.records import maintain_records
 from emberline.streaming.repair import maintain_repairs
 
 _DETECTION_STREAMS = {
@@ -160,6 +162,17 @@ def watch_detections(
     )
 
 
+def watch_changes(
+    spark: SparkSession, initial: str, inbox: str, folder: str, every: str | None = None
+) -> None:
+    """Keep a copy of audited records current from Parquet files of changes, in whatever order."""
+    records_at_start = read_table(spark, initial)
+    types = dict(records_at_start.dtypes)
+    schema = ddl(CHANGE_TYPES | {name: types[name] for name in payload_columns(records_at_start)})
+    changes = spark.readStream.schema(schema).parquet(inbox)
+    _run_stream(maintain_records(changes, folder, records_at_start), every)
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Run a ready-made query on a data folder, and show it or write it to a new Parquet folder."""
     result = all_queries()[name](spark, data_dir)
@@ -186,6 +199,7 @@ _COMMANDS = (
     forecast,
     watch_exports,
     watch_detections,
+    watch_changes,
     query,
 )
 

@@ -9,6 +9,7 @@ from emberline.schema import MISSING_TEXTS
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT})?+[^,]*+)'
 _QUOTED_FIELD = rf'\A"({_QUOTED_TEXT})"?'
+_QUOTES_HIDE_NOTHING = r'\A(?:(?:"[^",]*+"|[^",]*+)(?:,|\z))++\z'
 _NUMERAL = r"\A *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _DIGITS = r"\A[+-]?\d++\z"
 
@@ -23,15 +24,17 @@ def split_fields(line: Column) -> Column:
 
     An unclosed quote ends with the line.
     """
+    # Most lines have no quotes, or only ones that can be dropped, which is several times faster.
+    is_plain = ~line.contains('"') | line.rlike(_QUOTES_HIDE_NOTHING)
+    plain_fields = F.split(F.replace(line, F.lit('"')), ",")
     as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(line.contains('"'), F.transform(as_written, _unquote)).otherwise(
-        F.split(line, ",")
-    )
+    return F.when(is_plain, plain_fields).otherwise(F.transform(as_written, _unquote))
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, _QUOTED_FIELD, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    rest = F.regexp_replace(field, _QUOTED_FIELD, "")
+    return F.when(field.startswith('"'), F.concat(inner, rest)).otherwise(field)
 
 
 def present(name: str) -> Column:

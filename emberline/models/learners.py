@@ -25,8 +25,12 @@ CONCURRENT_FITS = 6
 # Trees see a missing feature as a value below all real ones, which one split can set apart.
 _BELOW_ALL_VALUES = -1e12
 
+# The weight of the one made-up row that stands for a class without training rows.
 _TRACE_WEIGHT = 1e-6
 
+# The square of a huge reading is infinite, which MLlib refuses, so that counts as missing too.
+_IS_FINITE = "abs({}) < double('inf')"
+
 _FOREST = {"numTrees": 30, "maxDepth": 7, "minInstancesPerNode": 5, "seed": SEED}
 _BOOSTING = {"maxIter": 12, "maxDepth": 3, "stepSize": 0.3, "seed": SEED}
 _LOGISTIC = {"maxIter": 30, "regParam": 0.001}
@@ -127,8 +131,8 @@ def run_concurrently(
 
 def linear_inputs(features: Sequence[str]) -> list[Transformer]:
     """Prepare features for a linear model: a gap becomes 0 plus a flag with a weight of its own."""
-    values = {f"{name}_value": f"coalesce(double({name}), 0D)" for name in features}
-    flags = {f"{name}_missing": f"double({name} IS NULL)" for name in features}
+    values = {f"{name}_value": _finite_or(name, 0) for name in features}
+    flags = {f"{name}_missing": f"if({_IS_FINITE.format(name)}, 0D, 1D)" for name in features}
     return _inputs(values | flags)
 
 
@@ -142,9 +146,11 @@ def placeholder_rows(
 
 
 def _tree_inputs(features: Sequence[str]) -> list[Transformer]:
-    return _inputs(
-        {f"{name}_value": f"coalesce(double({name}), {_BELOW_ALL_VALUES}D)" for name in features}
-    )
+    return _inputs({f"{name}_value": _finite_or(name, _BELOW_ALL_VALUES) for name in features})
+
+
+def _finite_or(name: str, filler: float) -> str:
+    return f"if({_IS_FINITE.format(name)}, double({name}), {filler}D)"
 
 
 def _inputs(expressions: dict[str, str]) -> list[Transformer]:

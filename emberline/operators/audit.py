@@ -1,8 +1,8 @@
 """Audited records: rows with an id, a trail of who changed them when, and a soft-delete flag.
 
 Whatever columns a record has besides ``AUDIT_TYPES`` are its payload. Requests come as a change
-feed with ``change_id``, ``record_id``, ``change_kind``, ``changed_at``, ``actor`` and a payload.
-The functions that apply requests return only the records they alter, ready to be upserted.
+feed with the ``CHANGE_TYPES`` and a payload. The functions that apply requests return only the
+records they alter, ready to be upserted.
 """
 
 from collections.abc import Callable, Mapping
@@ -23,6 +23,13 @@ AUDIT_TYPES = {
     "deleted_by": "string",
     "is_deleted": "boolean",
 }
+CHANGE_TYPES = {
+    "change_id": "bigint",
+    "record_id": "string",
+    "change_kind": "string",
+    "changed_at": "timestamp_ntz",
+    "actor": "string",
+}
 
 
 def payload_columns(records: DataFrame) -> list[str]:

@@ -3,12 +3,15 @@
 Space is cut into cubes whose diagonal is the longest step, so everything in one cube is connected
 without a single comparison, and the graph to solve has a node per cube rather than per detection.
 A cube has a bounded number of neighbours however dense the detections are.
+
+Neighbouring cubes are first linked by one sample point each, which connects them into *pieces*.
+Their other points are compared only where that could still join two different pieces.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.geo import AXES, longest_chord, position, vector_length
@@ -21,6 +24,9 @@ from emberline.workspace import materialize
 
 CUBE = ("cube_x", "cube_y", "cube_z")
 
+# A cube's diagonal stays a little under the radius, to leave room for floating-point error.
+_EDGE_PER_RADIUS = 0.999 / math.sqrt(3)
+
 # Cubes find their neighbours within blocks, and their links are first solved within regions.
 _CUBES_PER_BLOCK = 8
 _CUBES_PER_REGION = 256
@@ -63,7 +69,11 @@ def with_component(
 
 
 def _cube_index(coordinate: str, radius_km: float) -> str:
-    return f"floor(({coordinate}) / {radius_km / math.sqrt(3) * 0.999}D)"
+    return f"floor(({coordinate}) / {radius_km * _EDGE_PER_RADIUS}D)"
+
+
+def _block_index(coordinate: str, radius_km: float) -> Column:
+    return F.expr(f"floor({_cube_index(coordinate, radius_km)} / {_CUBES_PER_BLOCK})")
 
 
 def _neighbouring_cubes(
@@ -78,12 +88,10 @@ def _neighbouring_cubes(
     cube = f"struct(node, data, radius, {', '.join(outline)})"
     region = ", ".join(f"{index} DIV {_CUBES_PER_REGION}" for index in CUBE)
 
-    def block(coordinate: str) -> str:
-        return f"floor({_cube_index(coordinate, radius_km)} / {_CUBES_PER_BLOCK})"
-
-    hosts = cubes.selectExpr(
-        *keys, "data", f"{cube} AS b", *(f"{block(f'sample_{axis}')} AS {axis}" for axis in AXES)
-    )
+    # Every cube is a host in its own block, and a visitor in all blocks and days that it can reach.
+    hosts = cubes.withColumns(
+        {axis: _block_index(f"sample_{axis}", radius_km) for axis in AXES}
+    ).selectExpr(*keys, "data", *AXES, f"{cube} AS b")
     visitors = cubes.selectExpr(
         *keys,
         f"{cube} AS a",
@@ -91,8 +99,9 @@ def _neighbouring_cubes(
         f"explode(sequence(0, {days_apart})) AS days_later",
     ).withColumn("data", F.expr("a.data + days_later"))
     for axis in AXES:
-        first, last = (block(f"a.centre_{axis} {sign} (a.radius + {chord}D)") for sign in "-+")
-        visitors = visitors.withColumn(axis, F.expr(f"explode(sequence({first}, {last}))"))
+        first = _block_index(f"a.centre_{axis} - a.radius - {chord}D", radius_km)
+        last = _block_index(f"a.centre_{axis} + a.radius + {chord}D", radius_km)
+        visitors = visitors.withColumn(axis, F.explode(F.sequence(first, last)))
 
     least_gap = vector_length("a.centre_{axis} - b.centre_{axis}") - F.expr("a.radius + b.radius")
     sample_gap = vector_length("a.sample_{axis} - b.sample_{axis}")

@@ -1,6 +1,8 @@
 """Exact nearest-neighbour and radius joins between two sets of points that share some keys.
 
-Both sides have ``latitude`` and ``longitude``; rows that lack a key or a coordinate match nothing.
+The *probes* look for the *sites*. Both have ``latitude`` and ``longitude``, and rows that lack a
+key or a coordinate match nothing.
+
 Groups are counted first. One with at most ``GROUP_LIMIT`` rows on each side, as nearly all are, is
 joined on its keys and aggregated in the same task. Larger ones are searched through a
 :class:`~emberline.operators.cell_tree.CellTree`, so no task meets a crowded group whole and the
@@ -9,6 +11,7 @@ work does not grow with the square of its size.
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -43,49 +46,15 @@ def nearest_site(
     at the same distance, the first by ``tie_order`` wins. When a set is searched against itself,
     ``other_than`` names the id column that keeps a row from finding itself.
     """
-    limit, chord = GROUP_LIMIT.value(probes.sparkSession), longest_chord(radius_km)
     site_columns = [f"{column} AS {name}" for name, column in take.items()]
     site_columns.append(f"struct({', '.join(tie_order)}) AS tie_order")
-    is_eligible = chord_to_site() <= chord
     if other_than:
         site_columns.append(f"{other_than} AS site_id")
-        is_eligible &= F.expr(f"{other_than} != site_id")
     sparse, crowded = _split(probes, sites.selectExpr(*keys, *COORDINATES, *site_columns), keys)
-    found = [*take, "distance_km"]
-
-    def measured(pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.where(is_eligible)
-            .withColumn("distance_km", arc_km(chord_to_site()))
-            .withColumn("distance_mm", millimetres(F.col("distance_km")))
-        )
-
-    # With distance and tie order folded into one number, Spark aggregates without sorting.
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("tie_order"))
-    matched = (
-        measured(sparse.probes.join(sparse.sites.withColumn("tie_place", place), list(keys)))
-        .groupBy("probe_id", *probes.columns)
-        .agg(
-            *(F.expr(f"min_by({name}, distance_mm * {limit} + tie_place) {name}") for name in found)
-        )
-        .drop("probe_id")
-    )
-    if crowded is None:
-        return matched
 
-    # Of the sites at one position only the first can win, or the second if the first is the probe.
-    place = F.row_number().over(Window.partitionBy("group_id", *AXES).orderBy("tie_order"))
-    contenders = crowded.sites.withColumn("tie_place", place).where(
-        f"tie_place <= {2 if other_than else 1}"
-    )
-    candidates = CellTree(contenders.drop("tie_place"), _leaf_size(limit)).nearest_candidates(
-        crowded.probes, chord, own_id=other_than
-    )
-    winners = measured(candidates).groupBy("probe_id").agg(
-        F.min_by(F.struct(*found), F.struct("distance_mm", "tie_order")).alias("winner")
-    )
-    in_crowds = crowded.probes.join(winners, "probe_id").select(*probes.columns, "winner.*")
-    return matched.unionByName(in_crowds)
+    search = _NearestSearch(probes.columns, [*take, "distance_km"], radius_km, other_than)
+    matched = search.by_join(sparse, keys)
+    return matched if crowded is None else matched.union(search.by_tree(crowded))
 
 
 def totals_within(
@@ -108,14 +77,60 @@ def totals_within(
         return matched
 
     positions = crowded.sites.groupBy("group_id", *AXES).agg(*totalled(totals))
-    tree = CellTree(positions, _leaf_size(GROUP_LIMIT.value(probes.sparkSession)), totals)
+    tree = CellTree(positions, _leaf_size(positions), totals)
     in_crowds = crowded.probes.join(tree.totals_within(crowded.probes, chord), "probe_id")
-    return matched.unionByName(in_crowds.select(*probes.columns, *totals))
+    return matched.union(in_crowds.select(*probes.columns, *totals))
+
+
+@dataclass(frozen=True)
+class _NearestSearch:
+    """The two ways to find the nearest site. Both return the probe and the found columns."""
+
+    probe_columns: Sequence[str]
+    found_columns: Sequence[str]
+    radius_km: float
+    own_id: str | None
+
+    def by_join(self, sparse: _Sides, keys: Sequence[str]) -> DataFrame:
+        # With distance and tie order folded into one number, Spark aggregates without sorting.
+        preference = f"distance_mm * {GROUP_LIMIT.value(sparse.sites.sparkSession)} + tie_place"
+        best = (F.expr(f"min_by({name}, {preference}) AS {name}") for name in self.found_columns)
+        candidates = sparse.probes.join(_with_tie_place(sparse.sites, keys), list(keys))
+        per_probe = self._measured(candidates).groupBy("probe_id", *self.probe_columns)
+        return per_probe.agg(*best).drop("probe_id")
+
+    def by_tree(self, crowded: _Sides) -> DataFrame:
+        # At one position only the first site can win, or the second if the first is the probe.
+        contenders = (
+            _with_tie_place(crowded.sites, ["group_id", *AXES])
+            .where(F.col("tie_place") <= (2 if self.own_id else 1))
+            .drop("tie_place")
+        )
+        tree = CellTree(contenders, _leaf_size(contenders))
+        reach = longest_chord(self.radius_km)
+        candidates = self._measured(tree.nearest_candidates(crowded.probes, reach, self.own_id))
+        best = F.min_by(F.struct(*self.found_columns), F.struct("distance_mm", "tie_order"))
+        winners = candidates.groupBy("probe_id").agg(best.alias("winner"))
+        return crowded.probes.join(winners, "probe_id").select(*self.probe_columns, "winner.*")
+
+    def _measured(self, candidates: DataFrame) -> DataFrame:
+        if self.own_id:
+            candidates = candidates.where(F.col(self.own_id) != F.col("site_id"))
+        return (
+            candidates.where(chord_to_site() <= longest_chord(self.radius_km))
+            .withColumn("distance_km", arc_km(chord_to_site()))
+            .withColumn("distance_mm", millimetres(F.col("distance_km")))
+        )
+
+
+def _with_tie_place(sites: DataFrame, among: Sequence[str]) -> DataFrame:
+    in_tie_order = Window.partitionBy(*among).orderBy("tie_order")
+    return sites.withColumn("tie_place", F.row_number().over(in_tie_order))
 
 
-def _leaf_size(group_limit: int) -> int:
+def _leaf_size(sites: DataFrame) -> int:
     # A probe opens several leaves, so they are kept smaller than a group that is joined directly.
-    return max(2, group_limit // 4)
+    return max(2, GROUP_LIMIT.value(sites.sparkSession) // 4)
 
 
 def _split(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.times import parse_time
 from emberline.functions.values import finite, is_faulty, is_finite, is_usable
-from emberline.schema import BIOME, COORDINATES, COUNTRY, DETECTION_TYPES, MEASURES
+from emberline.schema import BIOME, COORDINATES, COUNTRY, MEASURES
 
 
 def with_time(raw: DataFrame) -> DataFrame:
@@ -24,10 +24,15 @@ def with_time(raw: DataFrame) -> DataFrame:
     return raw.withColumn("detected_at", parsed_once).withColumn("data", F.to_date("detected_at"))
 
 
+def with_finite_numbers(rows: DataFrame) -> DataFrame:
+    """Turn NaN and infinities into null, in every floating-point column."""
+    floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    return rows.withColumns({name: finite(name) for name in floats})
+
+
 def normalize(raw: DataFrame) -> DataFrame:
     """Parse the time of every row and turn its non-finite numbers into null."""
-    floats = [name for name, kind in DETECTION_TYPES.items() if kind == "double"]
-    return with_time(raw).withColumns({name: finite(name) for name in floats})
+    return with_finite_numbers(with_time(raw))
 
 
 def is_in_scope() -> Column:

@@ -95,9 +95,7 @@ def pending_exports(
     paths = list_exports(spark, folder)
     pending = sorted(paths.keys() - table.finished_names())[:stop_after_files]
     for names in batched(pending, files_per_commit):
-        yield list(names), Exports.from_files(
-            spark, [path for name in names for path in paths[name]]
-        )
+        yield list(names), Exports.from_listing(spark, {name: paths[name] for name in names})
 
 
 def append_new_files(table: Table, rows: DataFrame, names: list[str]) -> None:

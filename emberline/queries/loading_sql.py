@@ -14,9 +14,8 @@ split AS (
     SELECT *, list_transform(
         regexp_extract_all(',' || if(is_header, ltrim(line_text, chr(65279)), line_text),
                            ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1),
-        lambda field: if(field LIKE '"%',
-                         replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'),
-                         field)) AS fields
+        lambda field: replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
+                      || regexp_replace(field, '^"(?:[^"]|"")*"?', '')) AS fields
     FROM filled),
 headers AS (
     SELECT file_path, len(fields) AS width, generate_subscripts(fields, 1)::INT AS column_no,

@@ -11,9 +11,8 @@ characters can be written as percent escapes, which ``source_file`` shows decode
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from pathlib import PurePosixPath
 from typing import Self
 from urllib.parse import unquote
 
@@ -33,7 +32,7 @@ from emberline.schema import COORDINATES, DETECTION_TYPES, MEASURES
 from emberline.sources.folders import Folder, literal_path
 
 # The second name is the escaped form of a file called just ".csv".
-EXPORT_PATTERN = "{*.csv,%2Ecsv}"
+_EXPORT_PATTERN = "{*.csv,%2Ecsv}"
 
 # A line's position orders the lines of one export; its values mean nothing beyond that.
 LINE_POSITION_TYPE = "struct<part: bigint, split_start: bigint, line: bigint>"
@@ -47,28 +46,26 @@ _NO_SEPARATOR = "\ufdd0"
 
 def list_exports(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """Map the name of each export in a folder to the paths of its files."""
-    exports: dict[str, list[str]] = {}
     content = Folder(spark, folder)
-    found = content.files(EXPORT_PATTERN) + content.files(f"{EXPORT_PATTERN}/part-*[0-9]")
-    for file in sorted(found):
-        if re.match(_EXPORT_PATH, f"/{file}") and not file.startswith(("_", ".")):
-            name = unquote(file.partition("/")[0])
-            exports.setdefault(name, []).append(content.child(file))
-    return exports
+    found = content.files(_EXPORT_PATTERN) + content.files(f"{_EXPORT_PATTERN}/part-*")
+    return _by_export(content, found)
 
 
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Stream the lines of exports as they appear in a folder, for :meth:`Exports.from_batch`."""
-    text = (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    """Stream the files that appear in a folder of exports, for :meth:`Exports.from_batch`.
+
+    The stream carries paths and leaves the content unread. A stream of lines would not do: as soon
+    as one name holds a character such as ``[``, Spark repeats all the files of that batch.
+    """
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("maxFilesPerTrigger", files_per_batch)
         # A file keeps its age when it is moved into the folder, and none is too old to load.
         .option("maxFileAge", "36500d")
-        .text(f"{literal_path(folder)}/{EXPORT_PATTERN}")
+        .load(f"{literal_path(folder)}/{_EXPORT_PATTERN}")
+        .select("path")
     )
-    # The pattern also matches a folder named like an export, of which only the parts count.
-    depth = len(PurePosixPath(Folder(spark, folder).path).parts)
-    is_top_level = F.regexp_count("path", F.lit("[^/]+")) == depth + 1
-    return _located(text).where(is_top_level | (F.regexp_extract("path", _EXPORT_PATH, 2) != ""))
 
 
 @dataclass(frozen=True)
@@ -81,26 +78,31 @@ class Exports:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
         """Open all exports of a folder."""
-        exports = list_exports(spark, folder)
-        return cls.from_files(spark, [path for paths in exports.values() for path in paths])
+        return cls.from_listing(spark, list_exports(spark, folder))
+
+    @classmethod
+    def from_batch(cls, arrivals: DataFrame, folder: str) -> Self:
+        """Open the exports among one micro-batch of :func:`watch_exports`."""
+        content = Folder(arrivals.sparkSession, folder)
+        files = {content.name_of(file.path) for file in arrivals.collect()}
+        return cls.from_listing(arrivals.sparkSession, _by_export(content, files))
 
     @classmethod
-    def from_files(cls, spark: SparkSession, paths: Sequence[str]) -> Self:
-        """Open the given export files."""
-        paths = [literal_path(path) for path in paths]
-        headers = _headers(_numbered(_located(spark.read.text(paths))))
-        # Two scans may split a file differently, so the header cannot be skipped by its position.
+    def from_listing(cls, spark: SparkSession, listing: Mapping[str, Sequence[str]]) -> Self:
+        """Open some of the exports that :func:`list_exports` has found."""
+        paths = [literal_path(path) for files in listing.values() for path in files]
+        headers = Lookup(_headers(_placed_lines(spark.read.text(paths))), ["path"])
+        # Two scans may split a file differently, so the header cannot be skipped by its place.
         below_header = spark.read.csv(
             paths, schema="value string", header=True, sep=_NO_SEPARATOR, quote="", escape=""
         )
-        return cls(headers.table, _with_layout(_numbered(_located(below_header)), headers))
-
-    @classmethod
-    def from_batch(cls, batch: DataFrame) -> Self:
-        """Open one micro-batch of :func:`watch_exports`, whose splits are fixed."""
-        text = _numbered(batch)
-        headers = _headers(text)
-        return cls(headers.table, _with_layout(text, headers).where("place != header_place"))
+        lines = headers.attach_to(_placed_lines(below_header), "inner").withColumns(
+            {
+                "line_position": F.struct("part", "place.split_start", "place.line"),
+                "fields": split_fields(F.col("line_text")),
+            }
+        )
+        return cls(headers.table, lines)
 
     def parsed(self) -> DataFrame:
         """Return the data lines with the twelve typed columns of a detection.
@@ -132,26 +134,26 @@ class Exports:
         return self.parsed().select("source_file", *DETECTION_TYPES, "line_position")
 
 
-def _located(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
-    )
+def _by_export(folder: Folder, files: Iterable[str]) -> dict[str, list[str]]:
+    """Sort files of a folder into their exports, leaving out those that belong to none."""
+    exports: dict[str, list[str]] = {}
+    for file in sorted(files):
+        if re.match(_EXPORT_PATH, f"/{file}") and not file.startswith(("_", ".")):
+            exports.setdefault(unquote(file.partition("/")[0]), []).append(folder.child(file))
+    return exports
 
 
-def _numbered(text: DataFrame) -> DataFrame:
-    """Drop blank lines and give the others a ``place`` that rises within their file."""
-    return text.where(~is_blank("line_text")).selectExpr(
-        "path", "line_text", "struct(split_start, monotonically_increasing_id() AS line) AS place"
+def _placed_lines(text: DataFrame) -> DataFrame:
+    """Drop blank lines, and give the others their file's ``path`` and a rising ``place`` in it."""
+    place = "struct(_metadata.file_block_start split_start, monotonically_increasing_id() line)"
+    return text.where(~is_blank("value")).selectExpr(
+        "_metadata.file_path AS path", f"{place} AS place", "value AS line_text"
     )
 
 
-def _headers(text: DataFrame) -> Lookup:
+def _headers(lines: DataFrame) -> DataFrame:
     """Describe each file: its export, its columns, and where those of a detection are."""
-    first_lines = text.groupBy("path").agg(
-        F.min("place").alias("header_place"), F.min_by("line_text", "place").alias("header")
-    )
+    first_lines = lines.groupBy("path").agg(F.min_by("line_text", "place").alias("header"))
     # Spark reports paths as URIs, which puts a second layer of escapes on the file's name.
     file_name = _percent_decoded(F.regexp_extract("path", _EXPORT_PATH, 1))
     described = first_lines.withColumns(
@@ -164,22 +166,11 @@ def _headers(text: DataFrame) -> Lookup:
     indexes = (
         f"int(array_position(lowered, '{name}')) - 1 index_of_{name}" for name in DETECTION_TYPES
     )
-    indexed = described.withColumn("lowered", F.transform("column_names", F.lower)).selectExpr(
+    return described.withColumn("lowered", F.transform("column_names", F.lower)).selectExpr(
         "* EXCEPT (header, lowered)", "size(lowered) AS header_width", *indexes
     )
-    return Lookup(indexed, ["path"])
 
 
 def _percent_decoded(text: Column) -> Column:
     lone_percent_escaped = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
     return F.url_decode(F.replace(lone_percent_escaped, F.lit("+"), F.lit("%2B")))
-
-
-def _with_layout(text: DataFrame, headers: Lookup) -> DataFrame:
-    """Split lines into fields and join them with the description of their file."""
-    return headers.attach_to(text, "inner").withColumns(
-        {
-            "line_position": F.struct("part", "place.split_start", "place.line"),
-            "fields": split_fields(F.col("line_text")),
-        }
-    )

@@ -25,6 +25,10 @@ class Folder:
         """Return the full path of something inside the folder."""
         return f"{self.path}/{name}"
 
+    def name_of(self, path: str) -> str:
+        """Undo :meth:`child`."""
+        return path.removeprefix(f"{self.path}/")
+
     def create(self) -> None:
         """Make the folder if it is absent."""
         self._files.mkdirs(self._hadoop_path(self.path))
@@ -73,4 +77,4 @@ class Folder:
         return self._files.globStatus(wildcard) or []
 
     def _name(self, entry: JavaObject) -> str:
-        return entry.getPath().toString().removeprefix(f"{self.path}/")
+        return self.name_of(entry.getPath().toString())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberline.functions.values import finite
+from emberline.operators.validation import with_finite_numbers
 from emberline.sources.folders import literal_path
 
 _OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -15,9 +15,7 @@ def write_json_lines(records: DataFrame, folder: str) -> None:
 
     JSON has no NaN or infinity, so these are written as null.
     """
-    floats = [name for name, kind in records.dtypes if kind in ("float", "double")]
-    portable = records.withColumns({name: finite(name) for name in floats})
-    portable.write.options(**_OPTIONS).json(folder)
+    with_finite_numbers(records).write.options(**_OPTIONS).json(folder)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

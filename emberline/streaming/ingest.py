@@ -16,8 +16,9 @@ def ingest_exports(
     """Append every export that appears in a folder, where it must arrive whole, to ``raw``."""
     raw = Table.create(spark, f"{folder}/raw", RAW_LAYOUT)
 
-    def store(lines: DataFrame, mark: BatchMark) -> None:
-        raw.append(with_month(Exports.from_batch(lines).detections()), batch=mark)
+    def store(arrivals: DataFrame, mark: BatchMark) -> None:
+        detections = Exports.from_batch(arrivals, watched_folder).detections()
+        raw.append(with_month(detections), batch=mark)
 
     return for_each_batch(watch_exports(spark, watched_folder, files_per_batch), folder, store)
 

@@ -28,6 +28,8 @@ def replay_rows(
     """Stream all rows through a job, cut into equal spans of the number ``arrival``."""
     spark = history.sparkSession
     waiting, inbox = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/inbox")
+    if literal_path(inbox.path) != inbox.path:
+        raise ValueError(f"Spark's file stream would repeat files under the wildcards in {folder}")
     first, last = history.select(F.min(arrival), F.max(arrival)).first()
     span = F.width_bucket(arrival, F.lit(first or 0), F.lit(last or 0), deliveries)
     numbered = history.withColumn(
@@ -37,7 +39,7 @@ def replay_rows(
 
     inbox.create()
     reader = spark.readStream.schema(history.schema).option("recursiveFileLookup", True)
-    writer = job(reader.parquet(literal_path(inbox.path)))
+    writer = job(reader.parquet(inbox.path))
     _deliver(batched(waiting.entries("delivery=*"), 1), waiting, inbox, writer)
 
 

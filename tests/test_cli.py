@@ -4,7 +4,7 @@ import pytest
 
 from emberline import cli
 from emberline.sources.tables import read_table
-from tests.builders import HEADER, detection, export_line, frame, write_exports
+from tests.builders import HEADER, change, detection, export_line, frame, record, write_exports
 
 
 @pytest.fixture
@@ -37,6 +37,17 @@ def test_stream_records_and_export(spark, tmp_path, run):
     assert [tuple(row) for row in exported.collect()] == [(660, "ranger")]
 
 
+def test_changes_by_stream_and_by_feed(spark, tmp_path, run):
+    frame(spark, "fire_records", [record("a")]).write.parquet(f"{tmp_path}/initial")
+    for day, kind in enumerate(["delete", "restore"], start=1):
+        request = frame(spark, "record_changes", [change(day, "a", kind, day)])
+        request.write.parquet(f"{tmp_path}/{kind}")
+    run("watch-changes @initial @delete @job")
+    assert read_table(spark, f"{tmp_path}/job/records").first().is_deleted
+    run("apply-changes @restore @job/records")
+    assert not read_table(spark, f"{tmp_path}/job/records").first().is_deleted
+
+
 def test_queries_run_by_name(spark, tmp_path, data_dir, run):
     run(f"query class_metrics {data_dir} --output @result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 3

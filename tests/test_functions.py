@@ -1,6 +1,8 @@
 """Column expressions at their boundaries."""
 
+import csv
 from datetime import datetime
+from itertools import product
 from math import inf, nan
 
 import pytest
@@ -89,6 +91,12 @@ def test_fields_follow_csv_quoting(spark):
     check(spark, split_fields(F.col("value")), "string", fields)
 
 
+def test_fields_equal_pythons_csv_reader_on_every_short_line(spark):
+    lines = ["".join(marks) for length in range(1, 8) for marks in product('a,"', repeat=length)]
+    fields = {line: next(csv.reader([line])) for line in lines}
+    check(spark, split_fields(F.col("value")), "string", fields)
+
+
 def test_numerals(spark):
     numerals = {" -1.5 ": -1.5, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01}
     others = ["1,5", "1d", "0x10", "Infinity", ".", "1e", "1 2", "três"]

@@ -4,6 +4,8 @@ import json
 import math
 import uuid
 from datetime import datetime
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -77,8 +79,15 @@ def test_a_repeated_database_write_reads_back_once(spark, monkeypatch):
         database.append(detections, "detections")
         database.append(detections, "detections")
         assert_same_table(database.read(spark, "detections", "hotspot_id"), detections)
-    with pytest.raises(Exception, match="not found"):
-        database.read(spark, "detections", "hotspot_id")
+        lock = Path(database.url.rpartition(":")[2], "db.lck")
+        assert lock.exists()
+    assert not lock.exists()
+
+
+def test_a_cluster_must_be_given_a_database(monkeypatch):
+    monkeypatch.delenv("EMBERLINE_DB_URL", raising=False)
+    with pytest.raises(RuntimeError, match="EMBERLINE_DB_URL"):
+        open_database(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn")))
 
 
 def test_database_settings_come_from_the_environment():

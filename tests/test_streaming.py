@@ -58,7 +58,10 @@ def at(hotspot_id, day, hour=12, **changes):
 
 
 def test_exports_are_ingested_once_across_a_failure(spark, tmp_path, stop_at_commit, configure):
-    configure({"spark.sql.files.maxPartitionBytes": 1000})
+    # These limits cut the first file into splits, and forbid reading it in one piece.
+    configure(
+        {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.sources.binaryFile.maxLength": 1}
+    )
 
     def deliver(files):
         job = ingest_exports(spark, write_exports(tmp_path / "inbox", files), str(tmp_path))
@@ -67,10 +70,16 @@ def test_exports_are_ingested_once_across_a_failure(spark, tmp_path, stop_at_com
     with stop_at_commit("/raw"):
         deliver({"a.csv": [HEADER, *[export_line()] * 50], "notes.txt": ["a", "b"]})
     deliver(
-        {"b.csv": ["", "frp", "1", "frp"], "old/c.csv": ["frp", "2"], "d.csv/e.csv": ["frp", "3"]}
+        {
+            "b[1].csv": ["", "frp", "1", "frp"],
+            "old/c.csv": ["frp", "2"],
+            "d.csv/e.csv": ["frp", "3"],
+        }
     )
     stored = read_table(spark, str(tmp_path / "raw")).select("source_file", "frp")
-    assert_same_rows(stored.collect(), [("a.csv", 60.0)] * 50 + [("b.csv", 1.0), ("b.csv", None)])
+    assert_same_rows(
+        stored.collect(), [("a.csv", 60.0)] * 50 + [("b[1].csv", 1.0), ("b[1].csv", None)]
+    )
 
 
 def test_routing_doubles_nothing_when_it_stops_between_its_tables(spark, tmp_path, stop_at_commit):
