@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emberline.functions.values import ZERO_RANGE
 from emberline.operators.joins import look_up
 from emberline.operators.panel import PANEL_TYPES
+from emberline.operators.partitioning import spread
 from emberline.operators.windows import ROLLING_COLUMNS, SERIES, with_trailing_features
 from emberline.schema import COORDINATES
 
@@ -95,6 +96,7 @@ def engineer_features(
 
     The panel is read twice, so pass it materialized.
     """
-    trailing = with_trailing_features(panel, series=(*scope, *series))
+    series = (*scope, *series)
+    trailing = with_trailing_features(spread(panel, *series), series=series)
     features = with_point_features(trailing, coordinate_bounds(panel, scope))
     return features.select(*panel.columns, *POINT_FEATURE_TYPES, *ROLLING_COLUMNS)

@@ -3,8 +3,8 @@
 The *probes* look for the *sites*. Both have ``latitude`` and ``longitude``, and rows that lack a
 key or a coordinate match nothing.
 
-Groups are counted first. One with at most ``GROUP_LIMIT`` rows on each side, as nearly all are, is
-joined on its keys and aggregated in the same task. Larger ones are searched through a
+Groups are counted first. One with at most ``GROUP_LIMIT`` rows, as nearly all are, is joined on its
+keys and aggregated in the same task. Larger ones are searched through a
 :class:`~emberline.operators.cell_tree.CellTree`, so no task meets a crowded group whole and the
 work does not grow with the square of its size.
 """
@@ -39,18 +39,23 @@ def nearest_site(
     take: Mapping[str, str],
     radius_km: float = math.inf,
     other_than: str | None = None,
+    population: DataFrame | None = None,
 ) -> DataFrame:
     """Return the probes that have a site in range, with ``distance_km`` to the nearest one.
 
     ``take`` maps new column names to the numeric columns of that site to put in them. Among sites
     at the same distance, the first by ``tie_order`` wins. When a set is searched against itself,
     ``other_than`` names the id column that keeps a row from finding itself.
+
+    If both sides are filtered from one ``population``, pass it: groups are then sized by a single
+    scan of its keys.
     """
     site_columns = [f"{column} AS {name}" for name, column in take.items()]
     site_columns.append(f"struct({', '.join(tie_order)}) AS tie_order")
     if other_than:
         site_columns.append(f"{other_than} AS site_id")
-    sparse, crowded = _split(probes, sites.selectExpr(*keys, *COORDINATES, *site_columns), keys)
+    sites = sites.selectExpr(*keys, *COORDINATES, *site_columns)
+    sparse, crowded = _split(probes, sites, keys, population)
 
     search = _NearestSearch(probes.columns, [*take, "distance_km"], radius_km, other_than)
     matched = search.by_join(sparse, keys)
@@ -58,14 +63,19 @@ def nearest_site(
 
 
 def totals_within(
-    probes: DataFrame, sites: DataFrame, keys: Sequence[str], radius_km: float, totals: Totals
+    probes: DataFrame,
+    sites: DataFrame,
+    keys: Sequence[str],
+    radius_km: float,
+    totals: Totals,
+    population: DataFrame | None = None,
 ) -> DataFrame:
     """Return the probes that have a site in range, with totals of site columns over those sites.
 
-    To count sites, sum a column of ones.
+    To count sites, sum a column of ones. ``population`` is as in :func:`nearest_site`.
     """
     chord = longest_chord(radius_km)
-    sparse, crowded = _split(probes, sites.select(*keys, *COORDINATES, *totals), keys)
+    sparse, crowded = _split(probes, sites.select(*keys, *COORDINATES, *totals), keys, population)
     matched = (
         sparse.probes.join(sparse.sites, list(keys))
         .where(chord_to_site() <= chord)
@@ -134,19 +144,19 @@ def _leaf_size(sites: DataFrame) -> int:
 
 
 def _split(
-    probes: DataFrame, sites: DataFrame, keys: Sequence[str]
+    probes: DataFrame, sites: DataFrame, keys: Sequence[str], population: DataFrame | None
 ) -> tuple[_Sides, _Sides | None]:
     """Position both sides and separate the sparse groups from the crowded ones, if any."""
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, *COORDINATES))
     probes = probes.where(is_complete).withColumns(position("probe_"))
     sites = sites.where(is_complete).withColumns(position()).drop(*COORDINATES)
-    limit = GROUP_LIMIT.value(probes.sparkSession)
+    if population is None:
+        population = probes.select(*keys).union(sites.select(*keys))
     crowds = Lookup(
-        probes.selectExpr(*keys, "true AS is_probe")
-        .union(sites.selectExpr(*keys, "false AS is_probe"))
+        population.dropna(subset=list(keys))
         .groupBy(*keys)
-        .agg(F.expr("greatest(count_if(is_probe), count_if(NOT is_probe)) AS size"))
-        .where(f"size > {limit}")
+        .count()
+        .where(f"count > {GROUP_LIMIT.value(probes.sparkSession)}")
         .selectExpr(*keys, "monotonically_increasing_id() AS group_id"),
         keys,
     )

@@ -53,16 +53,24 @@ def repair(
     donors: DataFrame,
     keys: Sequence[str] = DAY_KEY,
     radius_km: float = REPAIR_RADIUS_KM,
+    population: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the rejects that have a donor in range, with their faulty readings replaced by its own.
 
     Adds ``replaced``, the number of such readings, and ``donor_id`` if the donors have ids.
+    ``population`` is the table that both sides were filtered from, if there is one.
     """
     take = {f"donor_{name}": name for name in MEASURES}
     if "hotspot_id" in donors.columns:
         take["donor_id"] = "hotspot_id"
     matched = nearest_site(
-        rejects, donors, keys, tie_order=load_order(donors), take=take, radius_km=radius_km
+        rejects,
+        donors,
+        keys,
+        tie_order=load_order(donors),
+        take=take,
+        radius_km=radius_km,
+        population=population,
     )
     return _fill_faults(matched).drop("distance_km")
 
@@ -84,7 +92,7 @@ def recovered_detections(
         case _:
             raise ValueError(f"Repair mode {mode!r} recovers nothing")
     needed = rejects.select(*keep, *keys, *MEASURES, *COORDINATES)
-    return repair(needed, timed.where(is_valid()), keys, radius_km)
+    return repair(needed, timed.where(is_valid()), keys, radius_km, population=timed)
 
 
 def usable_detections(

@@ -27,20 +27,19 @@ def count_donors(raw: DataFrame, radius_km: float = REPAIR_RADIUS_KM) -> DataFra
     ``candidates`` counts them all, ``in_range`` those within the radius, and ``same_point`` those
     with identical coordinates.
     """
-    valid = valid_detections(raw)
+    timed = with_time(raw)
+    valid = timed.where(is_valid())
     rejects = rejected_detections(raw).select("hotspot_id", *_PLACE)
     per_day = valid.groupBy(*DAY_KEY).agg(F.count("*").alias("candidates"))
     per_shared_point = (
-        with_time(raw)
-        .where(is_located())
+        timed.where(is_located())
         .groupBy(*_PLACE)
         .agg(F.count_if(is_valid()).alias("same_point"), F.count("*").alias("detections"))
         .where("same_point BETWEEN 1 AND detections - 1")
         .drop("detections")
     )
-    nearby = totals_within(
-        rejects, valid.withColumn("in_range", F.lit(1)), DAY_KEY, radius_km, {"in_range": F.sum}
-    )
+    donors = valid.withColumn("in_range", F.lit(1))
+    nearby = totals_within(rejects, donors, DAY_KEY, radius_km, {"in_range": F.sum}, timed)
     return (
         look_up(look_up(rejects, per_day, DAY_KEY), per_shared_point, _PLACE)
         .select("hotspot_id", "candidates", "same_point")
@@ -58,6 +57,7 @@ def nearest_donors(raw: DataFrame, radius_km: float = REPAIR_RADIUS_KM) -> DataF
         DAY_KEY,
         tie_order=["hotspot_id"],
         take={"donor_id": "hotspot_id"},
+        population=with_time(raw),
     )
     accepted = millimetres(F.col("distance_km")) <= millimetres(F.lit(radius_km))
     return matched.select("hotspot_id", "donor_id", "distance_km", accepted.alias("accepted"))
@@ -74,6 +74,7 @@ def error_by_distance(raw: DataFrame, radius_km: float = REPAIR_RADIUS_KM) -> Da
         take={f"neighbour_{name}": name for name in MEASURES},
         radius_km=radius_km,
         other_than="hotspot_id",
+        population=with_time(raw),
     )
     km_band = F.ceil(millimetres(F.col("distance_km")) / MILLIMETRES_PER_KM).cast("int")
     return pairs.groupBy(km_band.alias("km_band")).agg(
@@ -99,8 +100,9 @@ def classes_by_mode(raw: DataFrame, radius_km: float = REPAIR_RADIUS_KM) -> Data
         .select(*_PLACE, *MEASURES, *(test.alias(mode.value) for mode, test in kept_in.items()))
         .where(" OR ".join(modes))
     )
+    repaired = repair(rejects, valid, radius_km=radius_km, population=with_time(raw))
     rows = valid.selectExpr(*DAY_KEY, "frp", *(f"true AS {mode}" for mode in modes)).union(
-        repair(rejects, valid, radius_km=radius_km).select(*DAY_KEY, "frp", *modes)
+        repaired.select(*DAY_KEY, "frp", *modes)
     )
     days = rows.groupBy(*DAY_KEY).agg(
         *(F.expr(f"sum(frp) FILTER (WHERE {mode}) AS frp_{mode}") for mode in modes)

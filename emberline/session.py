@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Intermediate checkpoints go away with the DataFrames that use them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and model searches repeat more plans than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

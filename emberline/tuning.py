@@ -22,7 +22,7 @@ BROADCAST_BYTES = Setting("spark.emberline.broadcastBytes", 48 * 2**20)
 # In a shuffled lookup, a key is spread over one task per this many of its rows.
 ROWS_PER_SALT = Setting("spark.emberline.rowsPerSalt", 200_000)
 
-# A spatial search compares points directly in groups with at most this many rows on each side.
+# A spatial search compares points directly in groups with at most this many rows.
 GROUP_LIMIT = Setting("spark.emberline.groupLimit", 1024)
 
 # A task connects this many links of a graph at a time.
