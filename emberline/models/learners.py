@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -35,9 +35,6 @@ _FOREST = {"numTrees": 30, "maxDepth": 7, "minInstancesPerNode": 5, "seed": SEED
 _BOOSTING = {"maxIter": 12, "maxDepth": 3, "stepSize": 0.3, "seed": SEED}
 _LOGISTIC = {"maxIter": 30, "regParam": 0.001}
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 class Task(NamedTuple):
     """A label numbered from 0 and its features. If ``balanced``, rare classes weigh as much."""
@@ -102,8 +99,9 @@ LEARNERS: dict[str, Learner] = {
 
 
 def fit_forest_regressor(target: str, features: Sequence[str], train: DataFrame) -> PipelineModel:
-    """Fit a random forest that estimates a number as ``predicted``."""
+    """Fit a random forest that estimates a number, where it is finite, as ``predicted``."""
     forest = RandomForestRegressor(labelCol=target, predictionCol="predicted", **_FOREST)
+    train = train.where(_IS_FINITE.format(target))
     if train.isEmpty():
         train = placeholder_rows(train.sparkSession, target, features, [0])
     return _fit([*_tree_inputs(features), forest], train)
@@ -120,7 +118,7 @@ def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def run_concurrently(
+def run_concurrently[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit several fits at once, since one alone idles the cluster between its short jobs."""

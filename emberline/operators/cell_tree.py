@@ -95,14 +95,14 @@ class CellTree:
         visits = _at_root(probes, probe).withColumn("reach", F.lit(longest_chord))
         for level in self._levels:
             visits = (
-                level.attach_to(visits, "inner")
+                _open(visits, level)
                 .select(*probe, "reach", "child", gap.alias("gap"), to_sample.alias("to_sample"))
                 .where("gap <= reach")
                 .withColumn("reach", F.least("reach", closest_sample + _TIE_MARGIN_KM))
                 .where("gap <= reach")
                 .selectExpr(*probe, "reach", "child AS cell")
             )
-        return self._leaves.attach_to(visits, "inner").where(chord_to_site() <= F.col("reach"))
+        return _open(visits, self._leaves).where(chord_to_site() <= F.col("reach"))
 
     def totals_within(self, probes: DataFrame, longest_chord: float) -> DataFrame:
         """Total the sites in range of each ``probe_id``.
@@ -115,12 +115,10 @@ class CellTree:
 
         visits, parts = _at_root(probes, _PROBE), []
         for level in self._levels:
-            children = level.attach_to(visits, "inner")
+            children = _open(visits, level)
             parts.append(children.where(is_inside))
             visits = children.where(is_on_rim).selectExpr(*_PROBE, "child AS cell")
-        parts.append(
-            self._leaves.attach_to(visits, "inner").where(chord_to_site() <= longest_chord)
-        )
+        parts.append(_open(visits, self._leaves).where(chord_to_site() <= longest_chord))
         return self._per_probe(reduce(DataFrame.union, map(self._per_probe, parts)))
 
     def _per_probe(self, rows: DataFrame) -> DataFrame:
@@ -133,6 +131,12 @@ def _cell(cells_per_km: float, prefix: str = "") -> Column:
     return F.expr(f"struct(group_id, {indexes})")
 
 
+def _open(visits: DataFrame, content: Lookup) -> DataFrame:
+    """Pair each probe with the content of the cells that it visits."""
+    # A shuffled lookup reads its rows twice, which would repeat the search of all higher levels.
+    return content.attach_to(visits if content.is_broadcast() else materialize(visits), "inner")
+
+
 def _chord_to_centre() -> Column:
     return vector_length("centre_{axis} - probe_{axis}")
 

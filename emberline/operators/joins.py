@@ -31,9 +31,16 @@ class Lookup:
         """Tell whether the table has no rows."""
         return self.bytes == 0
 
+    def is_broadcast(self) -> bool:
+        """Tell whether the table is small enough to send to every executor."""
+        return self.bytes <= BROADCAST_BYTES.value(self.table.sparkSession)
+
     def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to the table; ``how`` is inner, left, left_semi or left_anti."""
-        if self.bytes <= BROADCAST_BYTES.value(rows.sparkSession):
+        """Join ``rows`` to the table; ``how`` is inner, left, left_semi or left_anti.
+
+        Unless the table is broadcast, the keys of ``rows`` are read once more to count them.
+        """
+        if self.is_broadcast():
             return rows.join(F.broadcast(self.table), self.keys, how)
         return self._salted_join(rows, how)
 

@@ -69,6 +69,8 @@ LAGGED_FEATURES = (
     Trailing("precipitacao", "acumulada", 30),
 )
 
+_RECENT_RAIN = Trailing("precipitacao", "acumulada", 7)
+
 ROLLING_COLUMNS = tuple(feature.name for feature in ROLLING_FEATURES)
 LAGGED_COLUMNS = tuple(feature.name for feature in LAGGED_FEATURES)
 
@@ -111,11 +113,8 @@ def with_deltas(
 
 def with_dry_soil(panel: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
     """Add the rain of the seven previous rows, and ``solo_seco``: 1 for dry soil, else 0."""
-    rain = Trailing("precipitacao", "acumulada", 7)
-    is_dry = (F.col("diasemchuva") > DRY_SOIL_DAYS) & (comparable(rain.name) < DRY_SOIL_RAIN)
-    return with_trailing_features(panel, [rain], series, lag=1).withColumn(
-        "solo_seco", F.when(is_dry, 1).otherwise(0)
-    )
+    with_rain = with_trailing_features(panel, [_RECENT_RAIN], series, lag=1)
+    return with_rain.withColumn("solo_seco", _dry_soil())
 
 
 def with_recent_fire_days(
@@ -129,5 +128,17 @@ def with_recent_fire_days(
     )
 
 
+def with_history_features(panel: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
+    """Add the lagged statistics, the deltas, the recent fire days and the dry-soil flag."""
+    lagged = with_trailing_features(panel, LAGGED_FEATURES, series, lag=1)
+    counted = with_recent_fire_days(with_deltas(lagged, series=series), series=series)
+    return counted.withColumn("solo_seco", _dry_soil())
+
+
+def _dry_soil() -> Column:
+    has_little_rain = comparable(_RECENT_RAIN.name) < DRY_SOIL_RAIN
+    return F.when((F.col("diasemchuva") > DRY_SOIL_DAYS) & has_little_rain, 1).otherwise(0)
+
+
 def _by_day(series: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*series).orderBy("data")

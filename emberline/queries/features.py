@@ -66,3 +66,8 @@ def recent_fire_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many of a municipality's previous seven daily rows had fire power."""
     counted = windows.with_recent_fire_days(inputs.panel(spark, data_dir))
     return counted.select(*DAY_KEY, "dias_com_fogo_7")
+
+
+def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the labelled panel every feature of a municipality's earlier days, in one pass."""
+    return windows.with_history_features(inputs.panel(spark, data_dir))

@@ -106,3 +106,10 @@ WITH {PANEL}
 SELECT data, municipio,
        if(row_number() OVER series > 7, count(*) FILTER (frp > 0) OVER last_7, NULL) dias_com_fogo_7
 FROM panel {ROWS_BEFORE_CURRENT}"""
+
+HISTORY_FEATURES = f"""
+SELECT * FROM ({DAILY_PANEL})
+JOIN ({LAGGED_FEATURES}) USING (data, municipio)
+JOIN ({DAILY_DELTAS}) USING (data, municipio)
+JOIN ({RECENT_FIRE_DAYS}) USING (data, municipio)
+JOIN (SELECT data, municipio, solo_seco FROM ({DRY_SOIL})) USING (data, municipio)"""

@@ -47,6 +47,8 @@ _NO_SEPARATOR = "\ufdd0"
 def list_exports(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """Map the name of each export in a folder to the paths of its files."""
     content = Folder(spark, folder)
+    if not content.has():
+        raise FileNotFoundError(f"There is no folder {content.path}")
     found = content.files(_EXPORT_PATTERN) + content.files(f"{_EXPORT_PATTERN}/part-*")
     return _by_export(content, found)
 

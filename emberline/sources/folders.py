@@ -33,6 +33,10 @@ class Folder:
         """Make the folder if it is absent."""
         self._files.mkdirs(self._hadoop_path(self.path))
 
+    def has(self, name: str = "") -> bool:
+        """Tell whether an entry exists or, without a name, the folder itself."""
+        return self._files.exists(self._hadoop_path(self.child(name)))
+
     def count(self, pattern: str) -> int:
         """Count the entries that match a wildcard pattern."""
         return len(self._matches(pattern))

@@ -13,7 +13,7 @@ A table expects one writer at a time.
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 from emberline.schema import ddl
 from emberline.sources.folders import Folder, literal_path
 
-# Readers of a keyed table reconcile its writes, so these are merged once there are this many.
-MAX_UNMERGED_WRITES = 32
+# Upserts and micro-batches are many and small. Whenever the latest so many are of one generation,
+# they are merged into one write of the next, so a table keeps few folders and is never rewritten.
+WRITES_PER_MERGE = 16
+
+# The generation of bulk writes, which are left as they are.
+_BULK = -1
 
 
 @dataclass(frozen=True)
@@ -46,10 +50,13 @@ class BatchMark(NamedTuple):
 class _Commit:
     version: int
     layout: dict
-    writes: list[str]
+    writes: dict[str, int]  # the generation of each write in force, oldest first
     last_batches: dict[str, int]
     source_files: list[str]
 
+    def successor(self) -> Self:
+        return replace(self, version=self.version + 1, source_files=[])
+
 
 class Table:
     """A handle on an existing table. Every call works on its latest commit."""
@@ -57,6 +64,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._known_commits = self._folder.count("commits/*.json")
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, layout: Layout) -> Self:
@@ -64,7 +72,7 @@ class Table:
         table = cls(spark, path)
         wanted = json.loads(json.dumps(asdict(layout)))
         if table._commit_count() == 0:
-            table._publish(_Commit(0, wanted, writes=[], last_batches={}, source_files=[]))
+            table._publish(_Commit(0, wanted, writes={}, last_batches={}, source_files=[]))
         elif (found := table._latest().layout) != wanted:
             raise ValueError(f"The table at {path} has the layout {found}, not {wanted}")
         return table
@@ -72,58 +80,37 @@ class Table:
     def read(self) -> DataFrame:
         """Return the table's rows as they are now."""
         commit = self._latest()
-        layout = Layout(**commit.layout)
-        rows = self._scan(layout, commit.writes)
-        if layout.key and len(commit.writes) > 1:
-            # Only the later writes are aggregated; the first one holds the bulk of the table.
-            revised = (
-                self._scan(layout, commit.writes[1:])
-                .groupBy(*layout.key)
-                .agg(F.max("write_id").alias("newest_write_id"))
-            )
-            rows = rows.join(revised, list(layout.key), "left").where(
-                "newest_write_id IS NULL OR write_id = newest_write_id"
-            )
-        return rows.select(*layout.types)
+        return self._rows(Layout(**commit.layout), list(commit.writes))
 
     def append(
         self, rows: DataFrame, source_files: Sequence[str] = (), batch: BatchMark | None = None
     ) -> None:
         """Add rows, matching columns by name, and list ``source_files`` as finished."""
-        commit = self._latest()
-        if commit.layout["key"]:
+        if self._latest().layout["key"]:
             raise ValueError("A table with a key takes upserts, not appends")
-        self._write(commit, rows, commit.writes, source_files, batch)
+        self._add(rows, _BULK if batch is None else 0, source_files, batch)
 
     def upsert(
         self, rows: DataFrame, source_files: Sequence[str] = (), batch: BatchMark | None = None
     ) -> None:
-        """Add rows in place of all stored rows that have the same key."""
-        commit = self._latest()
-        if not commit.layout["key"]:
+        """Add rows in place of all stored rows that have the same key, which must not be null."""
+        if not self._latest().layout["key"]:
             raise ValueError("A table without a key takes appends, not upserts")
-        if len(commit.writes) >= MAX_UNMERGED_WRITES:
-            self.compact()
-            commit = self._latest()
-        self._write(commit, rows, commit.writes, source_files, batch)
+        self._add(rows, 0, source_files, batch)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(self._latest(), rows, kept_writes=[], source_files=(), batch=None)
+        commit = self._latest().successor()
+        self._publish(replace(commit, writes={self._write(commit, rows): _BULK}))
 
     def compact(self) -> None:
-        """Store the current rows as one write, which makes them cheaper to read."""
-        partition_by = self._latest().layout["partition_by"]
-        self.replace(self.read().hint("rebalance", *partition_by))
+        """Store the current rows as one write, so that readers have no upserts to reconcile."""
+        self.replace(self.read().hint("rebalance", *self._latest().layout["partition_by"]))
 
     def is_new(self) -> bool:
         """Tell whether nothing has been written since the table was created."""
         return self._commit_count() == 1
 
-    def has_batch(self, batch: BatchMark) -> bool:
-        """Tell whether a micro-batch has been stored."""
-        return self._latest().last_batches.get(batch.stream_id, -1) >= batch.batch_id
-
     def finished_files(self) -> DataFrame:
         """List each ``source_file`` that a write declared, with that write's ``version``."""
         commits = self._spark.read.json(
@@ -144,6 +131,20 @@ class Table:
         found = self._folder.entries(_data_folder("*"))
         return [self._folder.child(name) for name in found if name not in in_use]
 
+    def _rows(self, layout: Layout, writes: Sequence[str]) -> DataFrame:
+        rows = self._scan(layout, writes)
+        if layout.key and len(writes) > 1:
+            # Only the later writes are aggregated; the first one holds the bulk of the table.
+            revised = (
+                self._scan(layout, writes[1:])
+                .groupBy(*layout.key)
+                .agg(F.max("write_id").alias("newest_write_id"))
+            )
+            rows = rows.join(revised, list(layout.key), "left").where(
+                "newest_write_id IS NULL OR write_id = newest_write_id"
+            )
+        return rows.select(*layout.types)
+
     def _scan(self, layout: Layout, writes: Sequence[str]) -> DataFrame:
         paths = [literal_path(self._folder.child(_data_folder(write_id))) for write_id in writes]
         if not paths:
@@ -155,30 +156,48 @@ class Table:
             .parquet(*paths)
         )
 
-    def _write(
-        self,
-        previous: _Commit,
-        rows: DataFrame,
-        kept_writes: Sequence[str],
-        source_files: Sequence[str],
-        batch: BatchMark | None,
+    def _add(
+        self, rows: DataFrame, generation: int, source_files: Sequence[str], batch: BatchMark | None
     ) -> None:
-        if batch is not None and self.has_batch(batch):
-            return
-        layout = Layout(**previous.layout)
-        version = previous.version + 1
-        write_id = f"{version:010d}-{uuid.uuid4().hex}"
+        self._merge_small_writes()
+        commit = self._latest().successor()
+        last_batches = dict(commit.last_batches)
+        if batch is not None:
+            if batch.batch_id <= last_batches.get(batch.stream_id, -1):
+                return
+            last_batches[batch.stream_id] = batch.batch_id
+        writes = commit.writes | {self._write(commit, rows): generation}
+        self._publish(
+            replace(commit, writes=writes, last_batches=last_batches, source_files=[*source_files])
+        )
+
+    def _merge_small_writes(self) -> None:
+        while True:
+            commit = self._latest().successor()
+            latest = dict(list(commit.writes.items())[-WRITES_PER_MERGE:])
+            generation = max(latest.values(), default=_BULK)
+            if generation == _BULK or list(latest.values()) != [generation] * WRITES_PER_MERGE:
+                return
+            layout = Layout(**commit.layout)
+            merged = self._rows(layout, list(latest)).hint("rebalance", *layout.partition_by)
+            writes = dict(list(commit.writes.items())[:-WRITES_PER_MERGE])
+            writes[self._write(commit, merged)] = generation + 1
+            self._publish(replace(commit, writes=writes))
+
+    def _write(self, commit: _Commit, rows: DataFrame) -> str:
+        """Write rows for a commit that is yet to be published, and return the write's id."""
+        layout = Layout(**commit.layout)
+        write_id = f"{commit.version:010d}-{uuid.uuid4().hex}"
         columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in layout.types.items()]
         rows.selectExpr(*columns).write.partitionBy(*layout.partition_by).parquet(
             self._folder.child(_data_folder(write_id))
         )
-        batches = previous.last_batches | ({batch.stream_id: batch.batch_id} if batch else {})
-        self._publish(
-            _Commit(version, previous.layout, [*kept_writes, write_id], batches, list(source_files))
-        )
+        return write_id
 
     def _commit_count(self) -> int:
-        return self._folder.count("commits/*.json")
+        while self._folder.has(_commit_file(self._known_commits)):
+            self._known_commits += 1
+        return self._known_commits
 
     def _latest(self) -> _Commit:
         count = self._commit_count()

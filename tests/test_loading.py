@@ -45,6 +45,8 @@ def test_only_visible_top_level_csv_files_are_exports(spark, inbox):
     names = ["a.csv", "a.csv.bak", "notes.txt", "old/b.csv", "old.csv/c.csv", "_uploading.csv"]
     folder = write_exports(inbox, dict.fromkeys(names, [HEADER]))
     assert list(list_exports(spark, folder)) == ["a.csv"]
+    with pytest.raises(FileNotFoundError):
+        list_exports(spark, f"{folder}/mistyped")
 
 
 def test_each_file_is_read_by_its_own_header(spark, inbox):

@@ -16,7 +16,7 @@ from emberline.models.training_sets import RISK_FEATURES
 from emberline.plans.forecast import forecast_next_day
 from emberline.plans.training import train_occurrence_model
 from emberline.queries import evaluation, inputs, models
-from emberline.sources.model_store import load_model
+from emberline.sources.model_store import load_model, save_model
 from emberline.workspace import materialize
 from tests.builders import HEADER, archive, detection, export_line, reading, write_tables
 from tests.comparison import assert_same_rows, assert_same_table
@@ -177,6 +177,13 @@ def test_a_training_set_with_one_label_and_no_values_still_gives_answers(spark,
     assert answer.predicted == 0 and len(answer.probabilities) == 2
 
 
+def test_three_class_boosting_is_the_same_after_saving(spark, tmp_path):
+    rows = spark.range(60).selectExpr("int(id / 20) AS label", "id AS feature")
+    model = LEARNERS["boosted"](Task("label", ["feature"], classes=3), rows, maxIter=2)
+    save_model(spark, model, str(tmp_path))
+    assert_same_table(classify(load_model(spark, str(tmp_path)), rows), classify(model, rows))
+
+
 def test_a_repeated_forecast_replaces_its_day(spark, planted, tmp_path):
     valid, readings = inputs.valid_hotspots(spark, planted), inputs.weather_readings(spark, planted)
     folders = str(tmp_path / "models"), str(tmp_path / "forecasts")

@@ -34,6 +34,11 @@ def test_all_trailing_features_share_one_window(spark, data_dir, query):
     assert (plan.count("Exchange"), plan.count("Window ")) == (2, 1)
 
 
+def test_the_history_features_share_one_sort(spark, data_dir):
+    plan = plan_of(features.history_features(spark, data_dir))
+    assert (plan.count("Exchange"), plan.count("Sort ")) == (2, 1)
+
+
 def test_the_donor_search_shuffles_each_side_once_and_never_sorts_pairs(spark, data_dir):
     plan = plan_of(repair.repair_detections(spark, data_dir))
     assert plan.count("Exchange") == 2 and "SortAggregate" not in plan

@@ -58,6 +58,7 @@ STATEMENTS = {
     features.daily_deltas: features_sql.DAILY_DELTAS,
     features.dry_soil_flag: features_sql.DRY_SOIL,
     features.recent_fire_days: features_sql.RECENT_FIRE_DAYS,
+    features.history_features: features_sql.HISTORY_FEATURES,
     feature_tables.build_features_from_exports: feature_tables_sql.FEATURES_PER_EXPORT,
     feature_tables.store_model_features: feature_tables_sql.MODEL_FEATURES,
     feature_tables.build_feature_table: feature_tables_sql.FEATURE_TABLE,

@@ -1,5 +1,6 @@
 """Stored tables change wholly or not at all."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -29,6 +30,10 @@ def content(stored):
     return sorted((row.key, row.value) for row in stored.collect())
 
 
+def writes_in(table):
+    return len({Path(file).parents[1] for file in table.read().inputFiles()})
+
+
 def test_appends_match_columns_by_name(spark, path):
     table = Table.create(spark, path, PLAIN)
     assert table.read().dtypes == list(TYPES.items()) and table.read().isEmpty()
@@ -39,13 +44,27 @@ def test_appends_match_columns_by_name(spark, path):
     assert content(read_table(spark, path)) == [("a", 1), ("a", 2)]
 
 
-def test_upserts_keep_the_newest_row_through_compaction(spark, path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UNMERGED_WRITES", 3)
+def test_upserts_keep_the_newest_row_through_merges(spark, path, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_MERGE", 2)
     table = Table.create(spark, path, KEYED)
-    for values in [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {"b": 3}, {"c": 4}]:
+    table.replace(rows(spark, a=1, b=1))
+    bulk_files = set(table.read().inputFiles())
+    for values in [{"b": 2, "c": 2}, {"b": 3}, {"c": 4}, {"d": 5}, {"d": 6}]:
         table.upsert(rows(spark, **values))
-    assert content(table.read()) == [("a", 1), ("b", 3), ("c", 4)]
-    assert len(table.unused_folders()) == 3
+    expected = [("a", 1), ("b", 3), ("c", 4), ("d", 6)]
+    assert content(table.read()) == expected
+    assert writes_in(table) == 3 and bulk_files < set(table.read().inputFiles())
+    table.compact()
+    assert content(table.read()) == expected
+    assert (writes_in(table), len(table.unused_folders())) == (1, 9)
+
+
+def test_micro_batches_are_merged_and_bulk_appends_are_not(spark, path, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_MERGE", 2)
+    table = Table.create(spark, path, PLAIN)
+    for mark in [None, None, None, BatchMark("s", 0), BatchMark("s", 1), BatchMark("s", 2)]:
+        table.append(rows(spark, a=1), batch=mark)
+    assert (table.read().count(), writes_in(table)) == (6, 5)
 
 
 def test_replacing_leaves_earlier_readers_their_rows(spark, path):
