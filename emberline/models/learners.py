@@ -28,8 +28,9 @@ _BELOW_ALL_VALUES = -1e12
 # The weight of the one made-up row that stands for a class without training rows.
 _TRACE_WEIGHT = 1e-6
 
-# The square of a huge reading is infinite, which MLlib refuses, so that counts as missing too.
-_IS_FINITE = "abs({}) < double('inf')"
+# Features are cut to single precision. That removes the noise which the order of addition leaves in
+# a mean, and which could move a row across a split. A value too large for it counts as missing.
+_IS_FINITE = "abs(float({})) < float('inf')"
 
 _FOREST = {"numTrees": 30, "maxDepth": 7, "minInstancesPerNode": 5, "seed": SEED}
 _BOOSTING = {"maxIter": 12, "maxDepth": 3, "stepSize": 0.3, "seed": SEED}
@@ -148,7 +149,7 @@ def _tree_inputs(features: Sequence[str]) -> list[Transformer]:
 
 
 def _finite_or(name: str, filler: float) -> str:
-    return f"if({_IS_FINITE.format(name)}, double({name}), {filler}D)"
+    return f"if({_IS_FINITE.format(name)}, double(float({name})), {filler}D)"
 
 
 def _inputs(expressions: dict[str, str]) -> list[Transformer]:

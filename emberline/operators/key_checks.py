@@ -43,7 +43,7 @@ def misplaced_detections(valid: DataFrame, beyond_km: float = MISPLACED_BEYOND_K
     """List the detections far from their municipality, which distort its position and all bounds.
 
     A municipality's centre is the median of its daily positions, which a few stray points cannot
-    move. Namesakes are told apart by their state, so rows without one are not judged.
+    move. Namesakes are told apart by their state, so rows without one are not checked.
     ``is_swapped`` marks the detections that would be in place with their coordinates exchanged.
     """
     municipality = ["estado", "municipio"]

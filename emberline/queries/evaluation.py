@@ -1,4 +1,4 @@
-"""Labels, training sets, folds, and the baselines that models are judged against."""
+"""Labels, training sets, folds, and the baselines that models are measured against."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +42,13 @@ def temporal_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge, per risk class, the baseline that repeats a municipality's last class."""
+    """Evaluate, per risk class, the baseline that repeats a municipality's last class."""
     predictions = baselines.repeat_last_class(inputs.panel(spark, data_dir))
     return metrics.risk_class_report(predictions).drop("level", "hits")
 
 
 def roc_pr_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge last week's risk index as a fire forecast by its exact ROC and PR areas, per year."""
+    """Evaluate last week's risk index as a fire forecast by exact ROC and PR areas, per year."""
     periods = F.array(F.date_format("data", "yyyy"), F.lit("all"))
     scored = _scored_by_risk_index(spark, data_dir).withColumn("period", F.explode(periods))
     return metrics.ranking_quality(scored, "score", ["period"]).select(
@@ -57,7 +57,7 @@ def roc_pr_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every alert threshold on last week's risk index, to choose one on unbalanced data."""
+    """Evaluate every alert threshold on last week's risk index, to pick one on unbalanced data."""
     return metrics.threshold_curve(_scored_by_risk_index(spark, data_dir), "score")
 
 

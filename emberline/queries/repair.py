@@ -1,4 +1,4 @@
-"""Repairing faulty readings, and judging the repair rule."""
+"""Repairing faulty readings, and assessing the repair rule."""
 
 from pyspark.sql import DataFrame, SparkSession
 

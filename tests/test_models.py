@@ -1,4 +1,4 @@
-"""Models are judged on days that they have not seen."""
+"""Models are tested on days that they have not seen."""
 
 import math
 import random
