@@ -23,17 +23,12 @@ def name_conflicts(valid: DataFrame) -> DataFrame:
     A name splits a series if it differs from a more common one, its ``usual_spelling``, only in
     case, accents or spaces. It merges places if it occurs in several ``states``.
     """
-    names = (
+    spellings = Window.partitionBy(folded("municipio")).orderBy(F.desc("detections"), "municipio")
+    return (
         valid.where("municipio IS NOT NULL")
         .groupBy("municipio")
         .agg(F.count("*").alias("detections"), F.count_distinct("estado").alias("states"))
-        .withColumn("folded", folded("municipio"))
-    )
-    usual = names.groupBy("folded").agg(
-        F.expr("min_by(municipio, struct(-detections, municipio)) AS usual_spelling")
-    )
-    return (
-        names.join(usual, "folded")
+        .withColumn("usual_spelling", F.first("municipio").over(spellings))
         .where("municipio != usual_spelling OR states > 1")
         .select("municipio", "usual_spelling", "detections", "states")
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from enum import StrEnum
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.values import is_faulty, is_usable
@@ -17,13 +17,14 @@ from emberline.operators.joins import look_up
 from emberline.operators.proximity import nearest_site
 from emberline.operators.validation import (
     has_fault,
+    is_complete,
+    is_rejected,
     is_repairable,
     is_valid,
     normalize,
-    rejected_detections,
     with_time,
 )
-from emberline.schema import COORDINATES, DAY_KEY, DETECTION_TYPES, FAULT, MEASURES
+from emberline.schema import COORDINATES, DAY_KEY, FAULT, MEASURES
 
 REPAIR_RADIUS_KM = 5.0
 
@@ -43,11 +44,6 @@ def load_order(detections: DataFrame) -> list[str]:
     ]
 
 
-def is_complete() -> Column:
-    """Test that none of a normalized detection's twelve columns is missing."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in DETECTION_TYPES))
-
-
 def repair(
     rejects: DataFrame,
     donors: DataFrame,
@@ -88,7 +84,7 @@ def recovered_detections(
         case RepairMode.STRICT:
             rejects = timed.where(is_repairable())
         case RepairMode.PERMISSIVE:
-            rejects = rejected_detections(raw).where(is_complete())
+            rejects = timed.where(is_complete() & is_rejected())
         case _:
             raise ValueError(f"Repair mode {mode!r} recovers nothing")
     needed = rejects.select(*keep, *keys, *MEASURES, *COORDINATES)

@@ -7,9 +7,11 @@ from emberline.functions.geo import MILLIMETRES_PER_KM, millimetres
 from emberline.functions.risk import risk_class
 from emberline.operators.joins import look_up
 from emberline.operators.proximity import nearest_site, totals_within
-from emberline.operators.repair import REPAIR_RADIUS_KM, RepairMode, is_complete, repair
+from emberline.operators.repair import REPAIR_RADIUS_KM, RepairMode, repair
 from emberline.operators.validation import (
+    is_complete,
     is_located,
+    is_rejected,
     is_repairable,
     is_valid,
     rejected_detections,
@@ -88,7 +90,8 @@ def classes_by_mode(raw: DataFrame, radius_km: float = REPAIR_RADIUS_KM) -> Data
 
     A row's donor does not depend on the mode, so one search serves all of them.
     """
-    valid = valid_detections(raw).where("municipio IS NOT NULL")
+    timed = with_time(raw).where("municipio IS NOT NULL")
+    valid = timed.where(is_valid())
     kept_in = {
         RepairMode.OFF: F.lit(False),
         RepairMode.STRICT: is_repairable(),
@@ -96,11 +99,11 @@ def classes_by_mode(raw: DataFrame, radius_km: float = REPAIR_RADIUS_KM) -> Data
     }
     modes = [mode.value for mode in kept_in]
     rejects = (
-        rejected_detections(raw)
+        timed.where(is_rejected())
         .select(*_PLACE, *MEASURES, *(test.alias(mode.value) for mode, test in kept_in.items()))
         .where(" OR ".join(modes))
     )
-    repaired = repair(rejects, valid, radius_km=radius_km, population=with_time(raw))
+    repaired = repair(rejects, valid, radius_km=radius_km, population=timed)
     rows = valid.selectExpr(*DAY_KEY, "frp", *(f"true AS {mode}" for mode in modes)).union(
         repaired.select(*DAY_KEY, "frp", *modes)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.times import parse_time
 from emberline.functions.values import finite, is_faulty, is_finite, is_usable
-from emberline.schema import BIOME, COORDINATES, COUNTRY, MEASURES
+from emberline.schema import BIOME, COORDINATES, COUNTRY, DETECTION_TYPES, MEASURES
 
 
 def with_time(raw: DataFrame) -> DataFrame:
@@ -50,6 +50,15 @@ def is_identified() -> Column:
     return F.expr("detected_at IS NOT NULL AND satelite IS NOT NULL") & is_located()
 
 
+def is_complete() -> Column:
+    """Test that none of a detection's twelve columns is missing, whatever they hold."""
+    tests = (
+        is_finite(name) if kind == "double" else F.isnotnull(name)
+        for name, kind in DETECTION_TYPES.items()
+    )
+    return reduce(operator.and_, tests)
+
+
 def has_fault() -> Column:
     """Test for at least one measure that holds the code of a faulty reading."""
     return reduce(operator.or_, map(is_faulty, MEASURES))
@@ -78,7 +87,7 @@ def valid_detections(raw: DataFrame) -> DataFrame:
 
 def rejected_detections(raw: DataFrame) -> DataFrame:
     """Keep all other detections, normalized."""
-    return normalize(raw).where(is_rejected())
+    return with_finite_numbers(with_time(raw).where(is_rejected()))
 
 
 def rejection_reasons() -> dict[str, Column]:
