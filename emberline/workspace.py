@@ -41,3 +41,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for results that are read several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and read that back.
+
+    Unlike a checkpoint, the table lets each later read skip the columns and rows that it does not
+    need, and it tells the planner its true size.
+    """
+    folder = new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
