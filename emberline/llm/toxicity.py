@@ -33,8 +33,8 @@ _MIN_TOXIC_TEXTS = 2
 _MIN_ENRICHMENT = 1.5
 
 _STEPS = 400
-_LEARNING_RATE = 0.1
-_SPARSITY = 1e-2
+_LEARNING_RATE = 0.3
+_SPARSITY = 2e-3
 
 
 class ToxicityModel(NamedTuple):
