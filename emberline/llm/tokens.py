@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import string
+from collections.abc import Callable, Sequence
 from itertools import batched
 from pathlib import Path
 from typing import NamedTuple, Self
@@ -8,7 +9,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from emberline.llm.texts import list_array
 from emberline.llm.words import Words
@@ -16,9 +17,8 @@ from emberline.llm.words import Words
 # Columns named ``ids`` hold token ids as bytes of this type.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 500
-_SEPARATOR = "\x01"
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 # A tokenizer that encodes both alike ignores case and spacing, and parts letters from punctuation.
@@ -40,8 +40,9 @@ class Vocabulary(NamedTuple):
 class Encoder:
     """Encodes the texts of one task.
 
-    If the tokenizer treats words one by one, each distinct word is given to it only once, which is
-    several times faster. All other tokenizers get the whole texts.
+    A tokenizer that treats words one by one and marks their ends is given each distinct word only
+    once, which is several times faster. Plain words like ``Rain,`` are even cut into ``rain`` and
+    ``,`` here, and go straight to its model. All other tokenizers get the whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -49,50 +50,64 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array([vocabulary.end_id], ID_TYPE).tobytes()
-        self._known: dict[str, bytes] = {}
-        self.largest_id: int = max(self._tokenizer.get_vocab_size() - 1, vocabulary.end_id)
-
-        self._separator = self._ids(_SEPARATOR)
-        self._word_by_word = len(self._separator) == 1 and np.array_equal(
-            self._ids(_PROBE), np.concatenate([self._ids(part) for part in _PROBE_PARTS])
+        tokens = self._tokenizer.get_vocab()
+        self.largest_id: int = max(*tokens.values(), vocabulary.end_id)
+
+        self._bare = Tokenizer(self._tokenizer.model)
+        at_spaces = pre_tokenizers.WhitespaceSplit()
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence([at_spaces, as_bytes])
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        self._ends_a_word = np.zeros(self.largest_id + 1, bool)
+        self._ends_a_word[[tokens[token] for token in tokens if token.endswith(suffix)]] = True
+
+        self._stems, self._endings, self._others = _Memory(), _Memory(), _Memory()
+        probed = self._encode_parts(_PROBE_PARTS).to_pylist()
+        self._word_by_word = len(probed) == len(_PROBE_PARTS) and (
+            self._encode_whole([_PROBE]).to_pylist() == [b"".join(probed)]
         )
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Return each text's ids, without added special tokens and followed by the end id."""
         if not self._word_by_word:
-            return [self._ids(text).tobytes() + self._end for text in texts.to_pylist()]
+            return [self._encode_whole([text])[0].as_py() + self._end for text in texts.to_pylist()]
         words = Words.of(texts)
-        stems, endings = _stems_and_endings(words.vocabulary)
-        ids = pc.binary_join_element_wise(self._look_up(stems), self._look_up(endings), b"")
+        endings = pc.utf8_ltrim(words.vocabulary, _LATIN_LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(endings, string.punctuation), "")
+        stems = pc.utf8_lower(pc.ascii_rtrim(words.vocabulary, string.punctuation))
+        ids = pc.binary_join_element_wise(
+            self._stems.ids_of(pc.if_else(is_plain, stems, ""), self._encode_parts),
+            self._endings.ids_of(pc.if_else(is_plain, endings, ""), self._encode_parts),
+            self._others.ids_of(pc.if_else(is_plain, "", words.vocabulary), self._encode_whole),
+            b"",
+        )
         joined = pc.binary_join(list_array(words.counts(), ids.take(words.codes)), b"")
         return [own + self._end for own in joined.to_pylist()]
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        for new in batched([word for word in distinct if word not in self._known], _WORDS_PER_CALL):
-            self._known.update(zip(new, self._encode_apart(new)))
-        return pa.array([self._known[word] for word in distinct], pa.binary()).take(encoded.indices)
-
-    def _encode_apart(self, words: tuple[str, ...]) -> list[bytes]:
-        """Encode many words in one call, or one by one if the separator turns up inside a word."""
-        ids = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
-        ends = (np.flatnonzero(ids == self._separator) * ID_TYPE.itemsize).tolist()
-        if len(ends) != len(words):
-            return [self._ids(word).tobytes() for word in words]
-        data, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends)]
-        return [data[start:end] for start, end in zip(starts, ends)]
-
-
-def _stems_and_endings(words: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Cut words like ``Rain,`` into ``rain`` and ``,``. Any other word is its own stem."""
-    endings = pc.utf8_ltrim(words, _LATIN_LETTERS)
-    is_plain = pc.equal(pc.ascii_ltrim(endings, string.punctuation), "")
-    stems = pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation))
-    return pc.if_else(is_plain, stems, words), pc.if_else(is_plain, endings, "")
+    def _encode_whole(self, texts: Sequence[str]) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
+        return pa.array([np.array(own.ids, ID_TYPE).tobytes() for own in encodings], pa.binary())
+
+    def _encode_parts(self, parts: Sequence[str]) -> pa.Array:
+        """Encode stems or endings in one call, and cut the ids apart where a word ends."""
+        (encoding,) = self._bare.encode_batch_fast([" ".join(parts)], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        lengths = np.diff(np.flatnonzero(self._ends_a_word[ids]), prepend=-1)
+        each_id = pa.array(ids).view(pa.binary(ID_TYPE.itemsize)).cast(pa.binary())
+        return pc.binary_join(list_array(lengths, each_id), b"")
+
+
+class _Memory:
+    """Remembers the ids of a bounded number of words, so that only new ones are encoded."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+
+    def ids_of(self, words: pa.Array, encode: Callable[[Sequence[str]], pa.Array]) -> pa.Array:
+        n_known = len(self._words) if len(self._words) <= _REMEMBERED_WORDS else 1
+        # A dictionary lists values as they first occur, so the known words keep their places.
+        both = pa.concat_arrays([self._words[:n_known], words]).dictionary_encode()
+        new = batched(both.dictionary[n_known:].to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        self._words = both.dictionary
+        self._ids = pa.concat_arrays([self._ids[:n_known], *map(encode, new)])
+        return self._ids.take(both.indices[n_known:])
