@@ -9,10 +9,6 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from emberline.tuning import BROADCAST_BYTES, ROWS_PER_SALT
 from emberline.workspace import materialize
 
-# Bounds the list of salted keys. A key that misses it holds under 1/10,000 of the rows, and is
-# joined as it is.
-_MAX_SALTED_KEYS = 10_000
-
 
 class Lookup:
     """A table with few rows per key, computed once and measured so that joins can be planned.
@@ -46,21 +42,22 @@ class Lookup:
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         salts = F.ceil(F.count("*") / ROWS_PER_SALT.value(rows.sparkSession))
-        common_keys = F.broadcast(
-            materialize(
-                rows.groupBy(*self.keys)
-                .agg(salts.alias("salts"))
-                .where("salts > 1")
-                .orderBy(F.desc("salts"))
-                .limit(_MAX_SALTED_KEYS)
-                .select(F.struct(*self.keys).alias("common_key"), "salts")
-            )
+        common = Lookup(
+            rows.groupBy(*self.keys)
+            .agg(salts.alias("salts"))
+            .where("salts > 1")
+            .select(F.struct(*self.keys).alias("common_key"), "salts"),
+            ["common_key"],
         )
+        # A list too long to broadcast is joined by a shuffle, whose large partitions Spark splits.
+        common_keys = F.broadcast(common.table) if common.is_broadcast() else common.table
         # Null keys match nothing but would share a task; inside a struct they are salted too.
         is_common = F.struct(*self.keys) == F.col("common_key")
         # Salting by input partition also spreads identical rows, and repeats when a task does.
-        salted_rows = rows.join(common_keys, is_common, "left").withColumn(
-            "salt", F.expr("spark_partition_id() % coalesce(salts, 1)")
+        salted_rows = (
+            rows.withColumn("salt", F.spark_partition_id())
+            .join(common_keys, is_common, "left")
+            .withColumn("salt", F.expr("salt % coalesce(salts, 1)"))
         )
         copies = self.table.join(common_keys, is_common, "left").withColumn(
             "salt", F.expr("explode(sequence(0, coalesce(salts, 1) - 1))")

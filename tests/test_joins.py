@@ -1,7 +1,7 @@
 """Lookups, running aggregates and components do not depend on how their work is split."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import Window
@@ -43,6 +43,14 @@ def test_salting_spreads_common_keys(skewed, names, configure):
     assert max(row[1] for row in per_task.collect()) < 1000
 
 
+def test_every_common_key_is_salted_however_many_there_are(spark, names, configure):
+    configure({BROADCAST_BYTES.key: 0, ROWS_PER_SALT.key: 1, "spark.sql.shuffle.partitions": 16})
+    configure(KEEP_PARTITIONS)
+    rows = spark.range(0, 8 * 12_000, numPartitions=8).selectExpr("id % 12000 AS key")
+    joined = look_up(rows, names, ["key"]).select("key", "name", F.spark_partition_id())
+    assert min(Counter(row.key for row in set(joined.collect())).values()) > 1
+
+
 def test_only_a_table_of_measured_size_is_broadcast(skewed, names, configure):
     configure({BROADCAST_BYTES.key: 50_000})
     long_names = names.withColumn("name", F.array(F.struct(F.repeat("name", 100))))
