@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from emberline.functions.geo import AXES, MILLIMETRES_PER_KM, vector_length
 from emberline.operators.joins import Lookup
 from emberline.operators.partitioning import spread
-from emberline.workspace import materialize
+from emberline.workspace import materialize, stage
 
 # Maps a column to an aggregate that can also merge its own results, such as sum, min or max.
 Totals = Mapping[str, Callable[[str], Column]]
@@ -134,7 +134,8 @@ def _cell(cells_per_km: float, prefix: str = "") -> Column:
 def _open(visits: DataFrame, content: Lookup) -> DataFrame:
     """Pair each probe with the content of the cells that it visits."""
     # A shuffled lookup reads its rows twice, which would repeat the search of all higher levels.
-    return content.attach_to(visits if content.is_broadcast() else materialize(visits), "inner")
+    # A checkpoint would pass on its size estimate, whose digits triple with every level.
+    return content.attach_to(visits if content.is_broadcast() else stage(visits), "inner")
 
 
 def _chord_to_centre() -> Column:
