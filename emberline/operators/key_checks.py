@@ -10,7 +10,7 @@ from emberline.functions.geo import haversine_km
 from emberline.functions.names import folded
 from emberline.functions.risk import risk_class
 from emberline.operators.joins import look_up
-from emberline.operators.panel import daily_activity, daily_panel
+from emberline.operators.panel import daily_activity, summarize_days
 from emberline.schema import COORDINATES, DAY_KEY
 
 # Farther from its centre than any municipality reaches.
@@ -38,26 +38,35 @@ def misplaced_detections(valid: DataFrame, beyond_km: float = MISPLACED_BEYOND_K
     """List the detections far from their municipality, which distort its position and all bounds.
 
     A municipality's centre is the median of its daily positions, which a few stray points cannot
-    move. Namesakes are told apart by their state, so rows without one are not checked.
-    ``is_swapped`` marks the detections that would be in place with their coordinates exchanged.
+    move. Namesakes are told apart by their state, and a row without one is held against the nearest
+    of them. ``is_swapped`` marks the detections that would be in place with their coordinates
+    exchanged.
     """
-    municipality = ["estado", "municipio"]
+    days = summarize_days(valid.where("municipio IS NOT NULL"), ["data", "estado", "municipio"])
+    # The rows without a state make a centre only for a name that has no other.
     centres = (
-        daily_panel(valid, ["data", *municipality])
-        .groupBy(*municipality)
-        .agg(*(F.median(name).alias(f"centre_{name}") for name in COORDINATES))
+        days.groupBy("estado", "municipio")
+        .agg(*(F.median(name).alias(name) for name in COORDINATES))
+        .withColumn("has_state", F.expr("count(estado) OVER (PARTITION BY municipio) > 0"))
+        .where("estado IS NOT NULL OR NOT has_state")
+        .selectExpr("municipio", "struct(estado, latitude, longitude) AS centre")
+        .withColumn("namesakes", F.expr("count(*) OVER (PARTITION BY municipio)"))
     )
-    centre = ("centre_latitude", "centre_longitude")
+    centre = ("centre.latitude", "centre.longitude")
+    fits_if_swapped = haversine_km("longitude", "latitude", *centre) <= beyond_km
     return (
-        look_up(valid, centres, municipality, "inner")
-        .select(
-            "hotspot_id",
-            "municipio",
-            *COORDINATES,
-            haversine_km("latitude", "longitude", *centre).alias("distance_km"),
-            (haversine_km("longitude", "latitude", *centre) <= beyond_km).alias("is_swapped"),
-        )
+        look_up(valid, centres, ["municipio"], "inner")
+        .where("estado IS NULL OR estado = centre.estado")
+        .withColumn("distance_km", haversine_km("latitude", "longitude", *centre))
         .where(F.col("distance_km") > beyond_km)
+        .groupBy("hotspot_id", "municipio", *COORDINATES)
+        .agg(
+            F.min("distance_km").alias("distance_km"),
+            F.bool_or(fits_if_swapped).alias("is_swapped"),
+            F.expr("count(*) = max(if(estado IS NULL, namesakes, 1)) AS is_far_from_all"),
+        )
+        .where("is_far_from_all")
+        .drop("is_far_from_all")
     )
 
 

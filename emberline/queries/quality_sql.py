@@ -71,14 +71,20 @@ days AS (
 centres AS (
     SELECT estado, municipio, median(latitude) AS latitude, median(longitude) AS longitude
     FROM days GROUP BY estado, municipio),
+eligible AS (
+    SELECT hotspot_id, c.latitude, c.longitude
+    FROM valid v JOIN centres c USING (municipio)
+    WHERE c.estado = v.estado OR v.estado IS NULL AND (
+        c.estado IS NOT NULL
+        OR NOT EXISTS (FROM centres o WHERE o.municipio = v.municipio AND o.estado IS NOT NULL))),
 swapped AS (
-    SELECT hotspot_id, {DISTANCE_FROM_A_TO_B} <= 500 AS is_swapped
+    SELECT hotspot_id, min({DISTANCE_FROM_A_TO_B}) <= 500 AS is_swapped
     FROM (SELECT * REPLACE (longitude AS latitude, latitude AS longitude) FROM valid) a
-    JOIN centres b USING (estado, municipio))
-SELECT hotspot_id, municipio, a.latitude, a.longitude, {DISTANCE_FROM_A_TO_B} AS distance_km,
+    JOIN eligible b USING (hotspot_id) GROUP BY hotspot_id)
+SELECT hotspot_id, municipio, a.latitude, a.longitude, min({DISTANCE_FROM_A_TO_B}) AS distance_km,
        is_swapped
-FROM valid a JOIN centres b USING (estado, municipio) JOIN swapped USING (hotspot_id)
-WHERE distance_km > 500"""
+FROM valid a JOIN eligible b USING (hotspot_id) JOIN swapped USING (hotspot_id)
+GROUP BY ALL HAVING distance_km > 500"""
 
 DAYS_SPLIT_OVER_FILES = f"""
 WITH {PANEL}
