@@ -9,25 +9,37 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from emberline.models.learners import LEARNERS
-from emberline.models.training_sets import occurrence_examples, occurrence_labels
+from emberline.models.folds import expanding_folds
+from emberline.models.learners import LEARNERS, SEED
+from emberline.models.risk_trials import compare_feature_sets
+from emberline.models.selection import draw_settings
+from emberline.models.training_sets import (
+    OCCURRENCE_FEATURES,
+    occurrence_examples,
+    occurrence_labels,
+)
 from emberline.operators.audit import CHANGE_TYPES, payload_columns
 from emberline.operators.panel import PANEL_TYPES
 from emberline.operators.repair import RepairMode
 from emberline.operators.validation import valid_detections
 from emberline.plans import detection_merge, feature_tables, raw_load, records, training
-from emberline.plans.forecast import forecast_next_day
+from emberline.plans.forecast import explain_forecasts, forecast_next_day
 from emberline.queries.catalog import all_queries
-from emberline.schema import DETECTION_TYPES, ddl
+from emberline.schema import DAY_KEY, DETECTION_TYPES, ddl
 from emberline.session import build_session
 from emberline.sources.database import Database
+from emberline.sources.folders import Folder
 from emberline.sources.json_lines import write_json_lines
 from emberline.sources.tables import Table, read_table
 from emberline.streaming.alerts import maintain_alerts
-from emberline.streaming.ingest import ingest_exports, route_detections
+from emberline.streaming.ingest import (
+    ingest_exports,
+    maintain_features_from_exports,
+    route_detections,
+)
 from emberline.streaming.panel import maintain_panel, maintain_rolling_features
 from emberline.streaming.records import maintain_records
 from emberline.streaming.repair import maintain_repairs
@@ -57,6 +69,11 @@ def merge_exports(spark: SparkSession, raw: str, folder: str, table: str, quaran
     detection_merge.merge_exports(read_table(spark, raw), folder, table, quarantine)
 
 
+def merge_features(spark: SparkSession, raw: str, folder: str, detections: str, table: str) -> None:
+    """Merge exports into one row per detection, and rebuild the feature table from those."""
+    feature_tables.merge_and_build_features(read_table(spark, raw), folder, detections, table)
+
+
 def export_features(
     spark: SparkSession, folder: str, table: str, repair: RepairMode = RepairMode.STRICT
 ) -> None:
@@ -93,10 +110,14 @@ def refresh_features(
 
 def to_database(spark: SparkSession, source: str, database_table: str) -> None:
     """Append a table to the relational database that EMBERLINE_DB_URL names."""
-    database = Database.from_environment()
-    if database is None:
-        raise SystemExit("Set EMBERLINE_DB_URL to the JDBC address of the database")
-    database.append(read_table(spark, source).drop("line_position"), database_table)
+    _database().append(read_table(spark, source).drop("line_position"), database_table)
+
+
+def database_features(
+    spark: SparkSession, raw_table: str, model_table: str, repair: RepairMode = RepairMode.STRICT
+) -> None:
+    """Rebuild the 24-column model table of that database from its raw table."""
+    feature_tables.build_features_in_database(spark, _database(), raw_table, model_table, repair)
 
 
 def add_records(spark: SparkSession, source: str, table: str, actor: str | None = None) -> None:
@@ -105,8 +126,8 @@ def add_records(spark: SparkSession, source: str, table: str, actor: str | None
 
 
 def apply_changes(spark: SparkSession, feed: str, table: str) -> None:
-    """Apply a feed of inserts, updates, deletes and restores to audited records, once."""
-    records.apply_feed(Table(spark, table), read_table(spark, feed), feed_name=feed)
+    """Apply a feed of inserts, updates, deletes and restores to audited records, each once."""
+    records.apply_feed(Table(spark, table), read_table(spark, feed), Folder(spark, feed).path)
 
 
 def export_json(spark: SparkSession, source: str, folder: str) -> None:
@@ -119,6 +140,7 @@ def train_risk(
 ) -> None:
     """Fit and test a model of the daily risk class from the feature table."""
     panel = read_table(spark, features).select(*PANEL_TYPES)
+    training.require_training_days(panel, test_start)
     training.train_risk_model(panel, LEARNERS[model], test_start, folder)
 
 
@@ -131,19 +153,67 @@ def train_occurrence(
     model: str = "forest",
 ) -> None:
     """Fit and test a model of whether a municipality has a fire on a day."""
-    labels = occurrence_labels(valid_detections(read_table(spark, raw)))
-    examples = occurrence_examples(labels, read_table(spark, weather))
+    examples = _occurrence_examples(spark, raw, weather)
+    training.require_training_days(examples, test_start)
     training.train_occurrence_model(examples, LEARNERS[model], test_start, folder)
 
 
 def train_from_exports(spark: SparkSession, exports: str, folder: str, test_start: date) -> None:
     """Run all stages from a folder of CSV exports to a tested risk model."""
-    training.train_from_exports(spark, exports, test_start, folder)
+    panel = training.panel_from_exports(spark, exports, folder)
+    training.require_training_days(panel, test_start)
+    training.train_risk_model(panel, LEARNERS["forest"], test_start, folder)
+
+
+def select_risk(
+    spark: SparkSession,
+    features: str,
+    folder: str,
+    draws: int = 3,
+    seed: int = SEED,
+    cutoffs: Sequence[date] = (),
+) -> None:
+    """Compare the risk forest with tuned boosted trees, then test, explain and save the winner."""
+    panel = read_table(spark, features).select(*PANEL_TYPES)
+    comparison = training.select_risk_model(panel, folder, draws, seed, cutoffs)
+    _show(comparison.orderBy("candidate", "fold"))
+
+
+def trial_features(spark: SparkSession, features: str, cutoffs: Sequence[date]) -> None:
+    """Show what extra features gain the risk forest, on the days before the last cut-off."""
+    panel = read_table(spark, features).select(*PANEL_TYPES)
+    _show(compare_feature_sets(panel, expanding_folds(cutoffs)[:-1]))
+
+
+def tune_occurrence(
+    spark: SparkSession,
+    raw: str,
+    weather: str,
+    folder: str,
+    cutoffs: Sequence[date],
+    draws: int = 6,
+    seed: int = SEED,
+) -> None:
+    """Tune boosted trees for fire occurrence, and test the best from the last cut-off on."""
+    if len(cutoffs) < 2:
+        raise SystemExit("Give at least two cut-offs: the last one starts the holdout")
+    examples = _occurrence_examples(spark, raw, weather)
+    training.require_training_days(examples, min(cutoffs))
+    trials, _ = training.tune_occurrence_model(examples, draw_settings(draws, seed), cutoffs, folder)
+    _show(trials.orderBy("candidate", "fold"))
+
+
+def explain(spark: SparkSession, folder: str, days: str, table: str) -> None:
+    """Store what each feature adds to a saved forest's chance of fire, for example for forecasts."""
+    rows = read_table(spark, days).select(*DAY_KEY, *OCCURRENCE_FEATURES)
+    explain_forecasts(rows, f"{folder}/models", table)
 
 
 def forecast(spark: SparkSession, raw: str, weather: str, folder: str, refit: bool = True) -> None:
     """Store tomorrow's chance of fire for every municipality."""
     valid, readings = valid_detections(read_table(spark, raw)), read_table(spark, weather)
+    if refit:
+        training.require_training_days(valid.where("municipio IS NOT NULL"))
     forecast_next_day(valid, readings, f"{folder}/models", f"{folder}/forecasts", refit)
 
 
@@ -152,6 +222,13 @@ def watch_exports(spark: SparkSession, inbox: str, folder: str, every: str | Non
     _run_stream(ingest_exports(spark, inbox, folder), every)
 
 
+def watch_features(
+    spark: SparkSession, inbox: str, raw: str, table: str, every: str | None = None
+) -> None:
+    """Backfill the raw and feature tables from a folder of exports, and keep them current."""
+    _run_stream(maintain_features_from_exports(spark, inbox, raw, table), every)
+
+
 def watch_detections(
     spark: SparkSession, job: str, inbox: str, folder: str, every: str | None = None
 ) -> None:
@@ -185,19 +262,26 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 _COMMANDS = (
     load_exports,
     merge_exports,
+    merge_features,
     export_features,
     model_features,
     build_features,
     refresh_features,
     to_database,
+    database_features,
     add_records,
     apply_changes,
     export_json,
     train_risk,
     train_occurrence,
     train_from_exports,
+    select_risk,
+    trial_features,
+    tune_occurrence,
+    explain,
     forecast,
     watch_exports,
+    watch_features,
     watch_detections,
     watch_changes,
     query,
@@ -205,6 +289,8 @@ _COMMANDS = (
 
 # How to parse the arguments that are not plain text.
 _ARGUMENTS = {
+    "cutoffs": {"type": date.fromisoformat, "nargs": "+", "help": "the first day of each fold"},
+    "draws": {"type": int, "help": "how many boosting settings to try"},
     "every": {
         "help": "keep running at an interval such as '5 minutes', instead of catching up once"
     },
@@ -214,6 +300,7 @@ _ARGUMENTS = {
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "refit": {"action": argparse.BooleanOptionalAction},
     "repair": {"type": RepairMode, "choices": list(RepairMode)},
+    "seed": {"type": int},
     "test_start": {"type": date.fromisoformat, "help": "the first day to test on, as yyyy-MM-dd"},
 }
 
@@ -243,6 +330,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _database() -> Database:
+    database = Database.from_environment()
+    if database is None:
+        raise SystemExit("Set EMBERLINE_DB_URL to the JDBC address of the database")
+    return database
+
+
+def _occurrence_examples(spark: SparkSession, raw: str, weather: str) -> DataFrame:
+    labels = occurrence_labels(valid_detections(read_table(spark, raw)))
+    return occurrence_examples(labels, read_table(spark, weather))
+
+
+def _show(one_row_per_fit: DataFrame) -> None:
+    one_row_per_fit.show(one_row_per_fit.count(), truncate=False)
+
+
 def _run_stream(writer: DataStreamWriter, every: str | None) -> None:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()

@@ -10,11 +10,17 @@ from emberline.operators.features import (
     coordinate_bounds,
     with_calendar_features,
     with_point_features,
+    with_polynomial_features,
 )
 from emberline.operators.panel import daily_activity
 from emberline.operators.partitioning import spread
 from emberline.operators.weather import RecentMean, recent_weather
-from emberline.operators.windows import LAGGED_COLUMNS, LAGGED_FEATURES, with_trailing_features
+from emberline.operators.windows import (
+    LAGGED_COLUMNS,
+    LAGGED_FEATURES,
+    with_history_features,
+    with_trailing_features,
+)
 from emberline.schema import DAY_KEY
 from emberline.workspace import materialize
 
@@ -35,6 +41,13 @@ RISK_FEATURES = (
     *LAGGED_COLUMNS,
 )
 
+# Groups of features that the risk models do not use, and that a trial can add.
+EXTRA_FEATURES = {
+    "deltas": ("riscofogo_delta_1", "precipitacao_delta_1"),
+    "dry_soil": ("solo_seco",),
+    "fire_days": ("dias_com_fogo_7",),
+}
+
 _FIRE_HISTORY_DAYS = (7, 30)
 _WEATHER_MEANS = (
     RecentMean("riscofogo", 1),
@@ -70,6 +83,16 @@ def risk_examples(panel: DataFrame, test_start: date) -> DataFrame:
     )
 
 
+def risk_history(panel: DataFrame) -> DataFrame:
+    """Give each daily row its ``label`` and all features that are the same in every fold.
+
+    These are the ``RISK_FEATURES`` but for the scaled position, and all ``EXTRA_FEATURES``.
+    """
+    history = with_history_features(spread(materialize(panel), "municipio"))
+    featured = with_polynomial_features(with_calendar_features(history))
+    return featured.withColumn("label", risk_level("frp"))
+
+
 def occurrence_labels(valid: DataFrame, days_ahead: int = 0) -> DataFrame:
     """Label every municipality and day of the observed period with ``detections`` and ``fire``.
 

@@ -53,7 +53,6 @@ def cluster_fronts(valid: DataFrame, radius_km: float = 5.0, min_points: int = 4
             DAY_KEY,
             radius_km,
             {"in_range": F.sum},
-            population=points,
         )
     )
     is_core = F.col("in_range") >= min_points

@@ -1,12 +1,15 @@
 """Finding the stored rows that a new delivery of detections affects."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.times import month_start
 from emberline.operators.joins import Lookup, look_up
+from emberline.operators.windows import ROLLING_FEATURES, with_trailing_features
 from emberline.schema import DAY_KEY
 
+_NAMES_IN_A_FILTER = 100
+
 
 class TouchedDays:
     """The municipality-days in which some new rows fall."""
@@ -25,11 +28,22 @@ class TouchedDays:
         """Keep the rows of all other days."""
         return self._days.attach_to(stored, "left_anti")
 
-    def select_series(self, panel: DataFrame) -> DataFrame:
-        """Keep the touched municipalities; ``is_affected`` marks rows from the first touch on."""
-        first_touch = self._days.table.groupBy("municipio").agg(F.min("data").alias("first_touch"))
-        return (
-            look_up(panel, first_touch, ["municipio"], "inner")
-            .withColumn("is_affected", F.expr("data >= first_touch"))
-            .drop("first_touch")
-        )
+    def select_series(self, stored: DataFrame) -> DataFrame:
+        """Keep all rows of the touched municipalities.
+
+        A short list of names goes into the scan, which then skips the row groups without them.
+        """
+        places = self._days.table.select("municipio").distinct()
+        names = [row.municipio for row in places.take(_NAMES_IN_A_FILTER + 1)]
+        if len(names) <= _NAMES_IN_A_FILTER:
+            return stored.where(F.col("municipio").isin(names))
+        return look_up(stored, places, ["municipio"], "left_semi")
+
+    def revise_windows(self, stored: DataFrame, new_days: DataFrame) -> DataFrame:
+        """Compute the trailing features of the new rows, and of the stored ones that see them."""
+        others = self.exclude(self.select_series(stored)).select(*new_days.columns)
+        series = others.selectExpr("*", "false AS is_new").union(new_days.selectExpr("*", "true"))
+        reach = max(feature.size for feature in ROLLING_FEATURES)
+        in_sight = Window.partitionBy("municipio").orderBy("data").rowsBetween(1 - reach, 0)
+        marked = series.withColumn("is_affected", F.bool_or("is_new").over(in_sight))
+        return with_trailing_features(marked).where("is_affected").drop("is_new", "is_affected")

@@ -3,10 +3,10 @@
 The *probes* look for the *sites*. Both have ``latitude`` and ``longitude``, and rows that lack a
 key or a coordinate match nothing.
 
-Groups are counted first. One with at most ``GROUP_LIMIT`` rows, as nearly all are, is joined on its
-keys and aggregated in the same task. Larger ones are searched through a
-:class:`~emberline.operators.cell_tree.CellTree`, so no task meets a crowded group whole and the
-work does not grow with the square of its size.
+Groups are counted first, and those that lack probes or sites are left out. One with few pairs, as
+nearly all have, is joined on its keys and aggregated in the same task. The others are searched
+through a :class:`~emberline.operators.cell_tree.CellTree`, so no task meets a crowded group whole
+and the work does not grow with the square of its size.
 """
 
 import math
@@ -39,23 +39,19 @@ def nearest_site(
     take: Mapping[str, str],
     radius_km: float = math.inf,
     other_than: str | None = None,
-    population: DataFrame | None = None,
 ) -> DataFrame:
     """Return the probes that have a site in range, with ``distance_km`` to the nearest one.
 
     ``take`` maps new column names to the numeric columns of that site to put in them. Among sites
     at the same distance, the first by ``tie_order`` wins. When a set is searched against itself,
     ``other_than`` names the id column that keeps a row from finding itself.
-
-    If both sides are filtered from one ``population``, pass it: groups are then sized by a single
-    scan of its keys.
     """
     site_columns = [f"{column} AS {name}" for name, column in take.items()]
     site_columns.append(f"struct({', '.join(tie_order)}) AS tie_order")
     if other_than:
         site_columns.append(f"{other_than} AS site_id")
     sites = sites.selectExpr(*keys, *COORDINATES, *site_columns)
-    sparse, crowded = _split(probes, sites, keys, population)
+    sparse, crowded = _split(probes, sites, keys)
 
     search = _NearestSearch(probes.columns, [*take, "distance_km"], radius_km, other_than)
     matched = search.by_join(sparse, keys)
@@ -68,14 +64,13 @@ def totals_within(
     keys: Sequence[str],
     radius_km: float,
     totals: Totals,
-    population: DataFrame | None = None,
 ) -> DataFrame:
     """Return the probes that have a site in range, with totals of site columns over those sites.
 
-    To count sites, sum a column of ones. ``population`` is as in :func:`nearest_site`.
+    To count sites, sum a column of ones.
     """
     chord = longest_chord(radius_km)
-    sparse, crowded = _split(probes, sites.select(*keys, *COORDINATES, *totals), keys, population)
+    sparse, crowded = _split(probes, sites.select(*keys, *COORDINATES, *totals), keys)
     matched = (
         sparse.probes.join(sparse.sites, list(keys))
         .where(chord_to_site() <= chord)
@@ -103,7 +98,7 @@ class _NearestSearch:
 
     def by_join(self, sparse: _Sides, keys: Sequence[str]) -> DataFrame:
         # With distance and tie order folded into one number, Spark aggregates without sorting.
-        preference = f"distance_mm * {GROUP_LIMIT.value(sparse.sites.sparkSession)} + tie_place"
+        preference = f"distance_mm * {_pair_limit(sparse.sites)} + tie_place"
         best = (F.expr(f"min_by({name}, {preference}) AS {name}") for name in self.found_columns)
         candidates = sparse.probes.join(_with_tie_place(sparse.sites, keys), list(keys))
         per_probe = self._measured(candidates).groupBy("probe_id", *self.probe_columns)
@@ -143,25 +138,32 @@ def _leaf_size(sites: DataFrame) -> int:
     return max(2, GROUP_LIMIT.value(sites.sparkSession) // 4)
 
 
+def _pair_limit(sites: DataFrame) -> int:
+    return GROUP_LIMIT.value(sites.sparkSession) ** 2 // 4
+
+
 def _split(
-    probes: DataFrame, sites: DataFrame, keys: Sequence[str], population: DataFrame | None
+    probes: DataFrame, sites: DataFrame, keys: Sequence[str]
 ) -> tuple[_Sides, _Sides | None]:
     """Position both sides and separate the sparse groups from the crowded ones, if any."""
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, *COORDINATES))
     probes = probes.where(is_complete).withColumns(position("probe_"))
     sites = sites.where(is_complete).withColumns(position()).drop(*COORDINATES)
-    if population is None:
-        population = probes.select(*keys).union(sites.select(*keys))
-    crowds = Lookup(
-        population.dropna(subset=list(keys))
+    groups = Lookup(
+        probes.selectExpr(*keys, "true AS is_probe")
+        .union(sites.selectExpr(*keys, "false"))
         .groupBy(*keys)
-        .count()
-        .where(f"count > {GROUP_LIMIT.value(probes.sparkSession)}")
-        .selectExpr(*keys, "monotonically_increasing_id() AS group_id"),
+        .agg(F.expr("double(count_if(is_probe)) * count_if(NOT is_probe) AS pairs"))
+        .where("pairs > 0"),
         keys,
     )
-    if crowds.is_empty():
+    # Leaving out the sites that nothing looks for pays only if it takes no shuffle of its own.
+    if groups.is_broadcast():
+        sites = groups.attach_to(sites, "left_semi")
+    large = groups.table.where(f"pairs > {_pair_limit(sites)}")
+    if large.isEmpty():
         return _Sides(_with_id(probes.repartition(*keys)), sites), None
+    crowds = Lookup(large.selectExpr(*keys, "monotonically_increasing_id() AS group_id"), keys)
     sparse = _Sides(
         _with_id(crowds.attach_to(probes, "left_anti").repartition(*keys)),
         crowds.attach_to(sites, "left_anti"),

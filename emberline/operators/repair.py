@@ -24,7 +24,8 @@ from emberline.operators.validation import (
     normalize,
     with_time,
 )
-from emberline.schema import COORDINATES, DAY_KEY, FAULT, MEASURES
+from emberline.schema import COORDINATES, DAY_KEY, DETECTION_IDENTITY, FAULT, MEASURES
+from emberline.workspace import stage
 
 REPAIR_RADIUS_KM = 5.0
 
@@ -37,11 +38,59 @@ class RepairMode(StrEnum):
     PERMISSIVE = "permissive"  # all without a missing value, even if they stay invalid
 
 
+# The test for the rows that each mode tries to bring back.
+NEEDS_DONOR = {
+    RepairMode.OFF: lambda: F.lit(False),
+    RepairMode.STRICT: is_repairable,
+    RepairMode.PERMISSIVE: lambda: is_complete() & is_rejected(),
+}
+
+
 def load_order(detections: DataFrame) -> list[str]:
-    """Name the columns that order detections as they were loaded."""
-    return ["hotspot_id"] if "hotspot_id" in detections.columns else [
-        "source_file", "line_position"
-    ]
+    """Name the columns that order detections as they were loaded; merged ones go by identity."""
+    if "hotspot_id" in detections.columns:
+        return ["hotspot_id"]
+    if "line_position" in detections.columns:
+        return ["source_file", "line_position"]
+    return list(DETECTION_IDENTITY)
+
+
+class Triage:
+    """Raw detections, parsed and classified once, in a narrow table that all later steps read.
+
+    ``rows`` has the keys, coordinates, measures and ``keep`` of every raw row, and the flags
+    ``is_valid`` and ``needs_donor``. Donors at one distance go by ``tie_order``, by default the
+    order of loading.
+    """
+
+    def __init__(
+        self,
+        raw: DataFrame,
+        mode: RepairMode = RepairMode.STRICT,
+        keys: Sequence[str] = DAY_KEY,
+        keep: Sequence[str] = (),
+        tie_order: Sequence[str] = (),
+    ) -> None:
+        self._mode, self._keys, self._tie_order = mode, keys, tie_order or load_order(raw)
+        self._columns = [*keep, *keys, *MEASURES, *COORDINATES]
+        flagged = with_time(raw).select(
+            *dict.fromkeys([*self._columns, *self._tie_order]),
+            is_valid().alias("is_valid"),
+            NEEDS_DONOR[mode]().alias("needs_donor"),
+        )
+        self.rows = flagged if mode == RepairMode.OFF else stage(flagged)
+
+    def recovered(self, radius_km: float = REPAIR_RADIUS_KM) -> DataFrame:
+        """Return the rejected rows that come back."""
+        rejects = self.rows.where("needs_donor").select(*self._columns)
+        return repair(rejects, self.rows.where("is_valid"), self._keys, radius_km, self._tie_order)
+
+    def usable(self, radius_km: float = REPAIR_RADIUS_KM) -> DataFrame:
+        """Unite the valid rows with the recovered ones; ``replaced`` is null for the valid."""
+        valid = self.rows.where("is_valid").selectExpr(*self._columns, "int(NULL) AS replaced")
+        if self._mode == RepairMode.OFF:
+            return valid
+        return valid.unionByName(self.recovered(radius_km), allowMissingColumns=True)
 
 
 def repair(
@@ -49,12 +98,12 @@ def repair(
     donors: DataFrame,
     keys: Sequence[str] = DAY_KEY,
     radius_km: float = REPAIR_RADIUS_KM,
-    population: DataFrame | None = None,
+    tie_order: Sequence[str] = (),
 ) -> DataFrame:
     """Keep the rejects that have a donor in range, with their faulty readings replaced by its own.
 
     Adds ``replaced``, the number of such readings, and ``donor_id`` if the donors have ids.
-    ``population`` is the table that both sides were filtered from, if there is one.
+    Both sides are read more than once, so they should come from a stored table.
     """
     take = {f"donor_{name}": name for name in MEASURES}
     if "hotspot_id" in donors.columns:
@@ -63,10 +112,9 @@ def repair(
         rejects,
         donors,
         keys,
-        tie_order=load_order(donors),
+        tie_order=tie_order or load_order(donors),
         take=take,
         radius_km=radius_km,
-        population=population,
     )
     return _fill_faults(matched).drop("distance_km")
 
@@ -79,16 +127,7 @@ def recovered_detections(
     radius_km: float = REPAIR_RADIUS_KM,
 ) -> DataFrame:
     """Return the rejected rows that come back: keys, coordinates, measures and ``keep``."""
-    timed = with_time(raw)
-    match mode:
-        case RepairMode.STRICT:
-            rejects = timed.where(is_repairable())
-        case RepairMode.PERMISSIVE:
-            rejects = timed.where(is_complete() & is_rejected())
-        case _:
-            raise ValueError(f"Repair mode {mode!r} recovers nothing")
-    needed = rejects.select(*keep, *keys, *MEASURES, *COORDINATES)
-    return repair(needed, timed.where(is_valid()), keys, radius_km, population=timed)
+    return Triage(raw, mode, keys, keep).recovered(radius_km)
 
 
 def usable_detections(
@@ -99,15 +138,7 @@ def usable_detections(
     radius_km: float = REPAIR_RADIUS_KM,
 ) -> DataFrame:
     """Unite the valid rows with the recovered ones; ``replaced`` is null for the valid."""
-    valid = (
-        with_time(raw)
-        .where(is_valid())
-        .selectExpr(*keep, *keys, *MEASURES, *COORDINATES, "int(NULL) AS replaced")
-    )
-    if mode == RepairMode.OFF:
-        return valid
-    recovered = recovered_detections(raw, mode, keys, keep, radius_km)
-    return valid.unionByName(recovered, allowMissingColumns=True)
+    return Triage(raw, mode, keys, keep).usable(radius_km)
 
 
 def repair_in_place(raw: DataFrame) -> DataFrame:

@@ -7,18 +7,17 @@ from emberline.functions.geo import MILLIMETRES_PER_KM, millimetres
 from emberline.functions.risk import risk_class
 from emberline.operators.joins import look_up
 from emberline.operators.proximity import nearest_site, totals_within
-from emberline.operators.repair import REPAIR_RADIUS_KM, RepairMode, repair
+from emberline.operators.repair import NEEDS_DONOR, REPAIR_RADIUS_KM, RepairMode, load_order, repair
 from emberline.operators.validation import (
-    is_complete,
     is_located,
     is_rejected,
-    is_repairable,
     is_valid,
-    rejected_detections,
     valid_detections,
+    with_finite_numbers,
     with_time,
 )
 from emberline.schema import COORDINATES, DAY_KEY, MEASURES
+from emberline.workspace import stage
 
 _PLACE = (*DAY_KEY, *COORDINATES)
 
@@ -29,19 +28,18 @@ def count_donors(raw: DataFrame, radius_km: float = REPAIR_RADIUS_KM) -> DataFra
     ``candidates`` counts them all, ``in_range`` those within the radius, and ``same_point`` those
     with identical coordinates.
     """
-    timed = with_time(raw)
-    valid = timed.where(is_valid())
-    rejects = rejected_detections(raw).select("hotspot_id", *_PLACE)
+    places = _places(raw)
+    valid, rejects = places.where("is_valid"), places.where("NOT is_valid").drop("is_valid")
     per_day = valid.groupBy(*DAY_KEY).agg(F.count("*").alias("candidates"))
     per_shared_point = (
-        timed.where(is_located())
+        places.where(is_located())
         .groupBy(*_PLACE)
-        .agg(F.count_if(is_valid()).alias("same_point"), F.count("*").alias("detections"))
+        .agg(F.count_if("is_valid").alias("same_point"), F.count("*").alias("detections"))
         .where("same_point BETWEEN 1 AND detections - 1")
         .drop("detections")
     )
     donors = valid.withColumn("in_range", F.lit(1))
-    nearby = totals_within(rejects, donors, DAY_KEY, radius_km, {"in_range": F.sum}, timed)
+    nearby = totals_within(rejects, donors, DAY_KEY, radius_km, {"in_range": F.sum})
     return (
         look_up(look_up(rejects, per_day, DAY_KEY), per_shared_point, _PLACE)
         .select("hotspot_id", "candidates", "same_point")
@@ -53,13 +51,13 @@ def count_donors(raw: DataFrame, radius_km: float = REPAIR_RADIUS_KM) -> DataFra
 
 def nearest_donors(raw: DataFrame, radius_km: float = REPAIR_RADIUS_KM) -> DataFrame:
     """Find each rejected row's nearest donor at any distance, and whether it is in range."""
+    places = _places(raw)
     matched = nearest_site(
-        rejected_detections(raw).select("hotspot_id", *_PLACE),
-        valid_detections(raw),
+        places.where("NOT is_valid"),
+        places.where("is_valid"),
         DAY_KEY,
         tie_order=["hotspot_id"],
         take={"donor_id": "hotspot_id"},
-        population=with_time(raw),
     )
     accepted = millimetres(F.col("distance_km")) <= millimetres(F.lit(radius_km))
     return matched.select("hotspot_id", "donor_id", "distance_km", accepted.alias("accepted"))
@@ -67,7 +65,7 @@ def nearest_donors(raw: DataFrame, radius_km: float = REPAIR_RADIUS_KM) -> DataF
 
 def error_by_distance(raw: DataFrame, radius_km: float = REPAIR_RADIUS_KM) -> DataFrame:
     """Measure by km how wrong a repair would be, by comparing valid rows with their neighbours."""
-    valid = valid_detections(raw).select("hotspot_id", *_PLACE, *MEASURES)
+    valid = stage(valid_detections(raw).select("hotspot_id", *_PLACE, *MEASURES))
     pairs = nearest_site(
         valid,
         valid,
@@ -76,7 +74,6 @@ def error_by_distance(raw: DataFrame, radius_km: float = REPAIR_RADIUS_KM) -> Da
         take={f"neighbour_{name}": name for name in MEASURES},
         radius_km=radius_km,
         other_than="hotspot_id",
-        population=with_time(raw),
     )
     km_band = F.ceil(millimetres(F.col("distance_km")) / MILLIMETRES_PER_KM).cast("int")
     return pairs.groupBy(km_band.alias("km_band")).agg(
@@ -90,20 +87,14 @@ def classes_by_mode(raw: DataFrame, radius_km: float = REPAIR_RADIUS_KM) -> Data
 
     A row's donor does not depend on the mode, so one search serves all of them.
     """
+    modes = [mode.value for mode in RepairMode]
+    flags = (test().alias(mode.value) for mode, test in NEEDS_DONOR.items())
     timed = with_time(raw).where("municipio IS NOT NULL")
-    valid = timed.where(is_valid())
-    kept_in = {
-        RepairMode.OFF: F.lit(False),
-        RepairMode.STRICT: is_repairable(),
-        RepairMode.PERMISSIVE: is_complete(),
-    }
-    modes = [mode.value for mode in kept_in]
-    rejects = (
-        timed.where(is_rejected())
-        .select(*_PLACE, *MEASURES, *(test.alias(mode.value) for mode, test in kept_in.items()))
-        .where(" OR ".join(modes))
-    )
-    repaired = repair(rejects, valid, radius_km=radius_km, population=timed)
+    columns = dict.fromkeys([*load_order(raw), *_PLACE, *MEASURES])
+    flagged = stage(timed.select(*columns, *flags, is_valid().alias("is_valid")))
+    valid = flagged.where("is_valid")
+    rejects = flagged.where(" OR ".join(modes)).select(*_PLACE, *MEASURES, *modes)
+    repaired = repair(rejects, valid, radius_km=radius_km)
     rows = valid.selectExpr(*DAY_KEY, "frp", *(f"true AS {mode}" for mode in modes)).union(
         repaired.select(*DAY_KEY, "frp", *modes)
     )
@@ -112,3 +103,9 @@ def classes_by_mode(raw: DataFrame, radius_km: float = REPAIR_RADIUS_KM) -> Data
     )
     classes = [risk_class(f"frp_{mode}").alias(f"class_{mode}") for mode in modes]
     return days.groupBy(*classes).agg(F.count("*").alias("municipality_days"))
+
+
+def _places(raw: DataFrame) -> DataFrame:
+    """Store every row's id, day, municipality and position, and whether it ``is_valid``."""
+    flagged = with_time(raw).select("hotspot_id", *_PLACE, (~is_rejected()).alias("is_valid"))
+    return stage(with_finite_numbers(flagged))

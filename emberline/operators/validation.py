@@ -17,7 +17,12 @@ from emberline.schema import BIOME, COORDINATES, COUNTRY, DETECTION_TYPES, MEASU
 
 
 def with_time(raw: DataFrame) -> DataFrame:
-    """Add ``detected_at`` and its date ``data``; both are null where ``datahora`` is unreadable."""
+    """Add ``detected_at`` and its date ``data``; both are null where ``datahora`` is unreadable.
+
+    A table without ``datahora``, such as that of merged detections, must have its time parsed.
+    """
+    if "datahora" not in raw.columns:
+        return raw.withColumn("data", F.to_date("detected_at"))
     # Spark would copy a plain expression into every filter that uses it, and parse again each
     # time. The output of a generator is computed once.
     parsed_once = F.explode(F.array(parse_time("datahora")))

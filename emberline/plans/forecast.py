@@ -1,8 +1,11 @@
 """Tomorrow's chance of fire in every municipality."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.models.explanation import explain_forest
 from emberline.models.learners import OCCURRENCE, classify, fit_forest
 from emberline.models.training_sets import (
     OCCURRENCE_FEATURES,
@@ -12,10 +15,12 @@ from emberline.models.training_sets import (
 from emberline.operators.joins import look_up
 from emberline.operators.running import SUM, with_running
 from emberline.schema import DAY_KEY
-from emberline.sources.model_store import load_model, save_model
+from emberline.sources.model_store import latest_model_path, load_model, save_model
 from emberline.sources.tables import Layout, Table
 from emberline.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def forecast_next_day(
     valid: DataFrame, readings: DataFrame, model_folder: str, table_path: str, refit: bool = True
@@ -38,6 +43,20 @@ def forecast_next_day(
     return table
 
 
+def explain_forecasts(days: DataFrame, model_folder: str, table_path: str) -> Table:
+    """Store how much each feature moves the chance of fire that the folder's latest forest gives.
+
+    ``days`` needs the ``OCCURRENCE_FEATURES``. The features are logged in order of mean effect.
+    """
+    spark = days.sparkSession
+    explained = explain_forest(spark, latest_model_path(spark, model_folder), OCCURRENCE, days)
+    table = Table.create(spark, table_path, Layout(dict(explained.dtypes)))
+    table.replace(explained)
+    effects = table.read().groupBy("feature").agg(F.avg(F.abs("contribution")).alias("effect"))
+    logger.info("Mean effects: %s", effects.orderBy(F.desc("effect"), "feature").collect())
+    return table
+
+
 def _with_ranking(scored: DataFrame) -> DataFrame:
     """Rank by falling probability, ties sharing a rank, without sorting all rows in one task."""
     ties = scored.groupBy("probability").count()

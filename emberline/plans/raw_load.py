@@ -17,7 +17,7 @@ from emberline.operators.validation import with_time
 from emberline.schema import DETECTION_TYPES
 from emberline.sources.exports import LINE_POSITION_TYPE, Exports, list_exports
 from emberline.sources.tables import Layout, Table
-from emberline.workspace import materialize
+from emberline.workspace import stage
 
 logger = logging.getLogger(__name__)
 
@@ -70,7 +70,7 @@ def load_checked_exports(
     table = Table.create(spark, table_path, RAW_LAYOUT)
     quarantine = Table.create(spark, quarantine_path, LINE_QUARANTINE_LAYOUT)
     for names, exports in pending_exports(spark, folder, table):
-        lines = materialize(
+        lines = stage(
             with_failed_checks(exports.parsed()).selectExpr(
                 "source_file",
                 "line_position",
@@ -92,23 +92,27 @@ def pending_exports(
     stop_after_files: int | None = None,
 ) -> Iterator[tuple[list[str], Exports]]:
     """Open, in groups, the exports of a folder that a table does not list as finished."""
-    paths = list_exports(spark, folder)
-    pending = sorted(paths.keys() - table.finished_names())[:stop_after_files]
+    files = list_exports(spark, folder)
+    pending = table.unfinished(files)[:stop_after_files]
     for names in batched(pending, files_per_commit):
-        yield list(names), Exports.from_listing(spark, {name: paths[name] for name in names})
+        yield list(names), Exports.from_listing(spark, folder, {n: files[n] for n in names})
 
 
 def append_new_files(table: Table, rows: DataFrame, names: list[str]) -> None:
     """Append to a side table, leaving out the files that it took before an earlier run stopped."""
-    finished = table.finished_names().intersection(names)
-    if finished:
-        rows = rows.where(~rows["source_file"].isin(sorted(finished)))
-    table.append(rows, source_files=[name for name in names if name not in finished])
+    new_names = table.unfinished(names)
+    if len(new_names) < len(names):
+        rows = rows.where(rows["source_file"].isin(new_names))
+    table.append(rows, source_files=new_names)
 
 
 def with_month(detections: DataFrame) -> DataFrame:
-    """Add the month that the raw table is divided by; null where the time is unreadable."""
-    return with_time(detections).withColumn("month_start", month_start("data"))
+    """Add the month that the raw table is divided by; null where the time is unreadable.
+
+    Each month's rows are gathered into partitions of even size, so that a load writes few files.
+    """
+    dated = with_time(detections).withColumn("month_start", month_start("data"))
+    return dated.hint("rebalance", "month_start")
 
 
 def load_report(table: Table) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stored tables of audited records. No job here ever removes a record."""
 
+import uuid
 from collections.abc import Callable
 from datetime import UTC, datetime
 
@@ -7,7 +8,10 @@ from pyspark.sql import DataFrame
 
 from emberline.operators.audit import stamp
 from emberline.operators.change_replay import replayed_records
+from emberline.operators.joins import look_up
+from emberline.sources.folders import Folder, literal_path
 from emberline.sources.tables import Layout, Table
+from emberline.workspace import stage
 
 # Takes the records and a change feed, and returns the records that the feed alters.
 ChangeRule = Callable[[DataFrame, DataFrame], DataFrame]
@@ -34,13 +38,27 @@ def add_records(
 def apply_feed(
     table: Table, changes: DataFrame, feed_name: str, rule: ChangeRule = replayed_records
 ) -> None:
-    """Upsert the records that a change feed alters, unless a feed of that name has been applied.
+    """Apply the requests of a named feed that have not been applied before, so the feed may grow.
 
-    The records and the feed's name go into one commit, so a stop leaves the old table or the new
-    one, and a restart applies nothing twice.
+    The ``change_id`` of each goes into a receipt next to the table. A receipt counts once the
+    commit of the altered records names it, so a stop leaves the old table or the new one, and a
+    restart applies nothing twice.
     """
-    if feed_name not in table.finished_names():
-        table.upsert(rule(table.read(), changes), source_files=[feed_name])
+    spark = changes.sparkSession
+    feed = uuid.uuid5(uuid.NAMESPACE_URL, feed_name).hex
+    receipts = Folder(spark, f"{table.path}/receipts/{feed}")
+    if receipts.count("source_file=*/part-*"):
+        written = spark.read.schema("change_id bigint, source_file string").parquet(
+            literal_path(receipts.path)
+        )
+        applied = look_up(written, table.finished_files(), ["source_file"], "left_semi")
+        changes = stage(changes.join(applied, "change_id", "left_anti"))
+        if changes.isEmpty():
+            return
+    receipt = f"receipt-{uuid.uuid4().hex}"
+    ids = changes.selectExpr("bigint(change_id) AS change_id")
+    ids.write.parquet(receipts.child(f"source_file={receipt}"))
+    table.upsert(rule(table.read(), changes), source_files=[receipt])
 
 
 def _layout(records: DataFrame) -> Layout:

@@ -8,24 +8,32 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from itertools import batched, product
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.models.folds import expanding_folds
+from emberline.models.folds import even_cutoffs, expanding_folds
 from emberline.models.learners import (
     OCCURRENCE,
     RISK,
+    SEED,
     Learner,
     classify,
     fit_forest,
     fit_forest_regressor,
 )
 from emberline.models.metrics import DECISION_THRESHOLD, ranking_quality, risk_class_report
-from emberline.models.selection import BoostingSetting, cross_validate
-from emberline.models.training_sets import RISK_FEATURES, risk_examples
+from emberline.models.risk_trials import try_on_folds
+from emberline.models.selection import (
+    BoostingSetting,
+    cross_validate,
+    draw_settings,
+    feature_ranking,
+)
+from emberline.models.training_sets import RISK_FEATURES, risk_examples, risk_history
 from emberline.operators.panel import PANEL_TYPES
 from emberline.plans.feature_tables import rebuild_features
 from emberline.plans.raw_load import load_exports
@@ -36,6 +44,15 @@ from emberline.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+COMPARISON_SCHEMA = (
+    "candidate int, fold int, model string, settings string, test_from date, train_rows bigint,"
+    " test_rows bigint, macro_f1 double, chosen boolean"
+)
+
+
+class EmptyTrainingSet(ValueError):
+    """No day precedes the test period, so a model would only hide the last good one."""
+
 
 class TestedModel(NamedTuple):
     """A fitted model with its stored test predictions and metrics."""
@@ -45,6 +62,12 @@ class TestedModel(NamedTuple):
     metrics: DataFrame
 
 
+def require_training_days(days: DataFrame, test_start: date = date.max) -> None:
+    """Refuse to go on unless some row's ``data`` lies before ``test_start``."""
+    if days.where(F.col("data") < test_start).isEmpty():
+        raise EmptyTrainingSet(f"There are no days before {test_start} to train on")
+
+
 def train_occurrence_model(
     examples: DataFrame, learner: Learner, test_start: date, folder: str
 ) -> TestedModel:
@@ -110,13 +133,50 @@ def tune_occurrence_model(
     return results.withColumns(parameters), tested
 
 
-def train_from_exports(
-    spark: SparkSession, exports_folder: str, test_start: date, folder: str
-) -> TestedModel:
-    """Go from CSV exports, through the tables ``raw`` and ``features``, to a tested risk forest."""
+def select_risk_model(
+    panel: DataFrame, folder: str, draws: int = 3, seed: int = SEED, cutoffs: Sequence[date] = ()
+) -> DataFrame:
+    """Compare the forest with ``draws`` random boosting settings, then test and save the winner.
+
+    Each cut-off starts a fold; by default four cut the days into five equal blocks. The last fold is
+    the holdout, which has no say and which only the winner sees. Stores the winner's ranked feature
+    ``importances`` as well, and returns the stored ``comparison`` of one row per fit.
+    """
+    spark, days = panel.sparkSession, materialize(risk_history(panel))
+    cutoffs = cutoffs or even_cutoffs(days, blocks=5)
+    if len(cutoffs) < 2:
+        raise EmptyTrainingSet("There are too few days or cut-offs for a fold and a holdout")
+    *folds, holdout = expanding_folds(cutoffs)
+    require_training_days(days, folds[0].start)
+
+    settings = draw_settings(draws, seed)
+    learners = [fit_forest, *(setting.fit for setting in settings)]
+    names = [("forest", "default"), *(("boosted", str(setting)) for setting in settings)]
+    fits = list(product(range(len(learners)), folds))
+    trials = try_on_folds(days, [(learners[n], RISK, fold) for n, fold in fits])
+    merits = [sum(trial.macro_f1 or 0 for trial in own) for own in batched(trials, len(folds))]
+    winner = merits.index(max(merits))
+
+    (final,) = try_on_folds(days, [(learners[winner], RISK, holdout)])
+    if final.model is None:
+        raise ValueError(f"There are no days from {holdout.start} on to test the winner on")
+    predictions = _store(final.predictions, f"{folder}/predictions")
+    _finish(final.model, predictions, risk_class_report(predictions), folder)
+    ranking = _store(feature_ranking(spark, final.model, RISK), f"{folder}/importances")
+    logger.info("Chose %s, which relies on %s", names[winner], ranking.orderBy("ranking").collect())
+
+    rows = [
+        (n, fold.number, *names[n], fold.start, t.train_rows, t.test_rows, t.macro_f1, n == winner)
+        for (n, fold), t in zip([*fits, (winner, holdout)], [*trials, final])
+    ]
+    return _store(spark.createDataFrame(rows, COMPARISON_SCHEMA), f"{folder}/comparison")
+
+
+def panel_from_exports(spark: SparkSession, exports_folder: str, folder: str) -> DataFrame:
+    """Go from CSV exports, through the tables ``raw`` and ``features``, to days to train on."""
     raw = load_exports(spark, exports_folder, f"{folder}/raw")
     features, _ = rebuild_features(raw.read(), f"{folder}/features")
-    return train_risk_model(features.read().select(*PANEL_TYPES), fit_forest, test_start, folder)
+    return features.read().select(*PANEL_TYPES)
 
 
 def _finish(

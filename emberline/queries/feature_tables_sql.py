@@ -1,8 +1,8 @@
 """DuckDB statements of the stored feature tables."""
 
 from emberline.queries.features_sql import ROWS_UP_TO_CURRENT, TRAILING_COLUMNS, point_columns
-from emberline.queries.inputs_sql import CHECKED, HOTSPOTS_PER_FILE, VALID, panel_of
-from emberline.queries.loading_sql import EXPORT_ROWS
+from emberline.queries.inputs_sql import CHECKED, HOTSPOTS_PER_FILE, READABLE_TIME, VALID, panel_of
+from emberline.queries.loading_sql import EXPORT_ROWS, NEWEST_DETECTIONS
 from emberline.queries.repair_sql import REPAIRS
 
 _FEATURES = f"""
@@ -14,8 +14,7 @@ raw AS (SELECT *, line_id AS hotspot_id, source_file AS scope FROM export_rows),
 {CHECKED}, {REPAIRS}, {panel_of("kept")}, {_FEATURES}
 SELECT * RENAME (scope AS source_file) FROM features"""
 
-MODEL_FEATURES = f"""
-WITH {HOTSPOTS_PER_FILE}, {CHECKED}, {panel_of("valid")}, {_FEATURES}
+_SELECT_MODEL_COLUMNS = """
 SELECT ano, mes, dia, diaano, mes_cos, mes_sin, municipio, riscofogo, diaano_sin, diaano_cos,
        diasemchuva, precipitacao, latitude_norm, longitude_norm, riscofogo_max_14,
        riscofogo_squared, precipitacao_min_7, diasemchuva_squared, riscofogo_x_diasemchuva,
@@ -23,6 +22,38 @@ SELECT ano, mes, dia, diaano, mes_cos, mes_sin, municipio, riscofogo, diaano_sin
        diasemchuva_media_movel_14, precipitacao_media_movel_7
 FROM features"""
 
+_COUNTED_FEATURES = f"""{CHECKED}, {REPAIRS}, {panel_of("kept")}, {_FEATURES},
+counts AS (
+    SELECT data, municipio, count(*) AS detections, count(donor_id) AS repaired
+    FROM kept GROUP BY data, municipio)
+SELECT * EXCLUDE (scope) FROM features JOIN counts USING (data, municipio)"""
+
+MODEL_FEATURES = f"""
+WITH {HOTSPOTS_PER_FILE}, {CHECKED}, {panel_of("valid")}, {_FEATURES} {_SELECT_MODEL_COLUMNS}"""
+
+KEYLESS_MODEL_FEATURES = f"""
+WITH raw AS (
+    SELECT * EXCLUDE (hotspot_id), '' AS scope, row_number() OVER (
+        ORDER BY {READABLE_TIME}, riscofogo, diasemchuva, precipitacao, frp) AS hotspot_id
+    FROM hotspots),
+{CHECKED}, {REPAIRS}, {panel_of("kept")}, {_FEATURES} {_SELECT_MODEL_COLUMNS}"""
+
+FEATURES_OF_MERGED_DETECTIONS = f"""
+WITH merged AS ({NEWEST_DETECTIONS}),
+raw AS (
+    SELECT * EXCLUDE (detected_at), strftime(detected_at, '%Y-%m-%d %H:%M:%S') AS datahora,
+           row_number() OVER (ORDER BY detected_at, satelite, latitude, longitude) AS hotspot_id,
+           '' AS scope
+    FROM merged),
+{_COUNTED_FEATURES}"""
+
+FEATURES_OF_ALL_EXPORTS = f"""
+WITH {EXPORT_ROWS},
+raw AS (
+    SELECT *, row_number() OVER (ORDER BY source_file, line_id) AS hotspot_id, '' AS scope
+    FROM export_rows),
+{_COUNTED_FEATURES}"""
+
 FEATURE_TABLE = f"""
 WITH {VALID}, {REPAIRS}, {panel_of("kept")}, {_FEATURES}
 SELECT * EXCLUDE (scope) FROM features"""

@@ -16,7 +16,11 @@ from emberline.sources.model_store import save_model
 from emberline.sources.tables import read_table
 from emberline.streaming import panel
 from emberline.streaming.alerts import maintain_alerts
-from emberline.streaming.ingest import ingest_exports, route_detections
+from emberline.streaming.ingest import (
+    ingest_exports,
+    maintain_features_from_exports,
+    route_detections,
+)
 from emberline.streaming.records import maintain_records
 from emberline.streaming.repair import maintain_repairs
 from emberline.streaming.replay import replay_exports, replay_rows
@@ -31,6 +35,15 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{folder}/raw").select("source_file", *DETECTION_TYPES)
 
 
+def stream_exports_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the raw and feature tables from some exports, and keep both current as more come."""
+    folder = new_folder(spark, "stream")
+    tables = {"raw_path": f"{folder}/raw", "features_path": f"{folder}/features"}
+    job = partial(maintain_features_from_exports, spark, **tables)
+    replay_exports(inputs.export_lines(spark, data_dir), folder, job)
+    return read_table(spark, f"{folder}/features")
+
+
 def stream_validate_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving detections to the valid table or the quarantine, and list where each went."""
     folder = _replay_hotspots(spark, data_dir, route_detections)

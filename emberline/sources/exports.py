@@ -2,21 +2,24 @@
 
 Exports differ in which columns they have and in what order, while Spark's CSV reader applies one
 layout to all files. So lines are read whole, in parallel splits, and joined with the header of
-their own file.
+their own file, which is fetched from the file's first few bytes.
 
-An export is a file ``NAME.csv`` directly in the folder. One that is too large for a single writer
-may instead be a folder ``NAME.csv`` of files ``part-00000``, ``part-00001``, ... that each begin
-with the header. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden; such
-characters can be written as percent escapes, which ``source_file`` shows decoded.
+An export is a file ``NAME.csv`` directly in the folder, and goes by exactly that name. It may also
+be a folder ``NAME.csv`` of files ``part-00000``, ``part-00001``, ... that each begin with the
+header. That form serves exports that are too large for one writer, or whose name no path can hold:
+only in the name of such a folder are percent escapes decoded.
 """
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Self
+from functools import reduce
+from typing import NamedTuple, Self
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.csv_fields import (
@@ -27,34 +30,65 @@ from emberline.functions.csv_fields import (
     whole_number,
 )
 from emberline.functions.values import finite
-from emberline.operators.joins import Lookup
+from emberline.operators.joins import look_up
 from emberline.schema import COORDINATES, DETECTION_TYPES, MEASURES
 from emberline.sources.folders import Folder, literal_path
+from emberline.sources.text_lines import read_header, read_lines
+from emberline.tuning import BROADCAST_BYTES
+from emberline.workspace import new_folder
 
-# The second name is the escaped form of a file called just ".csv".
+# The second name is the escaped form of an export called just ".csv".
 _EXPORT_PATTERN = "{*.csv,%2Ecsv}"
 
+# Spark's readers pass over files whose names start with these.
+HIDING_PREFIXES = ("_", ".")
+
 # A line's position orders the lines of one export; its values mean nothing beyond that.
 LINE_POSITION_TYPE = "struct<part: bigint, split_start: bigint, line: bigint>"
 
-_EXPORT_PATH = r"/([^/]*csv)(?:/part-([0-9]+))?$"
-_BYTE_ORDER_MARK = "\\A\ufeff"
+_PART = r"([^/]*)/part-([0-9]+)"
+_CONCURRENT_HEADER_READS = 16
+_FILE_COLUMNS = pa.struct(
+    {
+        "uri": pa.string(),
+        "source_file": pa.string(),
+        "part": pa.int64(),
+        "header": pa.string(),
+        "header_line": pa.int64(),
+    }
+)
+
 
-# A Unicode noncharacter, which text files do not contain. As separator it keeps lines in one piece.
-_NO_SEPARATOR = "\ufdd0"
+class _File(NamedTuple):
+    export: str
+    part: int
+    folder: Folder
+    name: str
 
 
 def list_exports(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """Map the name of each export in a folder to the paths of its files."""
+    """Map the name of each export in a folder to its files, by their paths inside the folder."""
     content = Folder(spark, folder)
     if not content.has():
         raise FileNotFoundError(f"There is no folder {content.path}")
-    found = content.files(_EXPORT_PATTERN) + content.files(f"{_EXPORT_PATTERN}/part-*")
-    return _by_export(content, found)
+    exports = {name: [name] for name in content.files("*.csv")}
+    for file in content.files(f"{_EXPORT_PATTERN}/part-*"):
+        if part := re.fullmatch(_PART, file):
+            files = exports.setdefault(export_of(file), [])
+            if files and not files[0].startswith(f"{part[1]}/"):
+                raise ValueError(f"{files[0]} and {part[1]} in {content.path} name the same export")
+            files.append(file)
+    return exports
+
+
+def export_of(file: str) -> str:
+    """Name the export that a file belongs to, given its path inside the folder."""
+    part = re.fullmatch(_PART, file)
+    return unquote(part[1]) if part else file
 
 
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Stream the files that appear in a folder of exports, for :meth:`Exports.from_batch`.
+    """Stream the files that appear in a folder of exports, except those with hidden names.
 
     The stream carries paths and leaves the content unread. A stream of lines would not do: as soon
     as one name holds a character such as ``[``, Spark repeats all the files of that batch.
@@ -80,31 +114,40 @@ class Exports:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
         """Open all exports of a folder."""
-        return cls.from_listing(spark, list_exports(spark, folder))
-
-    @classmethod
-    def from_batch(cls, arrivals: DataFrame, folder: str) -> Self:
-        """Open the exports among one micro-batch of :func:`watch_exports`."""
-        content = Folder(arrivals.sparkSession, folder)
-        files = {content.name_of(file.path) for file in arrivals.collect()}
-        return cls.from_listing(arrivals.sparkSession, _by_export(content, files))
+        return cls.from_listing(spark, folder, list_exports(spark, folder))
 
     @classmethod
-    def from_listing(cls, spark: SparkSession, listing: Mapping[str, Sequence[str]]) -> Self:
-        """Open some of the exports that :func:`list_exports` has found."""
-        paths = [literal_path(path) for files in listing.values() for path in files]
-        headers = Lookup(_headers(_placed_lines(spark.read.text(paths))), ["path"])
-        # Two scans may split a file differently, so the header cannot be skipped by its place.
-        below_header = spark.read.csv(
-            paths, schema="value string", header=True, sep=_NO_SEPARATOR, quote="", escape=""
-        )
-        lines = headers.attach_to(_placed_lines(below_header), "inner").withColumns(
+    def from_listing(
+        cls, spark: SparkSession, folder: str, listing: Mapping[str, Sequence[str]]
+    ) -> Self:
+        """Open some of the exports that :func:`list_exports` has found in a folder."""
+        files = list(_visible_files(spark, Folder(spark, folder), listing))
+        with ThreadPoolExecutor(_CONCURRENT_HEADER_READS) as pool:
+            found = list(zip(files, pool.map(lambda it: read_header(it.folder, it.name), files)))
+        rows = [
+            (file.folder.uri(file.name), file.export, file.part, header.text, header.line)
+            for file, header in found
+        ]
+        known = pa.Table.from_struct_array(pa.array(rows, _FILE_COLUMNS))
+        headers = _with_columns(spark.createDataFrame(known))
+
+        paths: dict[str, list[str]] = {"\n": []}
+        for file, header in found:
+            paths.setdefault(header.line_end, []).append(file.folder.child(file.name))
+        text = reduce(DataFrame.union, (read_lines(spark, paths[end], end) for end in paths))
+        filled = text.where(~is_blank("line_text"))
+        if known.nbytes <= BROADCAST_BYTES.value(spark):
+            described = filled.join(F.broadcast(headers), "uri", "left")
+        else:
+            described = look_up(filled, headers, ["uri"])
+        header_line = "coalesce(header_line, raise_error('No header is known for ' || uri))"
+        lines = described.where(f"line != {header_line} OR split_start > 0").withColumns(
             {
-                "line_position": F.struct("part", "place.split_start", "place.line"),
+                "line_position": F.struct("part", "split_start", "line"),
                 "fields": split_fields(F.col("line_text")),
             }
         )
-        return cls(headers.table, lines)
+        return cls(headers, lines)
 
     def parsed(self) -> DataFrame:
         """Return the data lines with the twelve typed columns of a detection.
@@ -136,43 +179,29 @@ class Exports:
         return self.parsed().select("source_file", *DETECTION_TYPES, "line_position")
 
 
-def _by_export(folder: Folder, files: Iterable[str]) -> dict[str, list[str]]:
-    """Sort files of a folder into their exports, leaving out those that belong to none."""
-    exports: dict[str, list[str]] = {}
-    for file in sorted(files):
-        if re.match(_EXPORT_PATH, f"/{file}") and not file.startswith(("_", ".")):
-            exports.setdefault(unquote(file.partition("/")[0]), []).append(folder.child(file))
-    return exports
-
-
-def _placed_lines(text: DataFrame) -> DataFrame:
-    """Drop blank lines, and give the others their file's ``path`` and a rising ``place`` in it."""
-    place = "struct(_metadata.file_block_start split_start, monotonically_increasing_id() line)"
-    return text.where(~is_blank("value")).selectExpr(
-        "_metadata.file_path AS path", f"{place} AS place", "value AS line_text"
-    )
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    """Describe each file: its export, its columns, and where those of a detection are."""
-    first_lines = lines.groupBy("path").agg(F.min_by("line_text", "place").alias("header"))
-    # Spark reports paths as URIs, which puts a second layer of escapes on the file's name.
-    file_name = _percent_decoded(F.regexp_extract("path", _EXPORT_PATH, 1))
-    described = first_lines.withColumns(
-        {
-            "source_file": _percent_decoded(file_name),
-            "part": F.zeroifnull(F.regexp_extract("path", _EXPORT_PATH, 2).try_cast("bigint")),
-            "column_names": split_fields(F.regexp_replace("header", _BYTE_ORDER_MARK, "")),
-        }
-    )
+def _visible_files(
+    spark: SparkSession, folder: Folder, listing: Mapping[str, Sequence[str]]
+) -> Iterator[_File]:
+    """Yield the files of some exports; for one with a hidden name, a copy in the shared folder."""
+    for export, names in listing.items():
+        for name in names:
+            if part := re.fullmatch(_PART, name):
+                yield _File(export, int(part[2]), folder, name)
+            elif name.startswith(HIDING_PREFIXES):
+                copy = _File(export, 0, Folder(spark, new_folder(spark, "unhidden")), "export.csv")
+                folder.copy(name, copy.folder, copy.name)
+                yield copy
+            else:
+                yield _File(export, 0, folder, name)
+
+
+def _with_columns(files: DataFrame) -> DataFrame:
+    """Turn each file's ``header`` into its columns, and tell where those of a detection are."""
     indexes = (
         f"int(array_position(lowered, '{name}')) - 1 index_of_{name}" for name in DETECTION_TYPES
     )
-    return described.withColumn("lowered", F.transform("column_names", F.lower)).selectExpr(
-        "* EXCEPT (header, lowered)", "size(lowered) AS header_width", *indexes
+    return (
+        files.withColumn("column_names", split_fields(F.col("header")))
+        .withColumn("lowered", F.transform("column_names", F.lower))
+        .selectExpr("* EXCEPT (header, lowered)", "size(lowered) AS header_width", *indexes)
     )
-
-
-def _percent_decoded(text: Column) -> Column:
-    lone_percent_escaped = F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25")
-    return F.url_decode(F.replace(lone_percent_escaped, F.lit("+"), F.lit("%2B")))

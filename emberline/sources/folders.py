@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from typing import Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,7 +17,8 @@ class Folder:
     """A folder whose files are addressed by their path inside it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
         root = self._hadoop_path(path)
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._files.makeQualified(root).toString().rstrip("/")
@@ -25,6 +27,10 @@ class Folder:
         """Return the full path of something inside the folder."""
         return f"{self.path}/{name}"
 
+    def uri(self, name: str) -> str:
+        """Spell the full path of a file as Spark's column ``_metadata.file_path`` does."""
+        return self._hadoop_path(self.child(name)).toUri().toString()
+
     def name_of(self, path: str) -> str:
         """Undo :meth:`child`."""
         return path.removeprefix(f"{self.path}/")
@@ -66,6 +72,21 @@ class Folder:
         finally:
             stream.close()
 
+    def read_start(self, name: str, size: int) -> bytes:
+        """Read at most the first ``size`` bytes of a file."""
+        stream = self._files.open(self._hadoop_path(self.child(name)))
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    def copy(self, name: str, target: Self, new_name: str) -> None:
+        """Copy a file into another folder, on any file system."""
+        source, copy = self._hadoop_path(self.child(name)), self._hadoop_path(target.child(new_name))
+        self._hadoop.FileUtil.copy(
+            self._files, source, target._files, copy, False, self._files.getConf()
+        )
+
     def publish_text(self, name: str, text: str) -> None:
         """Write a small new file, which becomes visible whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"

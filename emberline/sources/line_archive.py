@@ -17,8 +17,8 @@ def unpack_exports(archive: DataFrame, folder: str) -> list[str]:
     """Write the exports of an archive (``file_path``, ``line_id``, ``line_text``) as files.
 
     Only top-level ``.csv`` paths are exports; the rest of the archive is left out. A long export is
-    written in parts by several tasks, in the form that :mod:`emberline.sources.exports` describes.
-    Returns the names of the new entries in the folder.
+    written in parts by several tasks, in the form that :mod:`emberline.sources.exports` describes,
+    which is also used for names that need escapes. Returns the new entries of the folder.
     """
     lines = archive.where("endswith(file_path, '.csv') AND NOT contains(file_path, '/')")
     target = Folder(archive.sparkSession, folder)
@@ -35,8 +35,9 @@ def unpack_exports(archive: DataFrame, folder: str) -> list[str]:
 
     exports = _staged_parts(staging)
     for name, parts in exports.items():
+        is_one_file = len(parts) == 1 and "%" not in name
         for part, file in parts.items():
-            staging.move(file, target.child(name if len(parts) == 1 else f"{name}/part-{part:05d}"))
+            staging.move(file, target.child(name if is_one_file else f"{name}/part-{part:05d}"))
     return list(exports)
 
 

@@ -20,10 +20,15 @@ def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> str:
     return path
 
 
-def load_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """Load the latest version in a folder."""
+def latest_model_path(spark: SparkSession, folder: str) -> str:
+    """Find the latest version in a folder."""
     versions = Folder(spark, folder)
     names = versions.entries(_VERSIONS)
     if not names:
         raise FileNotFoundError(f"There is no model in {folder}")
-    return PipelineModel.load(versions.child(names[-1]))
+    return versions.child(names[-1])
+
+
+def load_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """Load the latest version in a folder."""
+    return PipelineModel.load(latest_model_path(spark, folder))

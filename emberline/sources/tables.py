@@ -12,10 +12,11 @@ A table expects one writer at a time.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple, Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +65,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
         self._known_commits = self._folder.count("commits/*.json")
 
     @classmethod
@@ -98,10 +100,11 @@ class Table:
             raise ValueError("A table without a key takes appends, not upserts")
         self._add(rows, 0, source_files, batch)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
+    def replace(self, rows: DataFrame, source_files: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole content of the table, and list ``source_files`` as finished."""
         commit = self._latest().successor()
-        self._publish(replace(commit, writes={self._write(commit, rows): _BULK}))
+        writes = {self._write(commit, rows): _BULK}
+        self._publish(replace(commit, writes=writes, source_files=[*source_files]))
 
     def compact(self) -> None:
         """Store the current rows as one write, so that readers have no upserts to reconcile."""
@@ -119,11 +122,13 @@ class Table:
         )
         return commits.select(F.explode("source_files").alias("source_file"), "version")
 
-    def finished_names(self) -> set[str]:
-        """Fetch the names of the finished files, to compare them with a folder's listing."""
-        if self.is_new():
-            return set()
-        return {name for name, _ in self.finished_files().collect()}
+    def unfinished(self, names: Collection[str]) -> list[str]:
+        """Sort out the names that no write has declared, without fetching all that have been."""
+        if self.is_new() or not names:
+            return sorted(names)
+        asked = self._spark.createDataFrame(pa.table({"source_file": list(names)}))
+        missing = asked.join(self.finished_files(), "source_file", "left_anti")
+        return sorted(row.source_file for row in missing.collect())
 
     def unused_folders(self) -> list[str]:
         """List the data folders of replaced or unfinished writes, for a retention job."""

@@ -1,8 +1,10 @@
 """What the streaming jobs have in common."""
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.functions.times import month_start
@@ -38,3 +40,33 @@ def monthly_layout(types: Mapping[str, str], key: Sequence[str] = ()) -> Layout:
 def by_month(rows: DataFrame) -> DataFrame:
     """Add ``month_start`` and gather each month's rows, so that a batch writes few files."""
     return rows.withColumn("month_start", month_start("data")).hint("rebalance", "month_start")
+
+
+class Buckets(NamedTuple):
+    """Divides stored state by the hash of a column, so that a batch reads only what it names."""
+
+    column: str
+    count: int
+
+    @property
+    def name(self) -> str:
+        """The bucket's column. It holds the count, so a table refuses a job with another one."""
+        return f"bucket_of_{self.count}"
+
+    def layout(self, types: Mapping[str, str], key: Sequence[str] = ()) -> Layout:
+        """Lay out rows by bucket. As part of the key, the bucket also prunes past upserts."""
+        full_key = [*key, self.name] if key else []
+        return Layout({**types, self.name: "int"}, full_key, partition_by=[self.name])
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Add the bucket, and gather and sort each one's rows for writing."""
+        gathered = self._assign(rows).hint("rebalance", self.name)
+        return gathered.sortWithinPartitions(self.name, self.column)
+
+    def named_by(self, batch: DataFrame) -> Column:
+        """Test for the buckets in which the rows of a batch fall."""
+        used = self._assign(batch).select(F.collect_set(self.name)).first()[0]
+        return F.col(self.name).isin(used)
+
+    def _assign(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.name, F.pmod(F.xxhash64(self.column), self.count).cast("int"))

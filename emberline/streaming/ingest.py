@@ -1,11 +1,21 @@
 """Taking in new exports and sorting new detections."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.operators.validation import is_rejected, is_valid, with_time
-from emberline.plans.raw_load import FILES_PER_COMMIT, RAW_LAYOUT, with_month
-from emberline.sources.exports import Exports, watch_exports
+from emberline.plans.feature_tables import catch_up_features
+from emberline.plans.raw_load import FILES_PER_COMMIT, RAW_LAYOUT, load_exports, with_month
+from emberline.sources.exports import (
+    HIDING_PREFIXES,
+    Exports,
+    export_of,
+    list_exports,
+    watch_exports,
+)
+from emberline.sources.folders import Folder
 from emberline.sources.tables import BatchMark, Layout, Table
 from emberline.streaming.batches import for_each_batch
 
@@ -13,16 +23,38 @@ from emberline.streaming.batches import for_each_batch
 def ingest_exports(
     spark: SparkSession, watched_folder: str, folder: str, files_per_batch: int = FILES_PER_COMMIT
 ) -> DataStreamWriter:
-    """Append every export that appears in a folder, where it must arrive whole, to ``raw``."""
-    raw = Table.create(spark, f"{folder}/raw", RAW_LAYOUT)
-
-    def store(arrivals: DataFrame, mark: BatchMark) -> None:
-        detections = Exports.from_batch(arrivals, watched_folder).detections()
-        raw.append(with_month(detections), batch=mark)
+    """Append every export that appears in a folder, where it must arrive whole, to ``raw``.
 
+    The table lists its finished exports, so this job and the batch load skip each other's.
+    """
+    store = _storer(Table.create(spark, f"{folder}/raw", RAW_LAYOUT), watched_folder)
     return for_each_batch(watch_exports(spark, watched_folder, files_per_batch), folder, store)
 
 
+def maintain_features_from_exports(
+    spark: SparkSession,
+    watched_folder: str,
+    raw_path: str,
+    features_path: str,
+    files_per_batch: int = FILES_PER_COMMIT,
+) -> DataStreamWriter:
+    """Backfill both tables from a folder, and return the stream that keeps them current.
+
+    The feature table lists the files that it reflects, so whatever a stop has left between the two
+    tables is made up by the next start or batch.
+    """
+    raw = load_exports(spark, watched_folder, raw_path)
+    catch_up_features(raw, features_path)
+    store = _storer(raw, watched_folder)
+
+    def store_and_refresh(arrivals: DataFrame, mark: BatchMark) -> None:
+        store(arrivals, mark)
+        catch_up_features(raw, features_path)
+
+    arrivals = watch_exports(spark, watched_folder, files_per_batch)
+    return for_each_batch(arrivals, features_path, store_and_refresh)
+
+
 def route_detections(detections: DataFrame, folder: str) -> DataStreamWriter:
     """Append each whole detection, with its parsed time, to the table ``valid`` or ``rejected``."""
     timed = with_time(detections)
@@ -35,3 +67,22 @@ def route_detections(detections: DataFrame, folder: str) -> DataStreamWriter:
         rejected.append(batch.where(is_rejected()), batch=mark)
 
     return for_each_batch(timed, folder, store)
+
+
+def _storer(raw: Table, watched_folder: str) -> Callable[[DataFrame, BatchMark], None]:
+    """Build the step that stores the exports of a micro-batch of paths.
+
+    One part brings in its whole export. Spark announces no file with a hidden name, so such exports
+    go with the next batch that there is.
+    """
+
+    def store(arrivals: DataFrame, mark: BatchMark) -> None:
+        spark = arrivals.sparkSession
+        folder, files = Folder(spark, watched_folder), list_exports(spark, watched_folder)
+        announced = {export_of(folder.name_of(file.path)) for file in arrivals.collect()}
+        due = [name for name in files if name in announced or name.startswith(HIDING_PREFIXES)]
+        if names := raw.unfinished(due):
+            exports = Exports.from_listing(spark, watched_folder, {n: files[n] for n in names})
+            raw.append(with_month(exports.detections()), source_files=names, batch=mark)
+
+    return store

@@ -15,17 +15,17 @@ from emberline.models.learners import RISK, classify, fit_forest
 from emberline.operators.increments import TouchedDays
 from emberline.operators.panel import PANEL_TYPES, combine_summaries, label_days, summarize_days
 from emberline.operators.validation import valid_detections
-from emberline.operators.windows import ROLLING_COLUMNS, with_trailing_features
+from emberline.operators.windows import ROLLING_COLUMNS
 from emberline.schema import DAY_KEY
 from emberline.sources.model_store import load_model
 from emberline.sources.tables import BatchMark, Table
-from emberline.streaming.batches import by_month, for_each_batch, monthly_layout
+from emberline.streaming.batches import Buckets, by_month, for_each_batch, monthly_layout
+from emberline.tuning import STATE_BUCKETS
 from emberline.workspace import materialize
 
 _DAY_TYPES = PANEL_TYPES | {"detections": "bigint"}
 
 PANEL_LAYOUT = monthly_layout(_DAY_TYPES, DAY_KEY)
-ROLLING_LAYOUT = monthly_layout(_DAY_TYPES | dict.fromkeys(ROLLING_COLUMNS, "double"), DAY_KEY)
 SCORE_LAYOUT = monthly_layout(
     _DAY_TYPES | {"predicted": "string", "probability": "double"}, DAY_KEY
 )
@@ -48,15 +48,19 @@ def maintain_panel(detections: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def maintain_rolling_features(detections: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep the table ``features`` current, revising the days that follow a changed one."""
-    features = Table.create(detections.sparkSession, f"{folder}/features", ROLLING_LAYOUT)
+    """Keep the table ``features`` current, revising the days whose windows hold a changed one.
+
+    A sparse series reaches back any number of months, so the table is divided by municipality.
+    """
+    spark = detections.sparkSession
+    buckets = Buckets("municipio", STATE_BUCKETS.value(spark))
+    layout = buckets.layout(_DAY_TYPES | dict.fromkeys(ROLLING_COLUMNS, "double"), DAY_KEY)
+    features = Table.create(spark, f"{folder}/features", layout)
 
     def store(batch: DataFrame, mark: BatchMark) -> None:
-        stored = features.read()
+        stored = features.read().where(buckets.named_by(batch))
         changed, touched = _changed_days(batch, stored)
-        panel = touched.exclude(stored).select(*_DAY_TYPES).unionByName(changed)
-        revised = with_trailing_features(touched.select_series(panel)).where("is_affected")
-        features.upsert(by_month(revised), batch=mark)
+        features.upsert(buckets.arrange(touched.revise_windows(stored, changed)), batch=mark)
 
     return for_each_batch(valid_detections(detections), folder, store)
 

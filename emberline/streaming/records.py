@@ -6,8 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from emberline.operators.change_replay import replayed_records
 from emberline.operators.joins import Lookup
 from emberline.plans.records import open_records
-from emberline.sources.tables import BatchMark, Layout, Table
-from emberline.streaming.batches import for_each_batch
+from emberline.sources.tables import BatchMark, Table
+from emberline.streaming.batches import Buckets, for_each_batch
+from emberline.tuning import STATE_BUCKETS
 from emberline.workspace import materialize
 
 
@@ -15,19 +16,27 @@ def maintain_records(changes: DataFrame, folder: str, initial: DataFrame) -> Dat
     """Keep the table ``records`` equal to ``initial`` with all changes so far applied in order.
 
     A late request can change what the ones after it did. So all requests are kept in the table
-    ``changes``, and a batch works out the records it names afresh from ``initial``, which must be
-    the same on every start.
+    ``changes``, and a batch works out the records it names afresh from the table ``initial``, which
+    the first start fills. Both are divided by id, and a batch reads only its own buckets.
     """
+    spark = changes.sparkSession
+    buckets = Buckets("id", STATE_BUCKETS.value(spark))
     records = open_records(initial, f"{folder}/records")
-    log = Table.create(changes.sparkSession, f"{folder}/changes", Layout(dict(changes.dtypes)))
+    origins = Table.create(spark, f"{folder}/initial", buckets.layout(dict(initial.dtypes)))
+    if origins.is_new():
+        origins.replace(buckets.arrange(initial))
+    requests = changes.withColumnRenamed("record_id", "id")
+    log = Table.create(spark, f"{folder}/changes", buckets.layout(dict(requests.dtypes)))
 
     def store(batch: DataFrame, mark: BatchMark) -> None:
-        log.append(batch, batch=mark)
-        named = Lookup(batch.selectExpr("record_id AS id").distinct(), ["id"])
-        history = named.attach_to(log.read().selectExpr("*", "record_id AS id"), "left_semi")
-        altered = replayed_records(
-            named.attach_to(initial, "left_semi"), materialize(history.drop("id"))
+        log.append(buckets.arrange(batch), batch=mark)
+        named = Lookup(batch.select("id").distinct(), ["id"])
+        is_nearby = buckets.named_by(named.table)
+        starts, history = (
+            named.attach_to(table.read().where(is_nearby).drop(buckets.name), "left_semi")
+            for table in (origins, log)
         )
-        records.upsert(altered, batch=mark)
+        history = materialize(history.withColumnRenamed("id", "record_id"))
+        records.upsert(replayed_records(starts, history), batch=mark)
 
-    return for_each_batch(changes, folder, store)
+    return for_each_batch(requests, folder, store)

@@ -34,7 +34,7 @@ def maintain_repairs(detections: DataFrame, folder: str) -> DataStreamWriter:
         batch = materialize(batch)
         seen.append(by_month(batch), batch=mark)
         rows = materialize(TouchedDays(batch).select(seen.read()).select(*_DETECTION_TYPES))
-        repaired = repair(rows.where(has_fault()), rows.where(~has_fault()), population=rows)
+        repaired = repair(rows.where(has_fault()), rows.where(~has_fault()))
         repairs.upsert(by_month(repaired), batch=mark)
 
     relevant = with_time(detections.where("municipio IS NOT NULL")).where(

@@ -49,13 +49,18 @@ def replay_exports(
     job: Callable[[str], DataStreamWriter],
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Unpack an archive of export lines, and let the files arrive in a job's watched folder."""
+    """Unpack an archive of export lines, and let the files arrive in a job's watched folder.
+
+    The first delivery is there already when the job is set up.
+    """
     spark = archive.sparkSession
     waiting, inbox = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/inbox")
     names = unpack_exports(archive, waiting.path)
     inbox.create()
     groups = batched(names, max(1, math.ceil(len(names) / deliveries)))
-    _deliver(groups, waiting, inbox, job(inbox.path))
+    for name in next(groups, ()):
+        waiting.move(name, inbox.child(name))
+    _deliver([(), *groups], waiting, inbox, job(inbox.path))
 
 
 def _deliver(

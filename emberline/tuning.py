@@ -22,7 +22,7 @@ BROADCAST_BYTES = Setting("spark.emberline.broadcastBytes", 48 * 2**20)
 # In a shuffled lookup, a key is spread over one task per this many of its rows.
 ROWS_PER_SALT = Setting("spark.emberline.rowsPerSalt", 200_000)
 
-# A spatial search compares points directly in groups with at most this many rows.
+# A spatial search compares points directly in groups with no more pairs than this many rows give.
 GROUP_LIMIT = Setting("spark.emberline.groupLimit", 1024)
 
 # A task connects this many links of a graph at a time.
@@ -30,3 +30,6 @@ LINKS_PER_CHUNK = Setting("spark.emberline.linksPerChunk", 2_000_000)
 
 # An archived export with more lines than this is unpacked in parts, each by its own task.
 LINES_PER_PART = Setting("spark.emberline.linesPerPart", 250_000)
+
+# Streams divide state that is looked up by key into this many buckets. It is fixed at first start.
+STATE_BUCKETS = Setting("spark.emberline.stateBuckets", 16)

@@ -3,8 +3,21 @@
 import pytest
 
 from emberline import cli
+from emberline.plans.feature_tables import MODEL_COLUMNS
+from emberline.plans.records import open_records
+from emberline.plans.training import EmptyTrainingSet
+from emberline.sources.database import open_database
 from emberline.sources.tables import read_table
-from tests.builders import HEADER, change, detection, export_line, frame, record, write_exports
+from tests.builders import (
+    HEADER,
+    change,
+    detection,
+    export_line,
+    frame,
+    record,
+    write_exports,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -48,6 +61,70 @@ def test_changes_by_stream_and_by_feed(spark, tmp_path, run):
     assert not read_table(spark, f"{tmp_path}/job/records").first().is_deleted
 
 
+def test_a_growing_feed_has_only_its_new_requests_applied(spark, tmp_path, run):
+    table = open_records(frame(spark, "fire_records", map(record, "ab")), f"{tmp_path}/records")
+    delete = change(1, "a", "delete", day=1)
+    deliveries = [
+        ([delete], ["a"]),
+        ([change(2, "a", "restore", day=2)], []),
+        ([delete, change(3, "b", "delete", day=3)], ["b"]),
+    ]
+    for requests, deleted in deliveries:
+        frame(spark, "record_changes", requests).write.mode("append").parquet(f"{tmp_path}/feed")
+        run("apply-changes @feed @records")
+        assert [row.id for row in table.read().where("is_deleted").collect()] == deleted
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["load first", "watch first"])
+def test_loading_and_watching_skip_each_others_files(spark, tmp_path, run, order):
+    commands = ["load-exports @inbox @lake/raw", "watch-exports @inbox @lake"][::order]
+    for number, command in enumerate(commands * 2, start=1):
+        write_exports(tmp_path / "inbox", {f"{number}.csv": [HEADER, export_line()]})
+        run(command)
+        assert read_table(spark, f"{tmp_path}/lake/raw").count() == number
+
+
+def test_merged_detections_count_once_in_the_features(spark, tmp_path, run):
+    frame(spark, "hotspots", [detection(1), detection(2)]).write.parquet(f"{tmp_path}/raw")
+    lines = [export_line(frp=70), export_line(frp=-999, latitude=-5.01)]
+    write_exports(tmp_path / "inbox", {"a.csv": [HEADER, *lines]})
+    run("merge-exports @raw @inbox @merged @quarantine")
+    run("build-features @merged @features")
+    assert read_table(spark, f"{tmp_path}/features").first().frp == 140
+
+
+def test_features_are_built_from_and_into_a_database(spark, tmp_path, run, monkeypatch):
+    lines = [export_line(), export_line(), export_line(frp=-999)]
+    write_exports(tmp_path / "inbox", {"a.csv": [HEADER, *lines]})
+    run("load-exports @inbox @raw")
+    monkeypatch.delenv("EMBERLINE_DB_URL", raising=False)
+    with open_database(spark) as database:
+        monkeypatch.setenv("EMBERLINE_DB_URL", database.url)
+        run("to-database @raw detections")
+        run("database-features detections features")
+        run("database-features detections features")
+        assert database.read(spark, "detections").count() == 3
+        features = database.read(spark, "features")
+        assert (features.count(), features.columns) == (1, list(MODEL_COLUMNS))
+
+
+def test_training_without_days_saves_nothing(spark, tmp_path, run):
+    write_tables(tmp_path)
+    write_exports(tmp_path / "inbox", {"a.csv": [HEADER, export_line()]})
+    for command in [
+        "train-from-exports @inbox @model 2020-01-01",
+        "train-risk @model/features @model 2020-01-01",
+        "select-risk @model/features @model",
+        "select-risk @model/features @model --cutoffs 2020-01-01 2021-01-01",
+        "train-occurrence @model/raw @weather_readings.parquet @model 2020-01-01",
+        "tune-occurrence @model/raw @weather_readings.parquet @model 2020-01-01 2021-01-01",
+        "forecast @hotspots.parquet @weather_readings.parquet @model",
+    ]:
+        with pytest.raises(EmptyTrainingSet):
+            run(command)
+    assert not (tmp_path / "model" / "models").exists()
+
+
 def test_queries_run_by_name(spark, tmp_path, data_dir, run):
     run(f"query class_metrics {data_dir} --output @result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 3

@@ -12,9 +12,12 @@ from emberline.plans.raw_load import (
 from emberline.sources.exports import Exports, list_exports
 from emberline.sources.line_archive import unpack_exports
 from emberline.sources.tables import read_table
-from emberline.tuning import LINES_PER_PART
+from emberline.tuning import BROADCAST_BYTES, LINES_PER_PART
 from tests.builders import HEADER, archive, detection, export_line, frame, write_exports
 from tests.comparison import assert_same_rows
+from tests.meters import bytes_read
+
+READ_BUFFER_BYTES = 2**16
 
 
 @pytest.fixture
@@ -41,14 +44,53 @@ def powers_in_line_order(spark, folder):
     return [row.frp for row in detections.orderBy("source_file", "line_position").collect()]
 
 
-def test_only_visible_top_level_csv_files_are_exports(spark, inbox):
-    names = ["a.csv", "a.csv.bak", "notes.txt", "old/b.csv", "old.csv/c.csv", "_uploading.csv"]
+def test_only_top_level_csv_files_are_exports(spark, inbox):
+    names = ["a.csv", "a.csv.bak", "notes.txt", "old/b.csv", "old.csv/c.csv"]
     folder = write_exports(inbox, dict.fromkeys(names, [HEADER]))
     assert list(list_exports(spark, folder)) == ["a.csv"]
     with pytest.raises(FileNotFoundError):
         list_exports(spark, f"{folder}/mistyped")
 
 
+def test_every_file_is_loaded_once_under_its_own_name(spark, inbox, table):
+    names = ["x y.csv", "_a.csv", "x%20y.csv", ".a.csv", "é+[1]#?.csv"]
+    for present in (names[:2], names, names):
+        folder = write_exports(inbox, {name: ["municipio", name] for name in present})
+        stored = load_exports(spark, folder, table).read()
+    assert_same_rows(stored.select("source_file", "municipio").collect(), zip(names, names))
+
+
+def test_two_exports_of_one_name_are_refused(spark, inbox):
+    folder = write_exports(inbox, dict.fromkeys(["x y.csv", "x%20y.csv/part-00000"], [HEADER]))
+    with pytest.raises(ValueError, match="same export"):
+        list_exports(spark, folder)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_lines_come_back_unchanged(spark, inbox, configure, broadcast_bytes):
+    configure({BROADCAST_BYTES.key: broadcast_bytes, "spark.sql.files.maxPartitionNum": 1})
+    # These lines are corrupted on purpose.
+    lines = ["A\ufdd0B,1", "\x00A,1", "A\rB,1", "\ufeffA,1", '"A,1', "#A\\,1", "municipio,frp"]
+    files = {f"{n}.csv": [*[" "] * n, "municipio,frp", *lines] for n in (0, 1, 3000)}
+    exports = Exports.from_folder(spark, write_exports(inbox, files))
+    found = exports.lines.orderBy("source_file", "line_position")
+    assert [row.line_text for row in found.collect()] == lines * 3
+
+
+def test_a_file_without_line_feeds_is_cut_at_carriage_returns(spark, inbox):
+    write_exports(inbox, {"b.csv": ["frp", "3"]})
+    (inbox / "a.csv").write_bytes(b"frp\r1\r2")
+    assert powers_in_line_order(spark, inbox) == [1, 2, 3]
+
+
+def test_headers_come_from_the_first_bytes_and_lines_are_read_once(spark, inbox, table):
+    folder = write_exports(inbox, {"a.csv": [HEADER, *numbered_lines(20_000)]})
+    size = (inbox / "a.csv").stat().st_size
+    for_headers = bytes_read(spark, lambda: Exports.from_folder(spark, folder).headers.collect())
+    assert for_headers <= READ_BUFFER_BYTES < size / 20
+    assert size <= bytes_read(spark, lambda: load_exports(spark, folder, table)) < 1.1 * size
+
+
 def test_each_file_is_read_by_its_own_header(spark, inbox):
     files = {
         "a.csv": ["\ufeffFRP,Municipio\r", "1,A\r"],

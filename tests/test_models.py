@@ -158,6 +158,45 @@ def test_the_search_chooses_its_best_trial(spark, planted):
     assert results.chosen.equals(results.trial == results.groupby("trial").roc_area.mean().idxmax())
 
 
+def test_the_risk_model_is_chosen_on_blocks_of_days_without_the_holdout(spark, planted):
+    days = [row.data for row in inputs.panel(spark, planted).collect()]
+    block = {day: 5 * n // len(set(days)) for n, day in enumerate(sorted(set(days)))}
+    rows = models.select_risk_model(spark, planted).collect()
+    for row in rows:
+        assert row.test_from == min(day for day in block if block[day] == row.fold)
+        assert row.train_rows == sum(block[day] < row.fold for day in days)
+        assert row.test_rows == sum(block[day] == row.fold for day in days)
+    merits = [fmean(r.macro_f1 for r in rows if r.candidate == n and r.fold < 4) for n in range(4)]
+    winner = merits.index(max(merits))
+    assert len(rows) == 13 and all(row.chosen == (row.candidate == winner) for row in rows)
+    assert [(r.candidate, r.macro_f1 > 0.9) for r in rows if r.fold == 4] == [(winner, True)]
+    assert len({row.settings for row in rows}) == 4
+
+
+def test_extra_features_are_measured_against_the_base(spark, planted):
+    rows = {(r.feature_set, r.fold): r for r in models.trial_extra_features(spark, planted).collect()}
+    assert len(rows) == 15
+    for (_, fold), row in rows.items():
+        base = rows["base", fold]
+        assert (row.train_rows, row.test_rows) == (base.train_rows, base.test_rows)
+        assert row.complete_rows <= base.complete_rows <= base.test_rows
+        assert row.gain == row.macro_f1 - base.macro_f1 and row.macro_f1 > 0.8
+
+
+def test_contributions_add_up_to_the_saved_forests_probability(spark, planted):
+    rows = models.explain_fire_forecasts(spark, planted).collect()
+    assert len(rows) == 9 * TEST_DAYS * len(PLACES) and len({row.base for row in rows}) == 1
+    totals, effects = Counter(), Counter()
+    for row in rows:
+        totals[row.data, row.municipio] += row.contribution
+        effects[row.feature] += abs(row.contribution)
+    assert all(r.base + totals[r.data, r.municipio] == pytest.approx(r.probability) for r in rows)
+    # Humidity is never known. Recent fires follow the planted risk as closely as its readings do.
+    assert effects["umidade_7"] == 0
+    tracking = ("riscofogo_1", "riscofogo_7", "fire_days_7")
+    assert sum(effects[name] for name in tracking) > effects.total() / 2
+
+
 def test_folds_that_lack_days_have_no_metrics(spark, planted):
     folds = expanding_folds([date(2020, 1, 1), date(2030, 1, 1)])
     examples = materialize(inputs.featured_days(spark, planted))

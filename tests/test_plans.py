@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from emberline.operators.repair import usable_detections
+from emberline.operators.repair_analysis import count_donors
+from emberline.plans.feature_tables import rebuild_features
 from emberline.queries import evaluation, features, inputs, quality, repair, reports, weather
 from tests.comparison import plan_of
+from tests.meters import metered
 
 
 @pytest.fixture(autouse=True)
@@ -41,7 +45,21 @@ def test_the_history_features_share_one_sort(spark, data_dir):
 
 def test_the_donor_search_shuffles_each_side_once_and_never_sorts_pairs(spark, data_dir):
     plan = plan_of(repair.repair_detections(spark, data_dir))
-    assert plan.count("Exchange") == 2 and "SortAggregate" not in plan
+    assert plan.count(" Exchange") == 2 and "SortAggregate" not in plan
+    assert "LeftSemi" in plan
+
+
+def test_repair_reads_the_raw_detections_once(spark, data_dir, tmp_path):
+    jobs = [
+        lambda raw: usable_detections(raw).collect(),
+        lambda raw: count_donors(raw).collect(),
+        lambda raw: rebuild_features(raw, str(tmp_path)),
+    ]
+    stored = inputs.hotspots(spark, data_dir)
+    for job in jobs:
+        raw, rows_read = metered(stored)
+        job(raw)
+        assert rows_read.value == stored.count()
 
 
 def test_the_yearly_top_is_cut_before_the_shuffle(spark, data_dir):

@@ -24,6 +24,8 @@ from emberline.queries import (
     weather,
     weather_sql,
 )
+from emberline.tuning import BROADCAST_BYTES, GROUP_LIMIT, ROWS_PER_SALT
+from tests.builders import detection, write_tables
 from tests.comparison import assert_same_table, run_sql
 
 STATEMENTS = {
@@ -63,6 +65,8 @@ STATEMENTS = {
     feature_tables.store_model_features: feature_tables_sql.MODEL_FEATURES,
     feature_tables.build_feature_table: feature_tables_sql.FEATURE_TABLE,
     feature_tables.refresh_feature_table: feature_tables_sql.REFRESHED_FEATURE_TABLE,
+    feature_tables.build_features_in_database: feature_tables_sql.KEYLESS_MODEL_FEATURES,
+    feature_tables.merge_and_build_features: feature_tables_sql.FEATURES_OF_MERGED_DETECTIONS,
     weather.days_since_rain: weather_sql.DAYS_SINCE_RAIN,
     weather.merge_fire_and_weather: weather_sql.FIRE_AND_WEATHER,
     weather.weather_known_at_detection: weather_sql.WEATHER_KNOWN_AT_DETECTION,
@@ -86,6 +90,7 @@ STATEMENTS = {
     evaluation.threshold_curve: evaluation_sql.THRESHOLD_CURVE,
     evaluation.seasonal_baseline: evaluation_sql.SEASONAL_BASELINE,
     streams.stream_export_ingest: loading_sql.RAW_EXPORT_ROWS,
+    streams.stream_exports_to_features: feature_tables_sql.FEATURES_OF_ALL_EXPORTS,
     streams.stream_validate_route: streams_sql.DETECTION_ROUTES,
     streams.stream_daily_panel: features_sql.DAILY_PANEL,
     streams.stream_repair: repair_sql.REPAIRED_READINGS,
@@ -100,3 +105,27 @@ def test_query_equals_its_statement(spark, data_dir, query):
     expected = run_sql(STATEMENTS[query], data_dir)
     assert expected.num_rows > 0
     assert_same_table(query(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [repair.repair_detections, repair.donor_counts, reports.fire_events, reports.fire_clusters],
+    ids=lambda query: query.__name__,
+)
+def test_crowded_groups_and_salted_joins_give_the_same(spark, data_dir, configure, query):
+    configure({GROUP_LIMIT.key: 16, BROADCAST_BYTES.key: 0, ROWS_PER_SALT.key: 20})
+    assert_same_table(query(spark, data_dir), run_sql(STATEMENTS[query], data_dir))
+
+
+def test_the_daily_panel_is_in_order_of_day_and_municipality(spark, data_dir):
+    keys = [(row.data, row.municipio) for row in features.daily_panel(spark, data_dir).collect()]
+    assert keys == sorted(keys)
+
+
+def test_a_detection_without_a_state_is_held_against_the_nearest_namesake(spark, tmp_path):
+    places = [("PA", -55), ("AC", -70), (None, -70.1), (None, -40)]
+    rows = [detection(n, estado=state, longitude=east) for n, (state, east) in enumerate(places)]
+    folder = write_tables(tmp_path, hotspots=rows)
+    found = quality.misplaced_detections(spark, folder)
+    assert [row.hotspot_id for row in found.collect()] == [3]
+    assert_same_table(found, run_sql(quality_sql.MISPLACED_DETECTIONS, folder))

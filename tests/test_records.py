@@ -69,19 +69,49 @@ def test_json_export_keeps_every_value_and_every_null(spark, tmp_path):
     assert objects["nan"]["frp"] is None and objects["nulls"]["is_deleted"] is True
 
 
-def test_a_repeated_database_write_reads_back_once(spark, monkeypatch):
+@pytest.fixture
+def database(spark, monkeypatch):
     monkeypatch.delenv("EMBERLINE_DB_URL", raising=False)
+    with open_database(spark) as opened:
+        lock = Path(opened.url.rpartition(":")[2], "db.lck")
+        assert lock.exists()
+        yield opened
+    assert not lock.exists()
+
+
+def test_a_keyless_table_with_repeated_rows_reads_back_whole(spark, database):
     rows = [
-        detection(-(2**63), municipio="x" * 40_000), detection(0, pais=""), detection(2**63 - 1)
+        detection(-(2**63), municipio="x" * 40_000, frp=1e300),
+        detection(0, pais="", frp=None),
+        detection(2**63 - 1),
     ]
     detections = frame(spark, "hotspots", rows).drop("loaded_at")
-    with open_database(spark) as database:
-        database.append(detections, "detections")
-        database.append(detections, "detections")
-        assert_same_table(database.read(spark, "detections", "hotspot_id"), detections)
-        lock = Path(database.url.rpartition(":")[2], "db.lck")
-        assert lock.exists()
-    assert not lock.exists()
+    database.append(detections, "detections")
+    database.append(detections.select(detections.columns[::-1]), "detections")
+    for column in (None, "hotspot_id", "FRP", "diasemchuva"):
+        assert_same_table(database.read(spark, "detections", column), detections.union(detections))
+
+
+def test_repeated_and_failed_tasks_leave_no_trace_in_a_table(spark, database, monkeypatch):
+    insert, mishaps = Database._insert, ["repeat"]
+
+    def unreliable_insert(self, rows, table):
+        insert(self, rows, table)
+        if mishaps and not rows.isEmpty():
+            if mishaps.pop() == "stop":
+                raise OSError("simulated stop")
+            insert(self, rows.limit(1), table)
+
+    monkeypatch.setattr(Database, "_insert", unreliable_insert)
+    database.append(spark.range(3), "numbers")
+    mishaps.append("stop")
+    with pytest.raises(OSError, match="simulated stop"):
+        database.replace(spark.range(5), "numbers")
+    assert_same_table(database.read(spark, "numbers"), spark.range(3))
+    database.replace(spark.range(5), "numbers")
+    assert_same_table(database.read(spark, "numbers"), spark.range(5))
+    tables = database.read(spark, "sys.systables").collect()
+    assert [table.TABLENAME for table in tables if table.TABLETYPE == "T"] == ["NUMBERS"]
 
 
 def test_a_cluster_must_be_given_a_database(monkeypatch):

@@ -1,7 +1,8 @@
 """Streams with late rows, repeats, and failures in the middle of a batch."""
 
 import random
-from datetime import date, datetime
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -13,11 +14,24 @@ from emberline.schema import RISK_CLASSES
 from emberline.sources.model_store import load_model
 from emberline.sources.tables import read_table
 from emberline.streaming.alerts import maintain_alerts
-from emberline.streaming.ingest import ingest_exports, route_detections
+from emberline.streaming.ingest import (
+    ingest_exports,
+    maintain_features_from_exports,
+    route_detections,
+)
 from emberline.streaming.panel import maintain_panel, maintain_rolling_features
 from emberline.streaming.records import maintain_records
 from emberline.streaming.repair import maintain_repairs
-from tests.builders import HEADER, arrow_table, detection, export_line, frame, write_exports
+from tests.builders import (
+    HEADER,
+    arrow_table,
+    change,
+    detection,
+    export_line,
+    frame,
+    record,
+    write_exports,
+)
 from tests.comparison import assert_same_rows, assert_same_table
 from tests.odd_rows import odd_history
 from tests.step_by_step import replay
@@ -46,6 +60,19 @@ class Stream:
         for marker in (self.folder / "checkpoint" / "commits").glob(f"*{number}*"):
             marker.unlink()
 
+    @contextmanager
+    def other_buckets_unreadable(self, names, column, value):
+        """Spoil, for a while, the tables' files outside the bucket in which a value is stored."""
+        files = [file for name in names for file in (self.folder / name).rglob("part-*.parquet")]
+        own = {f.parent.name for f in files if value in pq.read_table(f)[column].to_pylist()}
+        saved = {file: file.read_bytes() for file in files if file.parent.name not in own}
+        assert len(saved) > len(files) / 2
+        for file in saved:
+            file.write_bytes(b"corrupted on purpose")
+        yield
+        for file, content in saved.items():
+            file.write_bytes(content)
+
     def table(self, name):
         return read_table(self.spark, str(self.folder / name))
 
@@ -82,6 +109,30 @@ def test_exports_are_ingested_once_across_a_failure(spark, tmp_path, stop_at_com
     )
 
 
+def test_an_export_in_parts_is_committed_whole_and_hidden_names_come_along(spark, tmp_path):
+    names = [*(f"long.csv/part-0000{n}" for n in range(3)), "short.csv", "_hidden.csv"]
+    inbox = write_exports(tmp_path / "inbox", dict.fromkeys(names, [HEADER, export_line()]))
+    job = ingest_exports(spark, inbox, str(tmp_path), files_per_batch=1)
+    job.trigger(availableNow=True).start().awaitTermination()
+    writes = spark.read.parquet(str(tmp_path / "raw" / "data")).groupBy("write_id", "source_file")
+    assert_same_rows(
+        writes.count().drop("write_id").collect(),
+        [("long.csv", 3), ("short.csv", 1), ("_hidden.csv", 1)],
+    )
+
+
+def test_features_catch_up_after_a_stop_between_the_two_tables(spark, tmp_path, stop_at_commit):
+    tables = (str(tmp_path / "raw"), str(tmp_path / "features"))
+    inbox = write_exports(tmp_path / "inbox", {"b.csv": [HEADER, export_line(frp=-999)]})
+    job = maintain_features_from_exports(spark, inbox, *tables).trigger(availableNow=True)
+    write_exports(tmp_path / "inbox", {"a.csv": [HEADER, export_line(frp=7)]})
+    with stop_at_commit("/features"):
+        job.start().awaitTermination()
+    job.start().awaitTermination()
+    stored = read_table(spark, tables[1]).select("frp", "detections", "repaired")
+    assert stored.collect() == [(14, 2, 1)]
+
+
 def test_routing_doubles_nothing_when_it_stops_between_its_tables(spark, tmp_path, stop_at_commit):
     stream = Stream(spark, tmp_path, route_detections)
     with stop_at_commit("/rejected"):
@@ -110,6 +161,32 @@ def test_a_late_day_revises_the_features_after_it(spark, tmp_path):
     assert stream.values("features", "precipitacao_acumulada_7") == [(1,), (3,), (7,)]
 
 
+def test_a_late_row_reads_one_bucket_and_writes_thirty_days(spark, tmp_path):
+    days = [date(2023, 1, 1) + timedelta(n) for n in range(700)]
+    series = [detection(n, datahora=f"{day} 12:00:00") for n, day in enumerate(days)]
+    stream = Stream(spark, tmp_path, maintain_rolling_features)
+    stream.deliver(*series)
+    stream.deliver(*(detection(1000 + n, municipio=str(n)) for n in range(20)))
+    with stream.other_buckets_unreadable(["features"], "municipio", "A"):
+        stream.deliver(series[1] | {"precipitacao": 8})
+    written = spark.read.parquet(str(max((tmp_path / "features" / "data").iterdir())))
+    assert [row.precipitacao_acumulada_30 for row in written.collect()] == [4] * 30
+    assert stream.table("features").count() == 720
+
+
+def test_one_request_reads_one_bucket_of_the_history(spark, tmp_path):
+    records = [record(str(n)) for n in range(30)]
+    changes = [change(n, str(n), "delete", day=5) for n in range(30)]
+    late = change(99, "7", "update", day=1, frp=2)
+    job = partial(maintain_records, initial=frame(spark, "fire_records", records))
+    stream = Stream(spark, tmp_path, job, "record_changes")
+    stream.deliver(*changes)
+    with stream.other_buckets_unreadable(["initial", "changes"], "id", "7"):
+        stream.deliver(late)
+    expected = frame(spark, "fire_records", replay(records, [*changes, late]))
+    assert_same_table(stream.table("records"), expected)
+
+
 def test_a_better_donor_replaces_an_earlier_one(spark, tmp_path, stop_at_commit):
     stream = Stream(spark, tmp_path, maintain_repairs)
     stream.deliver(detection(1, frp=-999))

@@ -81,7 +81,7 @@ def test_a_write_that_stops_before_its_commit_changes_nothing(spark, path, stop_
     with stop_at_commit(path):
         table.append(rows(spark, b=2), source_files=["second"])
     assert content(table.read()) == [("a", 1)]
-    assert table.finished_names() == {"first"}
+    assert table.unfinished(["first", "second"]) == ["second"]
 
 
 def test_a_repeated_batch_is_ignored(spark, path):
