@@ -18,9 +18,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """Combine each element with all before it, in passes whose reach doubles."""
 
     def extend(so_far: Column, reach: Column) -> Column:
-        return F.transform(
-            so_far, lambda own, at: F.when(at < reach, own).otherwise(combine(so_far[at - reach], own))
-        )
+        def with_earlier(own: Column, at: Column) -> Column:
+            return F.when(at < reach, own).otherwise(combine(so_far[at - reach], own))
+
+        return F.transform(so_far, with_earlier)
 
     def scan(array: Column) -> Column:
         passes = F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int"))

@@ -24,7 +24,7 @@ _BLOCK = 4096
 
 
 class PrefixHashes:
-    """The prefix hashes of some texts laid end to end. Places are code points in that one string."""
+    """The prefix hashes of some texts laid end to end. Places count code points in that."""
 
     def __init__(self, texts: Sequence[str]) -> None:
         self.lengths = np.array([len(text) for text in texts], np.int64)
@@ -76,7 +76,7 @@ class PrefixHashes:
 
 
 def fingerprint_of(text: Column | str = "text") -> Column:
-    """Fingerprint a whole text. Equal texts get equal fingerprints, and null that of the empty one."""
+    """Fingerprint a whole text. Equal texts get equal fingerprints, and null counts as empty."""
     return map_texts(lambda texts: PrefixHashes.of(texts).fingerprints(), "string", text)
 
 
@@ -84,8 +84,8 @@ def compare_texts(text: Column | str, **others: Column | str) -> Column:
     """Give a text's ``fingerprint``, and under each keyword how that other text relates to it.
 
     Each comparison has the other's ``fingerprint``, the lengths of the longest common ``prefix``
-    and of the longest common ``suffix`` of the remainders, and ``likeness``: the share of the longer
-    text that these two cover. It is 1 exactly for equal texts, two empty or null ones included.
+    and of the longest common ``suffix`` of the remainders, and ``likeness``: the share of the
+    longer text that these two cover. It is 1 only for equal texts, empty or null ones included.
     """
     names = list(others)
 

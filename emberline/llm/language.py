@@ -1,8 +1,8 @@
 """Language identification by whole words first and by shorter and shorter character n-grams after.
 
 A word that the model knows adds its log frequency in each language to a text's evidence. Any other
-word adds the mean log frequency of its longest known n-grams. The method follows Jauhiainen, Lindén
-and Jauhiainen, "HeLI, a word-based backoff method for language identification" (2016).
+word adds the mean log frequency of its longest known n-grams. See Jauhiainen et al.,
+"HeLI, a word-based backoff method for language identification" (2016).
 """
 
 from collections.abc import Iterator

@@ -1,7 +1,7 @@
 """License notices, found by an exact set-similarity join of text blocks with templates.
 
 A token is a pair of neighbouring words, and a block matches a template if it holds enough of the
-template's tokens. Tokens are ordered by their frequency in the corpus, rarest first, and the prefix,
+template's tokens. Tokens are ordered by their frequency in the corpus, rarest first. The prefix,
 length and positional filters then leave few pairs to verify without losing a match. See Xiao et
 al., "Efficient similarity joins for near duplicate detection" (2008).
 """
@@ -52,18 +52,15 @@ def scan_licenses(
 ) -> DataFrame:
     """Return each row's ``doc_id``, ``n_words``, ``phrases`` and ``notices``.
 
-    ``phrases`` lists the ``word`` at which each exact phrase starts, with its ``label``. ``notices``
+    ``phrases`` lists the ``word`` at which each exact phrase starts, and its ``label``. ``notices``
     lists every block that holds ``percent`` of a template, by ``first_word``, ``label`` and
     ``containment``. Blocks overlap by more than the longest template, so that no notice is cut, and
     one notice may therefore be listed twice. Both lists are sorted, and empty for a text without
     words. Repeated rows and rows without an id are each scanned and returned.
     """
     lexicon, token_sets = _compile(templates, phrases)
-    scans = stage(
-        docs.select("doc_id", map_texts(partial(_scan, lexicon), _SCAN, "text").alias("scan")).select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", "scan.*"
-        )
-    )
+    scanned = docs.select("doc_id", map_texts(partial(_scan, lexicon), _SCAN, "text").alias("scan"))
+    scans = stage(scanned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "scan.*"))
     blocks = scans.select("row", F.inline("blocks"))
     notice = F.struct("first_word", "label", "containment")
     notices = (
@@ -90,7 +87,7 @@ def containment_join(
     rank = np.zeros(max(known, default=0) + 1, np.int32)
     rank[rarest_first] = np.arange(len(rarest_first))
 
-    # A block that lacks a template's whole prefix cannot make up for it with the remaining tokens.
+    # Prefix filter: a block without any of these rarest tokens cannot make up for it with the rest.
     prefix_rows = []
     for tokens, label in templates:
         wanted, needed = sorted(rank[list(tokens)].tolist()), -(-percent * len(tokens) // 100)
@@ -100,12 +97,15 @@ def containment_join(
         prefix_rows, "token int, wanted_at int, wanted array<int>, needed int, label string"
     )
 
+    shortest = min((needed for *_, needed, _ in prefix_rows), default=0)
     ranked = F.sort_array(F.transform("tokens", lambda token: F.lit(rank)[token]))
     return (
-        blocks.where(F.size("tokens") >= min((row[3] for row in prefix_rows), default=0))
+        # Length filter: too few tokens for any template.
+        blocks.where(F.size("tokens") >= shortest)
         .withColumn("held", ranked)
         .select("*", F.posexplode("held").alias("held_at", "token"))
         .join(F.broadcast(prefixes), "token")
+        # Positional filter: too few tokens left from the first common one on.
         .where("size(held) - held_at >= needed")
         # A pair is verified only at the first token that it has in common.
         .where("NOT arrays_overlap(slice(held, 1, held_at), slice(wanted, 1, wanted_at))")
@@ -137,7 +137,8 @@ def _compile(
     ]
     # The half is room for words that a notice has in addition to its template.
     stride = max(map(len, template_words), default=2) * 3 // 2
-    known_words, known_tokens = pa.array(list(words), pa.string()), pa.array(list(tokens), pa.int64())
+    known_words = pa.array(list(words), pa.string())
+    known_tokens = pa.array(list(tokens), pa.int64())
     return _Lexicon(known_words, phrase_words, known_tokens, stride), token_sets
 
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.llm.texts import whole_text
@@ -66,7 +66,8 @@ def mix_sources(
     sources = stage(_with_targets(stage(_with_weights(sizes, weights)), max_repeats))
     placed = stage(_shuffled(sized, sources))
 
-    slots = schedule(sources.selectExpr("key", f"(quota + {block_words - 1}) DIV {block_words} blocks"))
+    n_blocks = f"(quota + {block_words - 1}) DIV {block_words} AS blocks"
+    slots = schedule(sources.selectExpr("key", n_blocks))
     spans = _blocks(placed, max_repeats, block_words).join(slots, ["key", "block"])
     taken = spans.groupBy("row").agg(F.sum("n_words").alias("taken"))
     documents = placed.join(taken, "row", "left").fillna({"taken": 0})
@@ -116,9 +117,10 @@ def schedule(sources: DataFrame) -> DataFrame:
         .withColumn("cell", F.expr(f"point DIV {_POINTS_PER_CELL}"))
     )
     cells = F.expr(f"sequence(low DIV {_POINTS_PER_CELL}, (high - 1) DIV {_POINTS_PER_CELL})")
-    return points.join(intervals.withColumn("cell", F.explode(cells)).hint("merge"), "cell").where(
-        "low <= point AND point < high"
-    ).select(
+    # Spark takes exploded rows to be as few as the sources, and would broadcast them.
+    owners = intervals.withColumn("cell", F.explode(cells)).hint("merge")
+    owned = points.join(owners, "cell").where("low <= point AND point < high")
+    return owned.select(
         _visited_before(F.lit(n_slots), bits).alias("slot"),
         "key",
         (_visited_before(F.col("high"), bits) - _visited_before(F.col("low"), bits)).alias("block"),
@@ -150,7 +152,7 @@ def _draw(seed: int) -> Column:
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     name = F.col("key.source")
     if isinstance(weights, Mapping):
-        given = (F.when(name.eqNullSafe(source), float(weight)) for source, weight in weights.items())
+        given = (F.when(name.eqNullSafe(source), float(weights[source])) for source in weights)
         return sources.withColumn("weight", F.coalesce(*given, F.lit(0.0)))
     numbered = with_running(
         sources.withColumn("count", F.lit(1)), [], [name.asc_nulls_last()], {"count": SUM}
@@ -183,7 +185,7 @@ def _with_targets(sources: DataFrame, max_repeats: int) -> DataFrame:
 def _shuffled(sized: DataFrame, sources: DataFrame) -> DataFrame:
     """Add the columns of each row's source, and its ``start`` among the source's shuffled words."""
 
-    def words_before(window: Window) -> Column:
+    def words_before(window: WindowSpec) -> Column:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
     stretches = (
@@ -201,14 +203,13 @@ def _shuffled(sized: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _blocks(placed: DataFrame, max_repeats: int, block_words: int) -> DataFrame:
     """Repeat each source up to its quota, and cut the documents where its blocks meet."""
+    touched = f"sequence(begin DIV {block_words}, (end - 1) DIV {block_words})"
     return (
         placed.withColumn("epoch", F.explode(F.lit(list(range(max_repeats)))))
         .withColumn("begin", F.expr("epoch * source_size + start"))
         .withColumn("end", F.expr("least(begin + size, quota)"))
         .where("begin < end")
-        .withColumn(
-            "block", F.expr(f"explode(sequence(begin DIV {block_words}, (end - 1) DIV {block_words}))")
-        )
+        .withColumn("block", F.explode(F.expr(touched)))
         .withColumn("first", F.expr(f"greatest(begin, block * {block_words})"))
         .withColumns(
             {

@@ -54,7 +54,7 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group of near copies, with all its columns.
 
-    Of several rows with the kept id, the one with the least text stays. Rows without an id all stay.
+    Of several rows with the kept id, the one with the least text stays. Rows without id all stay.
     """
     exceptions = Lookup(
         find_near_duplicates(docs, similarity)
@@ -89,7 +89,7 @@ def _near_links(
 
     def compare(chosen: DataFrame) -> DataFrame:
         tiles = _tiles(stage(chosen), sets, block_shingles).groupBy("pivot", "left", "right")
-        return tiles.applyInArrow(lambda tile: confirm_links(similarity, tile), "a bigint, b bigint")
+        return tiles.applyInArrow(lambda tile: confirm_links(similarity, tile), "a long, b long")
 
     unconnected = members.selectExpr(
         "*", "doc_id AS component", "n_shingles AS sharable", "doc_id = pivot AS probes"
@@ -108,7 +108,7 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
     bands = originals.select("doc_id", F.explode("signature").alias("bucket"))
     shared = stage(bands.groupBy("bucket").count().where("count > 1"))
     company = F.sum(F.col("count") - 1).over(Window.partitionBy("doc_id"))
-    members = stage(bands.join(shared, "bucket").select("bucket", "doc_id", company.alias("company")))
+    members = stage(bands.join(shared, "bucket").withColumn("company", company).drop("count"))
     pivot = F.max_by("doc_id", F.struct("company", "doc_id"))
     pivots = stage(members.groupBy("bucket").agg(pivot.alias("pivot")))
     return members.join(pivots, "bucket").select("pivot", "doc_id").distinct()
@@ -129,12 +129,12 @@ def _unsettled(
         .groupBy("set_id")
         .agg(F.count("*").alias("n_unique"))
     )
-    sharable = F.col("sharable")
+    sharable, size = F.col("sharable"), F.col("n_shingles")
     # The best case is a partner that has all the sharable shingles and as few others as can be.
     hopeful = (
         divided.join(n_unique, "set_id", "left")
         .withColumn("sharable", F.expr("n_shingles - coalesce(n_unique, 0)"))
-        .where(similarity.is_reached(sharable, F.col("n_shingles"), F.greatest(sharable, "smallest")))
+        .where(similarity.is_reached(sharable, size, F.greatest(sharable, "smallest")))
     )
     return hopeful.selectExpr(*labelled.columns, "sharable", "component != home AS probes")
 

@@ -35,9 +35,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that has not seen the held-out quarter."""
     docs, held_out = documents(spark, data_dir), _in_fold(2, of=4)
     model = fit_languages(docs.where(~held_out))
-    return docs.select("doc_id", held_out.alias("held_out"), language_of(model).alias("found")).select(
-        "doc_id", "held_out", "found.lang_pred", "found.score"
-    )
+    found = docs.select("doc_id", held_out.alias("held_out"), language_of(model).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +103,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def words_taken_by_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources with weights 5, 2, 1 in turn, and count the words taken from each document."""
+    """Mix the sources with weights 5, 2, 1 in turn, and count the words taken per document."""
     mix = mix_sources(documents(spark, data_dir), SOURCE_WEIGHTS)
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 

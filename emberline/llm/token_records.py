@@ -8,7 +8,7 @@ and its payload is ``int64 doc_id | bool has id | uint8 bytes per token | token
 bytes each if the vocabulary allows it, otherwise four.
 
 Every attempt of a task writes a file of its own, and only files that the index names belong to the
-data. Spark commits the index, so a lost or doubled task cannot show a partial file or a record twice.
+data. Spark commits the index, so a lost or doubled task shows no partial file and no record twice.
 """
 
 import re
@@ -65,6 +65,7 @@ def write_records(
         .sortWithinPartitions(*order)
         .mapInArrow(partial(_write_shard, vocabulary, target.child("records")), _SHARD_INDEX)
     )
+    # This window sees one row per file.
     earlier_shards = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shard_starts = (
         written.groupBy("shard")

@@ -102,7 +102,7 @@ def toxicity_of(model: ToxicityModel, text: Column | str = "text") -> Column:
 def minimize_risk(
     matrix: Densities, is_toxic: np.ndarray, is_unlabelled: np.ndarray, prior: float
 ) -> tuple[np.ndarray, float]:
-    """Find weights and a bias by projected Adam steps on the non-negative risk with logistic loss."""
+    """Find weights and a bias by projected gradient steps on the non-negative logistic risk."""
     as_toxic = prior * is_toxic / is_toxic.sum()
     as_harmless = is_unlabelled / is_unlabelled.sum() - as_toxic
     penalty = _SPARSITY * prior / np.sqrt(is_toxic.sum())
@@ -116,6 +116,7 @@ def minimize_risk(
         if as_harmless @ np.logaddexp(0, margins) >= 0:
             slopes += as_harmless * chances
         else:
+            # No true risk is negative, so the model has overfitted and is led back.
             slopes = -as_harmless * chances
         gradient = np.append(matrix.feature_sums(slopes) + penalty, slopes.sum())
         mean = 0.9 * mean + 0.1 * gradient
@@ -125,7 +126,9 @@ def minimize_risk(
     return parameters[:-1], float(parameters[-1])
 
 
-def _sample(docs: DataFrame, confirmed: DataFrame, max_toxic: int, max_unlabelled: int) -> DataFrame:
+def _sample(
+    docs: DataFrame, confirmed: DataFrame, max_toxic: int, max_unlabelled: int
+) -> DataFrame:
     def draw(rows: DataFrame, bound: int, role: str) -> DataFrame:
         ids = rows.select("doc_id").dropna().distinct()
         return ids.orderBy(F.xxhash64("doc_id")).limit(bound).withColumn(role, F.lit(True))
@@ -191,7 +194,8 @@ def _features_of(vocabulary: pa.Array) -> pa.Array:
 
 
 def _densities(words: Words, features: pa.Array) -> Densities:
-    places = index_in(_features_of(words.vocabulary), features).reshape(len(_STEM_LENGTHS) + 1, -1).T
+    n_kinds = len(_STEM_LENGTHS) + 1
+    places = index_in(_features_of(words.vocabulary), features).reshape(n_kinds, -1).T
     owners, kinds = np.nonzero(places >= 0)
     per_word = Words(features, places[owners, kinds], owners, len(words.vocabulary))
     found, uses = words.replaced(per_word).distinct()

@@ -32,8 +32,8 @@ class Words(NamedTuple):
     def of_letters(cls, texts: pa.Array) -> Self:
         """Take the runs of letters, of any script, in lower case."""
         spaced = cls.of(texts)
-        lowered = pc.utf8_lower(spaced.vocabulary)
-        return spaced.replaced(cls.from_lists(pc.split_pattern_regex(lowered, _BETWEEN_LETTER_RUNS)))
+        runs = pc.split_pattern_regex(pc.utf8_lower(spaced.vocabulary), _BETWEEN_LETTER_RUNS)
+        return spaced.replaced(cls.from_lists(runs))
 
     @classmethod
     def from_lists(cls, lists: pa.ListArray) -> Self:

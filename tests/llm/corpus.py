@@ -53,9 +53,9 @@ ODD_TEXTS = [
     "one",
     "One  two\nTHREE four",
     "12 + 34 = 46",
-    "﻿nul\x00 and \x01 \x1f inside, no\xa0break line\x85next",
-    "🔥 naïve İstanbul ΟΔΟΣ Straße ÉTÉ, é J̌. ́alone 日本語のテキスト",
-    "it's <|endoftext|> dogs' don't... 'quoted' (x) a≠",
+    "\ufeffnul\x00 and \x01 \x1f inside, no\xa0break line\x85next",
+    "🔥 naïve İstanbul ΟΔΟΣ Straße ÉTÉ, e\u0301 J\u030c. \u0301alone 日本語のテキスト",
+    "it's <|endoftext|> dogs' don't... 'quoted' (x) a=\u0338",
     "same line\nsame line\n\n \nsame line\r\n \n",
     "again and " * 40,
     "x" * 30_000,

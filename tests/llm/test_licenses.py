@@ -54,7 +54,8 @@ def test_a_reworded_notice_is_found_wherever_it_stands(spark):
 
 
 def test_phrases_need_their_words_in_a_row_within_one_text(spark):
-    texts = ["CC_by-NC cc by nc", "cc by", "nc", "cc by ncé", "cc\xa0by nc", "under the\nMIT license."]
+    texts = ["CC_by-NC cc by nc", "cc by", "nc", "cc by ncé", "cc\xa0by nc"]
+    texts.append("under the\nMIT license.")
     found = sorted(scan_licenses(frame(spark, numbered(texts))).collect())
     assert [row.phrases for row in found] == [plain_phrases(text) for text in texts]
     assert [len(row.phrases) for row in found] == [2, 0, 0, 0, 0, 1]

@@ -62,7 +62,8 @@ def test_stars_form_from_chains_hubs_and_tangles(spark):
     draw = random.Random(8)
     path = draw.sample(range(200), 200)
     tangle = [(draw.randrange(1000, 1300), draw.randrange(1000, 1300)) for _ in range(250)]
-    links = [*zip(path, path[1:]), *((999, node) for node in range(500, 800)), *tangle * 2, (-1, -1)]
+    hub = [(999, node) for node in range(500, 800)]
+    links = [*zip(path, path[1:]), *hub, *tangle * 2, (-1, -1)]
     least = brute_force.least_reachable({node for link in links for node in link}, links)
     found = star_components(spark.createDataFrame([*links, (1, None)], "a bigint, b bigint"))
     assert_same_rows(found.collect(), [pair for pair in least.items() if pair[0] != pair[1]])

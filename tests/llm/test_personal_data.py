@@ -80,7 +80,7 @@ def test_checksums_and_context_decide(spark):
         "invoice 555-555-0100": None,
         "version 10.0.0.1": "version <IP>",
         f"+1 (555) 555-0100 {CARD}": "<NANP> <PAN>",
-        f"﻿🔥 {CARD}@a.example﻿, é 10.0.0.1": "﻿🔥 <EMAIL>﻿, é <IP>",
+        f"\ufeff🔥 {CARD}@a.example\ufeff, é 10.0.0.1": "\ufeff🔥 <EMAIL>\ufeff, é <IP>",
     }
     assert masked(spark, cases) == [after or before for before, after in cases.items()]
 

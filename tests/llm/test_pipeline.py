@@ -24,7 +24,8 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
         results[name] = docs.collect()
 
     ids = {name: Counter(row.doc_id for row in result) for name, result in results.items()}
-    assert Counter(row["doc_id"] for row in rows) - ids["language_id"] == Counter([0, 1, 2, 5, None])
+    given = Counter(row["doc_id"] for row in rows)
+    assert given - ids["language_id"] == Counter([0, 1, 2, 5, None])
     assert ids["language_id"] - ids["near_dedup"] == Counter([101, 201])
     changed = set(results["pii"]) - set(results["near_dedup"])
     assert [row.text for row in changed] == [f"{prose(7, 90)} write to <EMAIL>"]

@@ -48,6 +48,7 @@ def test_without_examples_every_text_gets_the_prior(odd_docs, no_docs):
 def test_held_out_documents_are_classified(spark, samples):
     folder = str(samples / "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    found = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    found = held_out.join(labels, "doc_id").collect()
     assert fmean(row.predicted for row in found if row.toxic) > 0.9
     assert fmean(row.predicted for row in found if not row.toxic) < 0.01

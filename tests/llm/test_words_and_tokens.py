@@ -16,7 +16,7 @@ from emberline.llm.words import Words
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS
 
-PIECES = [*"aAzéÉßÿµ×'.,!<|>= \n\t\xa0\x01\x1c07", "'s", "́", "̌", "J", "<|endoftext|>", "日"]
+PIECES = [*"aAzéÉßÿµ×'.,!<|>= \n\t\xa0\x01\x1c07J日", "'s", "\u0301", "\u030c", "<|endoftext|>"]
 
 
 def jumbled_texts(count):
