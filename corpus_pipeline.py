@@ -24,7 +24,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies, once. Rows without words or id are no copies."""
+    """Keep the least id of each group of near copies, once. Rows without words or id stay."""
     return drop_near_duplicates(docs)
 
 
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, storing each result as Parquet in the shared folder."""
+    """Apply the stages to a folder's documents, storing each result in the shared folder."""
     docs = documents(spark, sf_dir)
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
