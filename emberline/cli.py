@@ -199,12 +199,13 @@ def tune_occurrence(
         raise SystemExit("Give at least two cut-offs: the last one starts the holdout")
     examples = _occurrence_examples(spark, raw, weather)
     training.require_training_days(examples, min(cutoffs))
-    trials, _ = training.tune_occurrence_model(examples, draw_settings(draws, seed), cutoffs, folder)
+    settings = draw_settings(draws, seed)
+    trials, _ = training.tune_occurrence_model(examples, settings, cutoffs, folder)
     _show(trials.orderBy("candidate", "fold"))
 
 
 def explain(spark: SparkSession, folder: str, days: str, table: str) -> None:
-    """Store what each feature adds to a saved forest's chance of fire, for example for forecasts."""
+    """Store what each feature adds to a saved forest's chance of fire on a table of days."""
     rows = read_table(spark, days).select(*DAY_KEY, *OCCURRENCE_FEATURES)
     explain_forecasts(rows, f"{folder}/models", table)
 

@@ -1,7 +1,7 @@
 """What each feature contributes to the probability that a saved random forest gives.
 
-On a row's way down a tree, every split moves the estimate from the share of fire in one node to that
-in its child. The move is credited to the split's feature, so the credits add up exactly to the
+On a row's way down a tree, every split moves the estimate from the share of fire in one node to
+that in its child. The move is credited to the split's feature, so the credits add up exactly to the
 leaf's estimate less the root's.
 """
 

@@ -138,7 +138,7 @@ def select_risk_model(
 ) -> DataFrame:
     """Compare the forest with ``draws`` random boosting settings, then test and save the winner.
 
-    Each cut-off starts a fold; by default four cut the days into five equal blocks. The last fold is
+    Each cut-off starts a fold; by default four cut the days into equal blocks. The last fold is
     the holdout, which has no say and which only the winner sees. Stores the winner's ranked feature
     ``importances`` as well, and returns the stored ``comparison`` of one row per fit.
     """

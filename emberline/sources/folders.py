@@ -82,7 +82,7 @@ class Folder:
 
     def copy(self, name: str, target: Self, new_name: str) -> None:
         """Copy a file into another folder, on any file system."""
-        source, copy = self._hadoop_path(self.child(name)), self._hadoop_path(target.child(new_name))
+        source, copy = map(self._hadoop_path, (self.child(name), target.child(new_name)))
         self._hadoop.FileUtil.copy(
             self._files, source, target._files, copy, False, self._files.getConf()
         )

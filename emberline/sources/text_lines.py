@@ -36,7 +36,7 @@ def read_header(folder: Folder, name: str) -> Header:
         lines = text.split(line_end)
         for number, line in enumerate(lines if is_all else lines[:-1]):
             if re.search(r"[^\x00-\x20]", line):
-                return Header(line.removeprefix("﻿").removesuffix("\r"), number, line_end)
+                return Header(line.removeprefix("\ufeff").removesuffix("\r"), number, line_end)
         if is_all:
             return Header(None, 0, line_end)
     raise ValueError(f"{folder.child(name)} has no header within its first {size} bytes")

@@ -174,7 +174,8 @@ def test_the_risk_model_is_chosen_on_blocks_of_days_without_the_holdout(spark, p
 
 
 def test_extra_features_are_measured_against_the_base(spark, planted):
-    rows = {(r.feature_set, r.fold): r for r in models.trial_extra_features(spark, planted).collect()}
+    trials = models.trial_extra_features(spark, planted).collect()
+    rows = {(row.feature_set, row.fold): row for row in trials}
     assert len(rows) == 15
     for (_, fold), row in rows.items():
         base = rows["base", fold]
