@@ -228,15 +228,18 @@ def mask_spans(text: Column, spans: Column) -> Column:
 
 
 def mask_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Mask the personal data in ``text`` and correct ``n_chars``, if there is such a column.
+    """Mask the personal data in ``text``, and bring ``n_chars`` in line if there is such a column.
 
-    Every row stays, and a text without personal data, or a null one, stays as it is.
+    Every row stays, and one without personal data, or with a null text, stays just as it is.
     """
-    spans = find_personal_data(min_score=min_score)
-    masked = docs.withColumn("text", mask_spans(F.col("text").cast("string"), spans))
-    if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    text = F.col("text").cast("string")
+    masked = mask_spans(text, find_personal_data(min_score=min_score))
+    both = docs.withColumn("text", F.struct(text.alias("before"), masked.alias("after")))
+    changes = {
+        "text": F.col("text.after"),
+        "n_chars": F.expr("if(text.before != text.after, length(text.after), n_chars)"),
+    }
+    return both.withColumns({name: changes[name] for name in changes if name in docs.columns})
 
 
 def _spans(text: Column, recognizer: Recognizer, rank: int) -> Column:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from emberline.llm import queries
-from emberline.llm.personal_data import find_personal_data, mask_personal_data
+from emberline.llm.personal_data import RECOGNIZERS, find_personal_data, mask_personal_data
 from tests.comparison import assert_same_table, plan_of
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, frame, numbered
 
@@ -91,6 +91,12 @@ def test_context_words_move_the_score(spark):
     assert scores == pytest.approx([1.0, 0.7, 0.55])
 
 
+def test_masking_searches_each_text_once(spark, corpus_dir, configure):
+    configure({"spark.sql.debug.maxToStringFields": 1000})
+    plan = plan_of(mask_personal_data(queries.documents(spark, corpus_dir)))
+    assert plan.count("regexp_extract_all") == len(RECOGNIZERS)
+
+
 def test_long_runs_and_very_many_spans(spark):
     runs = ["7" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "+1" + " " * 200_000]
     texts = [*runs, "a@b" + ".c" * 100_000, "é a@b.example " * 20_000]
@@ -98,6 +104,7 @@ def test_long_runs_and_very_many_spans(spark):
 
 
 def test_rows_without_personal_data_stay_as_they_are(spark, odd_docs, no_docs):
-    assert_same_table(mask_personal_data(odd_docs), odd_docs)
+    miscounted = odd_docs.withColumn("n_chars", odd_docs["n_chars"] + 1)
+    assert_same_table(mask_personal_data(miscounted), miscounted)
     assert mask_personal_data(no_docs).isEmpty()
     assert mask_personal_data(frame(spark, numbered(["a@b.example"]))).first().n_chars == 7
