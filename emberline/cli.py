@@ -135,6 +135,13 @@ def export_json(spark: SparkSession, source: str, folder: str) -> None:
     write_json_lines(read_table(spark, source), folder)
 
 
+def compact(spark: SparkSession, table: str) -> None:
+    """Fold a table's upserts into one write, and print the folders that it no longer uses."""
+    stored = Table(spark, table)
+    stored.compact()
+    print(*stored.unused_folders(), sep="\n")
+
+
 def train_risk(
     spark: SparkSession, features: str, folder: str, test_start: date, model: str = "forest"
 ) -> None:
@@ -273,6 +280,7 @@ _COMMANDS = (
     add_records,
     apply_changes,
     export_json,
+    compact,
     train_risk,
     train_occurrence,
     train_from_exports,

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from emberline.tuning import BROADCAST_BYTES, ROWS_PER_SALT
 from emberline.workspace import materialize
@@ -81,6 +81,6 @@ def _bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, ArrayType):
         element = _bytes("element", kind.elementType)
         return f"coalesce(aggregate({value}, 16L, (total, element) -> total + {element}), 8)"
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return f"16L + coalesce(octet_length({value}), 0)"
     return "8L"

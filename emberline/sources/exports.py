@@ -11,10 +11,11 @@ only in the name of such a folder are percent escapes decoded.
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple, Self
 from urllib.parse import unquote
 
@@ -41,7 +42,7 @@ from emberline.workspace import new_folder
 _EXPORT_PATTERN = "{*.csv,%2Ecsv}"
 
 # Spark's readers pass over files whose names start with these.
-HIDING_PREFIXES = ("_", ".")
+_HIDING_PREFIXES = ("_", ".")
 
 # A line's position orders the lines of one export; its values mean nothing beyond that.
 LINE_POSITION_TYPE = "struct<part: bigint, split_start: bigint, line: bigint>"
@@ -71,24 +72,25 @@ def list_exports(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     content = Folder(spark, folder)
     if not content.has():
         raise FileNotFoundError(f"There is no folder {content.path}")
-    exports = {name: [name] for name in content.files("*.csv")}
-    for file in content.files(f"{_EXPORT_PATTERN}/part-*"):
-        if part := re.fullmatch(_PART, file):
-            files = exports.setdefault(export_of(file), [])
-            if files and not files[0].startswith(f"{part[1]}/"):
-                raise ValueError(f"{files[0]} and {part[1]} in {content.path} name the same export")
-            files.append(file)
-    return exports
+    return _by_export(content.files("*.csv"), content.files(f"{_EXPORT_PATTERN}/part-*"))
+
 
+def arrived_exports(arrivals: DataFrame, folder: str) -> dict[str, list[str]]:
+    """List, in the same form, the exports of one micro-batch of :func:`watch_exports`.
 
-def export_of(file: str) -> str:
-    """Name the export that a file belongs to, given its path inside the folder."""
-    part = re.fullmatch(_PART, file)
-    return unquote(part[1]) if part else file
+    One part stands for its whole export. Hidden names are never announced, so they always count.
+    """
+    content = Folder(arrivals.sparkSession, folder)
+    announced = [content.name_of(file.path) for file in arrivals.collect()]
+    hidden = content.files(f"[{''.join(_HIDING_PREFIXES)}]*")
+    whole = [name for name in announced + hidden if "/" not in name and name.endswith(".csv")]
+    divided = {part[1] for name in announced if (part := re.fullmatch(_PART, name))}
+    parts = (content.files(f"{literal_path(name)}/part-*") for name in divided)
+    return _by_export(whole, chain.from_iterable(parts))
 
 
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Stream the files that appear in a folder of exports, except those with hidden names.
+    """Stream the files that appear in a folder of exports, for :func:`arrived_exports`.
 
     The stream carries paths and leaves the content unread. A stream of lines would not do: as soon
     as one name holds a character such as ``[``, Spark repeats all the files of that batch.
@@ -179,6 +181,17 @@ class Exports:
         return self.parsed().select("source_file", *DETECTION_TYPES, "line_position")
 
 
+def _by_export(whole: Iterable[str], parts: Iterable[str]) -> dict[str, list[str]]:
+    exports = {name: [name] for name in whole}
+    for file in parts:
+        if part := re.fullmatch(_PART, file):
+            files = exports.setdefault(unquote(part[1]), [])
+            if files and not files[0].startswith(f"{part[1]}/"):
+                raise ValueError(f"{files[0]} and {part[1]} name the same export")
+            files.append(file)
+    return exports
+
+
 def _visible_files(
     spark: SparkSession, folder: Folder, listing: Mapping[str, Sequence[str]]
 ) -> Iterator[_File]:
@@ -187,7 +200,7 @@ def _visible_files(
         for name in names:
             if part := re.fullmatch(_PART, name):
                 yield _File(export, int(part[2]), folder, name)
-            elif name.startswith(HIDING_PREFIXES):
+            elif name.startswith(_HIDING_PREFIXES):
                 copy = _File(export, 0, Folder(spark, new_folder(spark, "unhidden")), "export.csv")
                 folder.copy(name, copy.folder, copy.name)
                 yield copy

@@ -8,14 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from emberline.operators.validation import is_rejected, is_valid, with_time
 from emberline.plans.feature_tables import catch_up_features
 from emberline.plans.raw_load import FILES_PER_COMMIT, RAW_LAYOUT, load_exports, with_month
-from emberline.sources.exports import (
-    HIDING_PREFIXES,
-    Exports,
-    export_of,
-    list_exports,
-    watch_exports,
-)
-from emberline.sources.folders import Folder
+from emberline.sources.exports import Exports, arrived_exports, watch_exports
 from emberline.sources.tables import BatchMark, Layout, Table
 from emberline.streaming.batches import for_each_batch
 
@@ -70,18 +63,11 @@ def route_detections(detections: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def _storer(raw: Table, watched_folder: str) -> Callable[[DataFrame, BatchMark], None]:
-    """Build the step that stores the exports of a micro-batch of paths.
-
-    One part brings in its whole export. Spark announces no file with a hidden name, so such exports
-    go with the next batch that there is.
-    """
+    """Build the step that stores the unfinished exports of a micro-batch of paths, each whole."""
 
     def store(arrivals: DataFrame, mark: BatchMark) -> None:
-        spark = arrivals.sparkSession
-        folder, files = Folder(spark, watched_folder), list_exports(spark, watched_folder)
-        announced = {export_of(folder.name_of(file.path)) for file in arrivals.collect()}
-        due = [name for name in files if name in announced or name.startswith(HIDING_PREFIXES)]
-        if names := raw.unfinished(due):
+        spark, files = arrivals.sparkSession, arrived_exports(arrivals, watched_folder)
+        if names := raw.unfinished(files):
             exports = Exports.from_listing(spark, watched_folder, {n: files[n] for n in names})
             raw.append(with_month(exports.detections()), source_files=names, batch=mark)
 

@@ -45,6 +45,7 @@ def test_stream_records_and_export(spark, tmp_path, run):
     )
     run("watch-detections alerts @inbox @job")
     run("add-records @job/alerts @records --actor ranger")
+    run("compact @records")
     run("export-json @records @json")
     exported = spark.read.json(f"{tmp_path}/json").select("frp", "created_by")
     assert [tuple(row) for row in exported.collect()] == [(660, "ranger")]
