@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DICTIONARY = "parquet.enable.dictionary"
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -50,5 +51,8 @@ def stage(rows: DataFrame) -> DataFrame:
     need, and it tells the planner its true size.
     """
     folder = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    # Dictionaries of numbers take long to build, which a short-lived table never repays.
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    options = {_DICTIONARY: False} | {f"{_DICTIONARY}#{name}": True for name in texts}
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
