@@ -6,7 +6,7 @@ settled in two sweeps that together miss no connection between their members.
 1. Each bucket's most typical member is its pivot. The buckets of one pivot are its neighbourhood,
    and all members are compared with the pivot. This connects nearly all of a group.
 2. Members that are still outside their pivot's component are compared with the rest of the
-   neighbourhood, unless too many of their shingles occur nowhere else for any link to be possible.
+   neighbourhood, unless too few of their shingles occur in other components for a link to exist.
 
 Both sweeps work on tiles of bounded size, so no bucket or group has to fit into a task.
 """
@@ -38,12 +38,13 @@ def find_near_duplicates(
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     originals = stage(
         linkable.groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature")
+            F.min("doc_id").alias("doc_id"),
+            F.any_value("signature").alias("signature"),
+            F.count("*").alias("n_copies"),
         )
     )
-    copies = linkable.selectExpr("digest", "doc_id AS a").join(
-        originals.selectExpr("digest", "doc_id AS b"), "digest"
-    )
+    copied = originals.where("n_copies > 1").selectExpr("digest", "doc_id AS b")
+    copies = look_up(linkable.selectExpr("digest", "doc_id AS a"), copied, ["digest"], "inner")
     near = _near_links(texts, originals, similarity, block_shingles)
     components = star_components(copies.select("a", "b").union(near))
     return _with_component(sketches, components, "doc_id", "component_id").selectExpr(
@@ -87,15 +88,18 @@ def _near_links(
     )
     members = neighbours.join(sets.select("doc_id", "set_id", "n_shingles"), "doc_id")
 
-    def compare(chosen: DataFrame) -> DataFrame:
-        tiles = _tiles(stage(chosen), sets, block_shingles).groupBy("pivot", "left", "right")
+    def compare(chosen: DataFrame, their_sets: DataFrame) -> DataFrame:
+        tiles = _tiles(stage(chosen), their_sets, block_shingles).groupBy("pivot", "left", "right")
         return tiles.applyInArrow(lambda tile: confirm_links(similarity, tile), "a long, b long")
 
     unconnected = members.selectExpr(
         "*", "doc_id AS component", "n_shingles AS sharable", "doc_id = pivot AS probes"
     )
-    components = star_components(compare(unconnected))
-    late_links = compare(_unsettled(members, sets, components, similarity))
+    components = star_components(compare(unconnected, sets))
+
+    divided = stage(_in_divided_neighbourhoods(members, components))
+    contested = stage(sets.join(divided.select("set_id", "component").distinct(), "set_id"))
+    late_links = compare(_hopeful(divided, contested, similarity), contested)
     return components.toDF("a", "b").union(late_links)
 
 
@@ -114,42 +118,43 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
     return members.join(pivots, "bucket").select("pivot", "doc_id").distinct()
 
 
-def _unsettled(
-    members: DataFrame, sets: DataFrame, components: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Keep the members that may yet be linked to a neighbour in another component."""
-    labelled = _with_component(members.where("doc_id != pivot"), components, "doc_id", "component")
-    divided = stage(_in_divided_neighbourhoods(stage(labelled), components))
-    n_unique = (
-        sets.join(divided, "set_id", "left_semi")
-        .select("set_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("set_id")
-        .agg(F.count("*").alias("n_unique"))
-    )
-    sharable, size = F.col("sharable"), F.col("n_shingles")
-    # The best case is a partner that has all the sharable shingles and as few others as can be.
-    hopeful = (
-        divided.join(n_unique, "set_id", "left")
-        .withColumn("sharable", F.expr("n_shingles - coalesce(n_unique, 0)"))
-        .where(similarity.is_reached(sharable, size, F.greatest(sharable, "smallest")))
-    )
-    return hopeful.selectExpr(*labelled.columns, "sharable", "component != home AS probes")
-
-
 def _in_divided_neighbourhoods(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Keep neighbourhoods of several components; add the pivot's and the ``smallest`` set size."""
+    """Keep the neighbourhoods that span several components, without their settled pivots.
+
+    Adds each member's ``component``, the pivot's as ``home``, and the ``smallest`` set size there.
+    """
+    others = members.where("doc_id != pivot")
+    labelled = stage(_with_component(others, components, "doc_id", "component"))
     divided = (
-        members.groupBy("pivot")
+        labelled.groupBy("pivot")
         .agg(
             F.min("n_shingles").alias("smallest"),
             (F.min("component") != F.max("component")).alias("is_divided"),
         )
         .where("is_divided")
     )
-    return members.join(stage(_with_component(divided, components, "pivot", "home")), "pivot")
+    return labelled.join(stage(_with_component(divided, components, "pivot", "home")), "pivot")
+
+
+def _hopeful(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keep the members with enough ``sharable`` shingles, which another component has too.
+
+    This takes linear time, and clears away the crowds that only have a passage in common.
+    """
+    shingles = sets.select("set_id", "component", F.explode("shingles").alias("shingle"))
+    crossing = stage(
+        shingles.groupBy("shingle")
+        .agg((F.min("component") != F.max("component")).alias("crosses"))
+        .where("crosses")
+    )
+    counts = shingles.join(crossing, "shingle", "left_semi").groupBy("set_id").count()
+    sharable, size = F.col("sharable"), F.col("n_shingles")
+    # The best case is a partner that has all the sharable shingles and as few others as can be.
+    return (
+        members.join(counts.toDF("set_id", "sharable"), "set_id")
+        .where(similarity.is_reached(sharable, size, F.greatest(sharable, "smallest")))
+        .selectExpr("* EXCEPT (smallest, is_divided, home)", "component != home AS probes")
+    )
 
 
 def _tiles(members: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:

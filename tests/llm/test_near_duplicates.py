@@ -4,13 +4,21 @@ import random
 
 import duckdb
 
-from emberline.llm import queries, queries_sql
+from emberline.llm import near_duplicates, queries, queries_sql
 from emberline.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from emberline.llm.stars import star_components
 from emberline.tuning import BROADCAST_BYTES
 from tests.comparison import assert_same_rows, assert_same_table
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, document, frame, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    ODD_TEXTS,
+    document,
+    frame,
+    numbered,
+    prose,
+    with_clashing_columns,
+)
 
 
 def edited(text, edits, draw):
@@ -45,6 +53,20 @@ def test_crowded_buckets_around_the_threshold_lose_no_link(spark, configure):
     assert_same_rows(found.collect(), brute_force.near_duplicate_groups(by_id))
 
 
+def test_groups_that_only_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    tiled, tiles = [], near_duplicates._tiles
+
+    def counting_tiles(members, *rest):
+        tiled.append(members.count())
+        return tiles(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counting_tiles)
+    texts = [f"{prose(3, 70)} {prose(100 + n // 2, 40)} {n}" for n in range(400)]
+    found = find_near_duplicates(frame(spark, numbered(texts))).select("doc_id", "component_id")
+    assert_same_rows(found.collect(), [(n, n - n % 2) for n in range(400)])
+    assert tiled[0] >= 400 and tiled[1] == 0
+
+
 def test_one_row_of_each_group_stays(spark):
     copies = [document(500, ODD_TEXTS[-1] + " more"), document(501, prose(101, 40).upper())]
     versions = [document(600, prose(6, 30)), document(600, "z"), document(601, "Z")]
