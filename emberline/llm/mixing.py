@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.llm.texts import whole_text
+from emberline.operators.joins import look_up
 from emberline.operators.running import SUM, with_running
 from emberline.workspace import stage
 
@@ -83,17 +84,15 @@ def resample(docs: DataFrame, weights: Weights, max_repeats: int = 3, seed: int
 
     Rows with the same id, source and text get the same number of copies.
     """
-    copies = stage(
+    copies = (
         mix_sources(docs, weights, max_repeats, seed=seed)
         .documents.groupBy("draw")
         .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("copies"))
         .where("copies > 0")
     )
-    return (
-        docs.select(F.struct("*").alias("document"), _draw(seed).alias("draw"))
-        .join(copies, "draw")
-        .select(F.inline(F.array_repeat("document", F.col("copies"))))
-    )
+    rows = docs.select(F.struct("*").alias("document"), _draw(seed).alias("draw"))
+    repeated = F.array_repeat("document", F.col("copies"))
+    return look_up(rows, copies, ["draw"], "inner").select(F.inline(repeated))
 
 
 def schedule(sources: DataFrame) -> DataFrame:
