@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The working arrays of a task are several times the size of the text that it holds at once.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 # What a row counts for besides its text, so that a shard of tiny texts is bounded too.
 _ROW_BYTES = 256
@@ -33,6 +33,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunk_slices(pc.binary_length(batch["text"])):
             yield batch[rows]
+            _release_memory()
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], result: str, text: Column | str) -> Column:
@@ -42,6 +43,7 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result: str, text: Colum
         for texts in batches:
             for rows in chunk_slices(pc.binary_length(texts)):
                 yield function(texts[rows])
+                _release_memory()
 
     # The mark stops Spark from running the function a second time for a filter on its result.
     return F.arrow_udf(apply, result).asNondeterministic()(whole_text(text))
@@ -62,3 +64,8 @@ def count_shards(docs: DataFrame, shard_bytes: int) -> int:
     """Measure into how many parts the documents must go for each to hold ``shard_bytes``."""
     total = docs.select(F.sum(F.octet_length(whole_text()) + _ROW_BYTES)).first()[0]
     return math.ceil((total or 1) / shard_bytes)
+
+
+def _release_memory() -> None:
+    """Hand back what Arrow has freed, which a long-lived worker would otherwise keep."""
+    pa.default_memory_pool().release_unused()
