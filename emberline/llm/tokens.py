@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from emberline.llm.texts import list_array
-from emberline.llm.words import Words
+from emberline.llm.words import Words, index_in_many
 
 # Columns named ``ids`` hold token ids as bytes of this type.
 ID_TYPE = np.dtype("<u4")
@@ -104,10 +104,13 @@ class _Memory:
         self._words, self._ids = pa.array([""]), pa.array([b""])
 
     def ids_of(self, words: pa.Array, encode: Callable[[Sequence[str]], pa.Array]) -> pa.Array:
-        n_known = len(self._words) if len(self._words) <= _REMEMBERED_WORDS else 1
-        # A dictionary lists values as they first occur, so the known words keep their places.
-        both = pa.concat_arrays([self._words[:n_known], words]).dictionary_encode()
-        new = batched(both.dictionary[n_known:].to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        self._words = both.dictionary
-        self._ids = pa.concat_arrays([self._ids[:n_known], *map(encode, new)])
-        return self._ids.take(both.indices[n_known:])
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._words, self._ids = self._words[:1], self._ids[:1]
+        wanted = words.dictionary_encode()
+        places = index_in_many(wanted.dictionary, self._words)
+        new = wanted.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        calls = batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *map(encode, calls)])
+        return self._ids.take(places[wanted.indices])

@@ -93,3 +93,15 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 def index_in(values: pa.Array, known: pa.Array) -> np.ndarray:
     """Find each value's place among the ``known`` ones, or -1."""
     return pc.index_in(values, value_set=known).fill_null(-1).to_numpy()
+
+
+def index_in_many(values: pa.Array, known: pa.Array) -> np.ndarray:
+    """Do as :func:`index_in` for distinct values among far more, distinct ``known`` ones.
+
+    Only the values go into a hash table, which is therefore small and quick to build.
+    """
+    matches = index_in(known, values)
+    found = np.flatnonzero(matches >= 0)
+    places = np.full(len(values), -1)
+    places[matches[found]] = found
+    return places

@@ -9,6 +9,7 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
+from emberline.llm import tokens
 from emberline.llm.queries import word_vocabulary
 from emberline.llm.texts import chunk_slices
 from emberline.llm.tokens import Encoder, Vocabulary
@@ -55,6 +56,14 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text():
         assert encoder.encode(pa.array(chosen)) == [brute_force.token_bytes(t) for t in chosen]
 
 
+def test_forgetting_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
+    texts, encoder = jumbled_texts(600)[len(ODD_TEXTS) :], Encoder(word_vocabulary())
+    for start in range(0, len(texts), 20):
+        chosen = texts[start : start + 40]
+        assert encoder.encode(pa.array(chosen)) == [brute_force.token_bytes(t) for t in chosen]
+
+
 def test_a_tokenizer_that_minds_spaces_and_case_gets_whole_texts():
     path, texts = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), jumbled_texts(200)
     tokenizer = Tokenizer.from_file(str(path))
