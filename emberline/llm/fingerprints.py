@@ -5,16 +5,14 @@ length for which two places agree follows by binary search. Hashes are taken mod
 unrelated spans collide about once in 2^93 comparisons; they are no defence against forged texts.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from emberline.llm.texts import chunk_slices, map_texts, struct_array, whole_text
+from emberline.llm.texts import map_texts, struct_array, whole_text
 
 _PRIMES = np.array([[2_147_483_647], [2_147_483_629], [2_147_483_587]], np.uint64)
 _BASES = (1_103_515_245, 1_664_525_013, 1_812_433_253)
@@ -108,7 +106,7 @@ def compare_texts(text: Column | str, **others: Column | str) -> Column:
 
     comparison = "struct<fingerprint: string, prefix: bigint, suffix: bigint, likeness: double>"
     result = ", ".join(["fingerprint: string", *(f"{name}: {comparison}" for name in names)])
-    return _map_rows(compare, f"struct<{result}>", [text, *others.values()])
+    return map_texts(compare, f"struct<{result}>", text, *others.values())
 
 
 def common_extension(
@@ -128,25 +126,7 @@ def common_extension(
         return pa.array(hashes.extensions(*(hashes.starts + offsets).reshape(2, -1), limits))
 
     places = [start.cast("bigint"), other_start.cast("bigint")]
-    return _map_rows(extend, "bigint", [text, other_text], places)
-
-
-def _map_rows(
-    function: Callable[..., pa.Array],
-    result: str,
-    texts: Sequence[Column | str],
-    numbers: Sequence[Column] = (),
-) -> Column:
-    """Apply a function to chunks of rows that have several texts each."""
-    n_texts = len(texts)
-
-    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for columns in batches:
-            sizes = np.sum([pc.binary_length(column) for column in columns[:n_texts]], axis=0)
-            for rows in chunk_slices(sizes):
-                yield function(*(column[rows] for column in columns))
-
-    return F.arrow_udf(apply, result).asNondeterministic()(*map(whole_text, texts), *numbers)
+    return map_texts(extend, "bigint", text, other_text, numbers=places)
 
 
 def _powers(exponent: int, count: int) -> np.ndarray:

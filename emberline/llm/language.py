@@ -5,7 +5,6 @@ word adds the mean log frequency of its longest known n-grams. See Jauhiainen et
 "HeLI, a word-based backoff method for language identification" (2016).
 """
 
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.texts import list_array, map_texts, struct_array, text_chunks, whole_text
+from emberline.llm.texts import Batches, list_array, map_chunks, map_texts, struct_array, whole_text
 from emberline.llm.words import Words, index_in
 from emberline.operators.joins import Lookup
 from emberline.workspace import stage
@@ -57,7 +56,7 @@ def fit_languages(
     """
     labelled = docs.where("lang IS NOT NULL").select("lang", whole_text().alias("text"))
     words = stage(
-        labelled.mapInArrow(_count_words, "lang string, feature string, uses bigint")
+        map_chunks(labelled, _count_words, "lang string, feature string, uses bigint")
         .groupBy("lang", F.lit(_WHOLE_WORD).alias("order"), "feature")
         .agg(F.sum("uses").alias("uses"))
     )
@@ -93,8 +92,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return docs.where(F.exists(found, lambda it: (it["n_words"] > 0) & (it["score"] >= least)))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+def _count_words(chunks: Batches) -> Batches:
+    for chunk in chunks:
         words, languages = Words.of_letters(chunk["text"]), chunk["lang"].dictionary_encode()
         by_language, uses = words._replace(
             rows=languages.indices.to_numpy().astype(np.int64)[words.rows]

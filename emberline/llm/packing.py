@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.texts import chunk_slices, count_shards, text_chunks, whole_text
+from emberline.llm.texts import Batches, chunk_slices, count_shards, map_chunks, whole_text
 from emberline.llm.tokens import ID_TYPE, Encoder, Vocabulary
 
 Rule = Literal["residual_norm", "dot_product"]
@@ -63,7 +63,7 @@ def pack_documents(
         # With a full order, a task that is run again builds the same sequences.
         .sortWithinPartitions("doc_id", "text")
     )
-    return shards.mapInArrow(partial(_pack_shard, vocabulary, capacity, weights, rule), _PIECES)
+    return map_chunks(shards, partial(_pack_shard, vocabulary, capacity, weights, rule), _PIECES)
 
 
 def join_pieces(pieces: DataFrame) -> DataFrame:
@@ -112,13 +112,9 @@ def best_fit(
 
 
 def _pack_shard(
-    vocabulary: Vocabulary,
-    capacity: Resources,
-    weights: Resources,
-    rule: Rule,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    pieces = list(_cut(batches, Encoder(vocabulary), int(capacity.tokens)))
+    vocabulary: Vocabulary, capacity: Resources, weights: Resources, rule: Rule, chunks: Batches
+) -> Batches:
+    pieces = list(_cut(chunks, Encoder(vocabulary), int(capacity.tokens)))
     lengths = np.array([len(ids) // ID_TYPE.itemsize for _, _, ids in pieces], np.int64)
     sequences, offsets = best_fit(lengths, capacity, weights, rule)
     first_sequence = TaskContext.get().partitionId() << 32
@@ -141,11 +137,11 @@ def _pack_shard(
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], encoder: Encoder, tokens: int
+    chunks: Batches, encoder: Encoder, tokens: int
 ) -> Iterator[tuple[int | None, int, bytes]]:
     """Yield the document id, number and token ids of every piece."""
     step = tokens * ID_TYPE.itemsize
-    for chunk in text_chunks(batches):
+    for chunk in chunks:
         for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
             for number, start in enumerate(range(0, len(ids), step)):
                 yield doc_id, number, ids[start : start + step]

@@ -1,21 +1,27 @@
 """Handing whole texts to Arrow functions, in portions of bounded size."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The working arrays of a task are several times the size of the text that it holds at once.
 CHUNK_BYTES = 2 * 2**20
 
+# Spark ends a batch only after the row that fills it, so this is a little less than four chunks.
+BATCH_BYTES = 8_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # What a row counts for besides its text, so that a shard of tiny texts is bounded too.
 _ROW_BYTES = 256
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """Read a text as valid UTF-8, with null as empty."""
@@ -28,25 +34,41 @@ def chunk_slices(sizes: pa.Array | np.ndarray, limit: int = CHUNK_BYTES) -> list
     return [slice(start, end) for start, end in pairwise([0, *cuts, len(sizes)]) if start < end]
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches that have a ``text`` column into chunks."""
-    for batch in batches:
-        for rows in chunk_slices(pc.binary_length(batch["text"])):
-            yield batch[rows]
-            _release_memory()
+def map_chunks(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Pass each partition of rows with a ``text`` that is not null through a function of chunks."""
+
+    def chunks(batches: Batches) -> Batches:
+        for batch in batches:
+            for run in chunk_slices(pc.binary_length(batch["text"])):
+                yield batch[run]
+                _release_memory()
+
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(chunks(batches)), schema)
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], result: str, text: Column | str) -> Column:
-    """Apply a function from an array of texts to one value of type ``result`` for each."""
+def map_texts(
+    function: Callable[..., pa.Array],
+    result: str,
+    *texts: Column | str,
+    numbers: Sequence[Column] = (),
+) -> Column:
+    """Apply a function from arrays of texts, and then of numbers, to one ``result`` per row."""
+    n_texts = len(texts)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in chunk_slices(pc.binary_length(texts)):
-                yield function(texts[rows])
+        for batch in batches:
+            columns = batch.flatten()
+            sizes = np.sum([pc.binary_length(column) for column in columns[:n_texts]], axis=0)
+            for run in chunk_slices(sizes):
+                yield function(*(column[run] for column in columns))
                 _release_memory()
 
+    _bound_batches(SparkSession.active())
+    inputs = [*map(whole_text, texts), *numbers]
+    row = F.struct(*(column.alias(f"input_{n}") for n, column in enumerate(inputs)))
     # The mark stops Spark from running the function a second time for a filter on its result.
-    return F.arrow_udf(apply, result).asNondeterministic()(whole_text(text))
+    return F.arrow_udf(apply, result).asNondeterministic()(row)
 
 
 def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
@@ -66,6 +88,15 @@ def count_shards(docs: DataFrame, shard_bytes: int) -> int:
     return math.ceil((total or 1) / shard_bytes)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few chunks at a time, unless the session names its own limit.
+
+    Every running task holds its batch several times over, outside the heap of the JVM.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def _release_memory() -> None:
     """Hand back what Arrow has freed, which a long-lived worker would otherwise keep."""
     pa.default_memory_pool().release_unused()

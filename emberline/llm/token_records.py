@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.llm.texts import chunk_slices, count_shards, text_chunks, whole_text
+from emberline.llm.texts import Batches, chunk_slices, count_shards, map_chunks, whole_text
 from emberline.llm.tokens import ID_TYPE, Encoder, Vocabulary
 from emberline.sources.folders import Folder, literal_path
 from emberline.workspace import stage
@@ -59,12 +59,13 @@ def write_records(
     rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     # The last key lets even identical rows spread over several shards.
     order = ("doc_id", F.xxhash64("text"), "origin")
-    written = stage(
+    shards = (
         rows.withColumn("origin", F.spark_partition_id())
         .repartitionByRange(n_shards, *order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_write_shard, vocabulary, target.child("records")), _SHARD_INDEX)
     )
+    write = partial(_write_shard, vocabulary, target.child("records"))
+    written = stage(map_chunks(shards, write, _SHARD_INDEX))
     # This window sees one row per file.
     earlier_shards = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shard_starts = (
@@ -141,9 +142,7 @@ def _file_system(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", path))
 
 
-def _write_shard(
-    vocabulary: Vocabulary, folder: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _write_shard(vocabulary: Vocabulary, folder: str, chunks: Batches) -> Batches:
     """Write one file, and yield its index with ``start`` counted from the file's first token."""
     encoder, shard = Encoder(vocabulary), TaskContext.get().partitionId()
     width = 2 if encoder.largest_id < 2**16 else 4
@@ -152,7 +151,7 @@ def _write_shard(
     files.create_dir(path)
     tokens_written = 0
     with files.open_output_stream(f"{path}/{name}") as file:
-        for chunk in text_chunks(batches):
+        for chunk in chunks:
             encoded = encoder.encode(chunk["text"])
             records = [
                 frame(_serialize(doc_id, ids, width))
@@ -174,7 +173,7 @@ def _write_shard(
             yield pa.record_batch(index)
 
 
-def _fetch(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch(folder: str, batches: Batches) -> Batches:
     files, path = _file_system(folder)
     for batch in batches:
         for rows in chunk_slices(batch["n_bytes"]):

@@ -8,7 +8,6 @@ non-negative risk estimator" (2017).
 Features are the densities of words and of their beginnings, which carry over to other inflections.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -18,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.texts import list_array, map_texts, struct_array, text_chunks, whole_text
+from emberline.llm.texts import Batches, list_array, map_chunks, map_texts, struct_array, whole_text
 from emberline.llm.words import Words, index_in
 from emberline.workspace import stage
 
@@ -153,7 +152,7 @@ def _select_features(sample: DataFrame, max_features: int) -> pa.Array:
     sums = "feature string, toxic_texts double, in_toxic double, in_unlabelled double"
     expected = (F.sum("in_unlabelled") + 1) * (n_toxic / max(n_unlabelled, 1))
     best = (
-        sample.mapInArrow(_sum_densities, sums)
+        map_chunks(sample, _sum_densities, sums)
         .groupBy("feature")
         .agg(
             F.sum("toxic_texts").alias("texts"),
@@ -168,8 +167,8 @@ def _select_features(sample: DataFrame, max_features: int) -> pa.Array:
     return best.toArrow()["feature"].combine_chunks()
 
 
-def _sum_densities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+def _sum_densities(chunks: Batches) -> Batches:
+    for chunk in chunks:
         words = Words.of_letters(chunk["text"])
         features = _features_of(words.vocabulary).drop_null().unique()
         matrix = _densities(words, features)
