@@ -115,7 +115,7 @@ def _pack_shard(
     vocabulary: Vocabulary, capacity: Resources, weights: Resources, rule: Rule, chunks: Batches
 ) -> Batches:
     pieces = list(_cut(chunks, Encoder(vocabulary), int(capacity.tokens)))
-    lengths = np.array([len(ids) // ID_TYPE.itemsize for _, _, ids in pieces], np.int64)
+    lengths = np.array([len(ids) for _, _, ids in pieces], np.int64)
     sequences, offsets = best_fit(lengths, capacity, weights, rule)
     first_sequence = TaskContext.get().partitionId() << 32
 
@@ -129,7 +129,7 @@ def _pack_shard(
                 "piece": np.array(numbers, np.int32),
                 "start": np.array(numbers, np.int64) * int(capacity.tokens),
                 "length": lengths[rows],
-                "ids": pa.array(ids, pa.binary()),
+                "ids": pa.array([own.astype(ID_TYPE).tobytes() for own in ids], pa.binary()),
                 "sequence_id": first_sequence + sequences[rows],
                 "offset": offsets[rows],
             }
@@ -138,10 +138,10 @@ def _pack_shard(
 
 def _cut(
     chunks: Batches, encoder: Encoder, tokens: int
-) -> Iterator[tuple[int | None, int, bytes]]:
-    """Yield the document id, number and token ids of every piece."""
-    step = tokens * ID_TYPE.itemsize
+) -> Iterator[tuple[int | None, int, np.ndarray]]:
+    """Yield the document id, number and token ids of every piece, the ids in their compact type."""
     for chunk in chunks:
-        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
-            for number, start in enumerate(range(0, len(ids), step)):
-                yield doc_id, number, ids[start : start + step]
+        for doc_id, encoded in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
+            ids = np.frombuffer(encoded, ID_TYPE).astype(encoder.compact_type)
+            for number, start in enumerate(range(0, len(ids), tokens)):
+                yield doc_id, number, ids[start : start + tokens]

@@ -145,7 +145,7 @@ def _file_system(path: str) -> tuple[FileSystem, str]:
 def _write_shard(vocabulary: Vocabulary, folder: str, chunks: Batches) -> Batches:
     """Write one file, and yield its index with ``start`` counted from the file's first token."""
     encoder, shard = Encoder(vocabulary), TaskContext.get().partitionId()
-    width = 2 if encoder.largest_id < 2**16 else 4
+    width = encoder.compact_type.itemsize
     name = f"{shard:08d}-{uuid.uuid4().hex}.bin"
     files, path = _file_system(folder)
     files.create_dir(path)

@@ -43,6 +43,8 @@ class Encoder:
     A tokenizer that treats words one by one and marks their ends is given each distinct word only
     once, which is several times faster. Plain words like ``Rain,`` are even cut into ``rain`` and
     ``,`` here, and go straight to its model. All other tokenizers get the whole texts.
+
+    ``compact_type`` holds every id, in two bytes if the vocabulary allows it.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -51,14 +53,15 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end = np.array([vocabulary.end_id], ID_TYPE).tobytes()
         tokens = self._tokenizer.get_vocab()
-        self.largest_id: int = max(*tokens.values(), vocabulary.end_id)
+        largest_id = max(*tokens.values(), vocabulary.end_id)
+        self.compact_type = np.dtype("<u2") if largest_id < 2**16 else ID_TYPE
 
         self._bare = Tokenizer(self._tokenizer.model)
         at_spaces = pre_tokenizers.WhitespaceSplit()
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._bare.pre_tokenizer = pre_tokenizers.Sequence([at_spaces, as_bytes])
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
-        self._ends_a_word = np.zeros(self.largest_id + 1, bool)
+        self._ends_a_word = np.zeros(largest_id + 1, bool)
         self._ends_a_word[[tokens[token] for token in tokens if token.endswith(suffix)]] = True
 
         self._stems, self._endings, self._others = _Memory(), _Memory(), _Memory()
