@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.llm.texts import Batches, list_array, map_chunks, map_texts, struct_array, whole_text
-from emberline.llm.words import Words, index_in
+from emberline.llm.words import Words, index_in, index_in_many
 from emberline.operators.joins import Lookup
 from emberline.workspace import stage
 
@@ -164,7 +164,7 @@ def _word_gains(model: LanguageModel, vocabulary: pa.Array) -> np.ndarray:
 def _known_features(words: pa.Array, known: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """List the known features of one order as the word that has each and its place in ``known``."""
     if order == _WHOLE_WORD:
-        places = index_in(words, known)
+        places = index_in_many(words, known)
         return np.flatnonzero(places >= 0), places[places >= 0]
 
     # No feature holds a line break, so an n-gram that runs from one word into the next is unknown.
