@@ -275,20 +275,29 @@ def _if_any(text: Column, characters: str, spans: Column) -> Column:
 
 
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    reach = F.lit(_CONTEXT_CHARACTERS)
-    context = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
-
-    def mentions(words: Sequence[str]) -> Column:
-        return context.rlike(rf"(?i)(?<!\pL)(?:{'|'.join(words) or '(?!)'})(?!\pL)").cast("int")
+    """Adjust a recognizer's score by the words around a span.
 
+    A doubting word does not count as part of an address or host name, nor against a span that a
+    supporting word directly announces.
+    """
+    reach = F.lit(_CONTEXT_CHARACTERS)
+    lead_in = F.right(before, reach)
+    context = F.concat_ws(" ", lead_in, F.left(after, reach))
+    support = _any_word(recognizer.supporting_words)
+    doubt = rf"(?<!@|\w\.){_any_word(_DOUBTING_WORDS)}(?!@|\.\w)"
+    is_doubted = context.rlike(doubt) & ~lead_in.rlike(rf"{support}\PL*\z")
     score = (
         recognizer.score
-        + _SUPPORT_BONUS * mentions(recognizer.supporting_words)
-        - _DOUBT_PENALTY * mentions(_DOUBTING_WORDS)
+        + _SUPPORT_BONUS * context.rlike(support).cast("int")
+        - _DOUBT_PENALTY * is_doubted.cast("int")
     )
     return F.round(F.least(score, F.lit(1.0)), 2)
 
 
+def _any_word(words: Sequence[str]) -> str:
+    return rf"(?<!\pL)(?i:{'|'.join(words) or '(?!)'})(?!\pL)"
+
+
 def _without_covered(spans: Column, primary_kinds: Sequence[str]) -> Column:
     def uncovered(reached: Column) -> Column:
         return F.filter(

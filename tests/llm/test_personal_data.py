@@ -85,6 +85,18 @@ def test_checksums_and_context_decide(spark):
     assert masked(spark, cases) == [after or before for before, after in cases.items()]
 
 
+def test_a_stray_doubting_word_leaves_nothing_unmasked(spark):
+    key = "0a1b2c3d" * 5
+    cases = {
+        f'someone@example.com token = "{key}"': '<EMAIL> token = "<SECRET>"',
+        f'For example, api_key: "{key}"': 'For example, api_key: "<SECRET>"',
+        "order@shop.example or 555-555-0100": "<EMAIL> or <NANP>",
+        "555-555-0100, see example.org": "<NANP>, see example.org",
+        f"the key change is commit {key}": None,
+    }
+    assert masked(spark, cases) == [after or before for before, after in cases.items()]
+
+
 def test_context_words_move_the_score(spark):
     docs = frame(spark, numbered(["server 10.0.0.1", "10.0.0.1", "10.0.0.1 is the Version"]))
     scores = [row[0][0].score for row in docs.select(find_personal_data()).collect()]
