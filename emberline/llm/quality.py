@@ -27,6 +27,7 @@ MEASURES = (
     "n_dup_lines",
     "n_repeat_words",
     "n_capital_words",
+    "n_echo_words",
 )
 
 # Each rule is the condition on the measures under which a text fails it.
@@ -35,6 +36,7 @@ RULES = {
     "repetitive": "100 * n_repeat_words > 30 * n_words",
     "full_of_symbols": "100 * n_symbols > 25 * n_words",
     "shouting": "100 * n_capital_words > 50 * n_words",
+    "stuttering": "100 * n_echo_words > 50 * n_words",
 }
 
 _SYMBOL = r"[#*$%&|<>]"
@@ -59,7 +61,8 @@ def measures_of(text: Column | str = "text") -> Column:
     """Measure a text, whose words are parted by ASCII white space. Without words, all is 0.
 
     ``n_dup_lines`` counts the lines with a word that equal an earlier line. ``n_repeat_words``
-    counts the words in any window of eight that the text holds more than once.
+    counts the words in any window of eight that the text holds more than once. ``n_echo_words``
+    counts the words that equal the one before, which shows runs too short to repeat a window.
     """
     fields = ", ".join(f"{name}: bigint" for name in MEASURES)
     return map_texts(_measure, f"struct<{fields}>", text)
@@ -125,6 +128,7 @@ def _measure(texts: pa.Array) -> pa.Array:
         "n_dup_lines": _count_duplicate_lines(texts),
         "n_repeat_words": _count_repeated_words(words),
         "n_capital_words": words.totals(pc.utf8_is_upper(words.vocabulary)),
+        "n_echo_words": _count_echoes(words),
     }
     return struct_array(**{name: values[name].astype(np.int64) for name in MEASURES})
 
@@ -136,6 +140,11 @@ def _count_duplicate_lines(texts: pa.Array) -> np.ndarray:
     return lines.totals(has_word) - first_uses.totals(has_word)
 
 
+def _count_echoes(words: Words) -> np.ndarray:
+    starts = words.window_starts(2)
+    return words.counts(starts[words.codes[starts] == words.codes[starts + 1]])
+
+
 def _count_repeated_words(words: Words) -> np.ndarray:
     starts = words.window_starts(REPEAT_WINDOW)
     # Adding the text's number keeps equal windows of different texts apart.
