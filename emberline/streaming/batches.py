@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.functions.times import month_start
 from emberline.sources.tables import BatchMark, Layout
+from emberline.workspace import temporary_stages
 
 # Spark sets this on the thread of a micro-batch. It stays the same across restarts.
 _STREAM_ID_PROPERTY = "sql.streaming.queryId"
@@ -17,11 +18,15 @@ _STREAM_ID_PROPERTY = "sql.streaming.queryId"
 def for_each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, BatchMark], None]
 ) -> DataStreamWriter:
-    """Send each micro-batch to ``handle``, which sees the last one again after a failure."""
+    """Send each micro-batch to ``handle``, which sees the last one again after a failure.
+
+    What it stages goes with the batch, so that a stream does not fill up the shared folder.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
-        handle(batch, BatchMark(stream_id or folder, batch_id))
+        with temporary_stages():
+            handle(batch, BatchMark(stream_id or folder, batch_id))
 
     return stream.writeStream.foreachBatch(on_batch).option(
         "checkpointLocation", f"{folder}/checkpoint"

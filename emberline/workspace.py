@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DICTIONARY = "parquet.enable.dictionary"
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Tell whether all tasks of the session run inside a single JVM."""
@@ -55,4 +60,20 @@ def stage(rows: DataFrame) -> DataFrame:
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     options = {_DICTIONARY: False} | {f"{_DICTIONARY}#{name}": True for name in texts}
     rows.write.options(**options).parquet(folder)
+    if removals := _removals.get():
+        spark = rows.sparkSession
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        files = made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        removals.callback(files.delete, made, True)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """When a block ends or fails, remove the tables that :func:`stage` has made in it.
+
+    Whatever is to outlive the block must be stored elsewhere. Other threads' tables are left alone.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
