@@ -82,6 +82,14 @@ def _is_ip(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255)
 
 
+def _is_ipv6(value: Column) -> Column:
+    """Accept eight groups, or three to seven around one ``::``. Fewer are common in source code."""
+    n_groups = F.size(F.array_remove(F.split(value, ":"), ""))
+    is_shortened = value.contains("::")
+    is_complete = F.when(is_shortened, n_groups.between(3, 7)).otherwise(n_groups == 8)
+    return is_complete & ~value.rlike("::.*::")
+
+
 def _is_iban(value: Column) -> Column:
     account = F.replace(value, F.lit(" "))
     return F.length(account).between(15, 34) & passes_mod_97(account)
@@ -133,6 +141,14 @@ RECOGNIZERS = (
         is_valid=_is_phone,
         primary=True,
     ),
+    Recognizer(
+        "ipv6",
+        r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+(?:::)?+(?!:?\w)",
+        telltale=":",
+        score=0.7,
+        supporting_words=("ip", "address", "host", "server", "client"),
+        is_valid=_is_ipv6,
+    ),
     Recognizer(
         "iban",
         r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)\b",
@@ -174,6 +190,13 @@ RECOGNIZERS = (
         supporting_words=("token", "key", "apikey", "secret", "password", "bearer"),
         is_valid=_is_secret,
     ),
+    Recognizer(
+        "private_key",
+        r"-----BEGIN ((?:[A-Z]++ )?PRIVATE KEY)-----[^-]++-----END \1-----",
+        telltale=r"\-",
+        score=1.0,
+        supporting_words=(),
+    ),
 )
 
 

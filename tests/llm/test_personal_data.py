@@ -97,6 +97,18 @@ def test_a_stray_doubting_word_leaves_nothing_unmasked(spark):
     assert masked(spark, cases) == [after or before for before, after in cases.items()]
 
 
+def test_ipv6_addresses_and_private_keys_are_masked_but_times_and_code_are_not(spark):
+    cases = {
+        "from 2001:db8:0:0:0:ff00:42:8329.": "from <IPV6>.",
+        "[2001:db8::1]:443 or 2001:db8:1::/48": "[<IPV6>]:443 or <IPV6>/48",
+        "at 12:30:45, a::b::c, abc::def, items[1::2], 1:2:3:4:5:6:7:8:9": None,
+        "-----BEGIN RSA PRIVATE KEY-----\nmadeUp\n-----END RSA PRIVATE KEY-----": "<PRIVATE_KEY>",
+        "-----BEGIN PRIVATE KEY-----\nmadeUp\n-----END PRIVATE KEY-----": "<PRIVATE_KEY>",
+        "-----BEGIN PUBLIC KEY-----\nmadeUp\n-----END PUBLIC KEY-----": None,
+    }
+    assert masked(spark, cases) == [after or before for before, after in cases.items()]
+
+
 def test_context_words_move_the_score(spark):
     docs = frame(spark, numbered(["server 10.0.0.1", "10.0.0.1", "10.0.0.1 is the Version"]))
     scores = [row[0][0].score for row in docs.select(find_personal_data()).collect()]
