@@ -1,6 +1,8 @@
 """Handing whole texts to Arrow functions, in portions of bounded size."""
 
+import ctypes
 import math
+import platform
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -43,8 +45,12 @@ def map_chunks(rows: DataFrame, function: Callable[[Batches], Batches], schema:
                 yield batch[run]
                 _release_memory()
 
+    def apply(batches: Batches) -> Batches:
+        yield from function(chunks(batches))
+        _shrink_worker()
+
     _bound_batches(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(chunks(batches)), schema)
+    return rows.mapInArrow(apply, schema)
 
 
 def map_texts(
@@ -63,6 +69,7 @@ def map_texts(
             for run in chunk_slices(sizes):
                 yield function(*(column[run] for column in columns))
                 _release_memory()
+        _shrink_worker()
 
     _bound_batches(SparkSession.active())
     inputs = [*map(whole_text, texts), *numbers]
@@ -100,3 +107,13 @@ def _bound_batches(spark: SparkSession) -> None:
 def _release_memory() -> None:
     """Hand back what Arrow has freed, which a long-lived worker would otherwise keep."""
     pa.default_memory_pool().release_unused()
+
+
+def _shrink_worker() -> None:
+    """After a task, also hand back what numpy and tokenizers have freed, which glibc holds on to.
+
+    Spark reuses the worker, so without this every later task starts from the largest before it.
+    """
+    _release_memory()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
