@@ -26,6 +26,22 @@ def connected_components(links: DataFrame, locality: str = "a") -> DataFrame:
     return _components(ordered, depth=0)
 
 
+def root_finder() -> Callable[[int, np.ndarray, np.ndarray], np.ndarray]:
+    """Build, for use in tasks, the search for the least node that each node is connected with."""
+
+    def least_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        root = np.arange(nodes, dtype=a.dtype)
+        while len(a):
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while not np.array_equal(root, grandparent := root[root]):
+                root = grandparent
+            apart = root[a] != root[b]
+            a, b = root[a[apart]], root[b[apart]]
+        return root
+
+    return least_connected
+
+
 def _components(links: DataFrame, depth: int) -> DataFrame:
     shrink = _shrinker(LINKS_PER_CHUNK.value(links.sparkSession), seed=depth)
     pieces = links.select("a", "b").mapInArrow(shrink, "node bigint, root bigint")
@@ -51,6 +67,7 @@ def _components(links: DataFrame, depth: int) -> DataFrame:
 
 def _shrinker(links_per_chunk: int, seed: int) -> Callable[[Batches], Batches]:
     """Build the task function. As a closure it runs on workers that lack this package."""
+    least_connected = root_finder()
 
     def find_roots(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in chunk])
@@ -60,15 +77,7 @@ def _shrinker(links_per_chunk: int, seed: int) -> Callable[[Batches], Batches]:
         scrambled = (scrambled ^ (scrambled >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
         _, first_seen, numbers = np.unique(scrambled, return_index=True, return_inverse=True)
         nodes, (a, b) = ends[first_seen], numbers.reshape(2, -1)
-
-        root = np.arange(len(nodes))
-        while len(a):
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(root, grandparent := root[root]):
-                root = grandparent
-            apart = root[a] != root[b]
-            a, b = root[a[apart]], root[b[apart]]
-        return pa.record_batch({"node": nodes, "root": nodes[root]})
+        return pa.record_batch({"node": nodes, "root": nodes[least_connected(len(nodes), a, b)]})
 
     def shrink(batches: Batches) -> Batches:
         chunk, size = [], 0

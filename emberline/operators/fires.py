@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.geo import is_on_globe
+from emberline.operators.density import cluster_small_groups
 from emberline.operators.joins import Lookup, look_up
 from emberline.operators.linking import CUBE, with_component, with_cube
 from emberline.operators.proximity import totals_within
 from emberline.schema import COORDINATES, DAY_KEY
-from emberline.workspace import materialize
+from emberline.tuning import GROUP_LIMIT
+from emberline.workspace import materialize, stage
 
 _POINT = ("hotspot_id", *DAY_KEY, *COORDINATES)
 
@@ -41,7 +43,20 @@ def cluster_fronts(valid: DataFrame, radius_km: float = 5.0, min_points: int = 4
     core points form a cluster, named by the lowest of their ids. A ``border`` point joins the
     lowest cluster that has a core point in its range, and the rest are ``noise``.
     """
-    points = materialize(with_cube(valid.where("municipio IS NOT NULL").select(*_POINT), radius_km))
+    points = stage(valid.where("municipio IS NOT NULL").select(*_POINT), compact=True)
+    is_crowded = F.col("count") > GROUP_LIMIT.value(valid.sparkSession)
+    crowded = Lookup(points.groupBy(*DAY_KEY).count().where(is_crowded), DAY_KEY)
+    if crowded.is_empty():
+        return cluster_small_groups(points, DAY_KEY, radius_km, min_points)
+    ordinary, in_crowds = (crowded.attach_to(points, how) for how in ("left_anti", "left_semi"))
+    return cluster_small_groups(ordinary, DAY_KEY, radius_km, min_points).union(
+        _cluster_crowded_days(in_crowds, radius_km, min_points)
+    )
+
+
+def _cluster_crowded_days(detections: DataFrame, radius_km: float, min_points: int) -> DataFrame:
+    """Cluster days of any size, so that no task meets one of them whole."""
+    points = materialize(with_cube(detections, radius_km))
 
     # A well-filled cube holds only core points, so neighbours are counted for the others alone.
     cube_key = [*DAY_KEY, *CUBE]

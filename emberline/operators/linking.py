@@ -11,16 +11,16 @@ Their other points are compared only where that could still join two different p
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.geo import AXES, longest_chord, position, vector_length
 from emberline.operators.cell_tree import cell_outline
 from emberline.operators.components import connected_components
-from emberline.operators.joins import look_up
+from emberline.operators.joins import look_up, look_up_few
 from emberline.operators.proximity import nearest_site
 from emberline.schema import COORDINATES
-from emberline.workspace import materialize
+from emberline.workspace import materialize, stage
 
 CUBE = ("cube_x", "cube_y", "cube_z")
 
@@ -28,8 +28,8 @@ CUBE = ("cube_x", "cube_y", "cube_z")
 _EDGE_PER_RADIUS = 0.999 / math.sqrt(3)
 
 # Cubes find their neighbours within blocks, and their links are first solved within regions.
-_CUBES_PER_BLOCK = 8
-_CUBES_PER_REGION = 256
+_CUBES_PER_BLOCK = 12
+_BLOCKS_PER_REGION = 21
 
 
 def with_cube(detections: DataFrame, radius_km: float) -> DataFrame:
@@ -47,17 +47,17 @@ def with_component(
     differ by at most ``days_apart``. Keys and coordinates must not be null.
     """
     cube_key = [*keys, "data", *CUBE]
-    points = materialize(with_cube(detections, radius_km))
-    cubes = materialize(
-        points.groupBy(*cube_key).agg(F.min("hotspot_id").alias("node"), *cell_outline())
-    )
-    neighbours = materialize(_neighbouring_cubes(cubes, keys, radius_km, days_apart))
+    points = stage(with_cube(detections, radius_km).drop(*AXES), compact=True)
+    by_cube = points.withColumns(position()).groupBy(*cube_key)
+    cubes = materialize(by_cube.agg(F.min("hotspot_id").alias("node"), *cell_outline()))
+    neighbours = stage(_neighbouring_cubes(cubes, keys, radius_km, days_apart), compact=True)
 
     pieces = connected_components(neighbours.where("is_linked"), locality="region")
-    cubes = materialize(
+    cubes = stage(
         cubes.join(pieces, "node", "left").selectExpr(
             *cube_key, "node", "coalesce(component, node) AS piece"
-        )
+        ),
+        compact=True,
     )
     joined_pieces = connected_components(
         _links_between_pieces(points, cubes, neighbours.where("NOT is_linked"), cube_key, radius_km)
@@ -72,8 +72,8 @@ def _cube_index(coordinate: str, radius_km: float) -> str:
     return f"floor(({coordinate}) / {radius_km * _EDGE_PER_RADIUS}D)"
 
 
-def _block_index(coordinate: str, radius_km: float) -> Column:
-    return F.expr(f"floor({_cube_index(coordinate, radius_km)} / {_CUBES_PER_BLOCK})")
+def _block_index(coordinate: str, radius_km: float) -> str:
+    return f"floor({_cube_index(coordinate, radius_km)} / {_CUBES_PER_BLOCK})"
 
 
 def _neighbouring_cubes(
@@ -85,31 +85,40 @@ def _neighbouring_cubes(
     """
     chord = longest_chord(radius_km)
     outline = [f"{part}_{axis}" for part in ("centre", "sample") for axis in AXES]
-    cube = f"struct(node, data, radius, {', '.join(outline)})"
-    region = ", ".join(f"{index} DIV {_CUBES_PER_REGION}" for index in CUBE)
-
-    # Every cube is a host in its own block, and a visitor in all blocks and days that it can reach.
-    hosts = cubes.withColumns(
-        {axis: _block_index(f"sample_{axis}", radius_km) for axis in AXES}
-    ).selectExpr(*keys, "data", *AXES, f"{cube} AS b")
-    visitors = cubes.selectExpr(
-        *keys,
-        f"{cube} AS a",
-        f"xxhash64({region}, trunc(data, 'month')) AS region",
-        f"explode(sequence(0, {days_apart})) AS days_later",
-    ).withColumn("data", F.expr("a.data + days_later"))
-    for axis in AXES:
-        first = _block_index(f"a.centre_{axis} - a.radius - {chord}D", radius_km)
-        last = _block_index(f"a.centre_{axis} + a.radius + {chord}D", radius_km)
-        visitors = visitors.withColumn(axis, F.explode(F.sequence(first, last)))
+    days_per_block = 2 * days_apart + 1
+    spans = {
+        f"block_{axis}": [
+            _block_index(f"centre_{axis} {sign} (radius + {chord / 2}D)", radius_km)
+            for sign in "-+"
+        ]
+        for axis in AXES
+    }
+    spans["block_days"] = [
+        f"floor((unix_date(data) + {later}) / {days_per_block})" for later in (0, days_apart)
+    ]
+
+    # Cubes in range overlap once each is widened by half the range, so they meet in a block. Both
+    # sides of the join are then the same rows, which are shuffled once. A pair counts only in the
+    # first block that it shares: there, in no direction do both cubes continue from an earlier one.
+    placed = cubes.selectExpr(*keys, "node", "data", "radius", *outline, "0 AS continued")
+    for block, (first, last) in spans.items():
+        placed = placed.withColumn(block, F.expr(f"explode(sequence({first}, {last}))"))
+        placed = placed.withColumn("continued", F.expr(f"2 * continued + int({block} > {first})"))
 
     least_gap = vector_length("a.centre_{axis} - b.centre_{axis}") - F.expr("a.radius + b.radius")
     sample_gap = vector_length("a.sample_{axis} - b.sample_{axis}")
+    region = ", ".join(f"block_{axis} DIV {_BLOCKS_PER_REGION}" for axis in AXES)
     return (
-        visitors.join(hosts, [*keys, "data", *AXES])
-        .where(F.expr("a.data < b.data OR a.node < b.node") & (least_gap <= chord))
-        .withColumn("is_linked", sample_gap <= chord)
-        .selectExpr("a.node AS a", "b.node AS b", "region", "is_linked")
+        placed.alias("a")
+        .join(placed.alias("b").hint("merge"), [*keys, *spans])
+        .where("a.node < b.node AND (a.continued & b.continued) = 0")
+        .where(F.expr(f"abs(datediff(a.data, b.data)) <= {days_apart}") & (least_gap <= chord))
+        .select(
+            F.col("a.node").alias("a"),
+            F.col("b.node").alias("b"),
+            F.expr(f"xxhash64({region}, trunc(a.data, 'month')) AS region"),
+            (sample_gap <= chord).alias("is_linked"),
+        )
     )
 
 
@@ -128,13 +137,15 @@ def _links_between_pieces(
         .where("piece_a != piece_b")
         .select("a", "b")
     )
-    askers = cubes.join(decisive.toDF("node", "asked"), "node")
-    asked = cubes.withColumnRenamed("node", "asked").join(
-        decisive.toDF("a", "asked"), "asked", "semi"
+    askers = look_up_few(cubes, decisive.toDF("node", "asked"), ["node"])
+    asked = look_up_few(
+        cubes.withColumnRenamed("node", "asked"),
+        decisive.selectExpr("b AS asked").distinct(),
+        ["asked"],
     )
     touching = nearest_site(
-        look_up(points, askers, cube_key, "inner").select("asked", "piece", *COORDINATES),
-        look_up(points, asked, cube_key, "inner"),
+        materialize(look_up_few(points, askers, cube_key).select("asked", "piece", *COORDINATES)),
+        materialize(look_up_few(points, asked, cube_key).drop(*cube_key)),
         ["asked"],
         tie_order=["hotspot_id"],
         take={"other_piece": "piece"},

@@ -49,16 +49,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read that back.
 
     Unlike a checkpoint, the table lets each later read skip the columns and rows that it does not
-    need, and it tells the planner its true size.
+    need, and it tells the planner its true size. ``compact`` compresses it harder, which pays for
+    long tables of numbers.
     """
     folder = new_folder(rows.sparkSession, "stage")
     # Dictionaries of numbers take long to build, which a short-lived table never repays.
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     options = {_DICTIONARY: False} | {f"{_DICTIONARY}#{name}": True for name in texts}
+    if compact:
+        options["compression"] = "zstd"
     rows.write.options(**options).parquet(folder)
     if removals := _removals.get():
         spark = rows.sparkSession

@@ -1,4 +1,4 @@
-"""Measuring how much of its input a job reads."""
+"""Measuring how much a job reads and writes."""
 
 from collections.abc import Callable, Iterator
 
@@ -19,6 +19,18 @@ def bytes_read(spark: SparkSession, job: Callable[[], object]) -> int:
     return so_far() - before
 
 
+def bytes_written(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and count the bytes that it writes to tables, stages and checkpoints."""
+
+    def so_far() -> int:
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(counter.getBytesWritten() for counter in counters)
+
+    before = so_far()
+    job()
+    return so_far() - before
+
+
 def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     """Return the same rows, and a counter of how many of them have been read."""
     counter = rows.sparkSession.sparkContext.accumulator(0)

@@ -3,8 +3,10 @@
 import random
 
 from emberline.queries import reports, reports_sql
+from emberline.tuning import GROUP_LIMIT
 from tests.builders import detection, write_tables
-from tests.comparison import assert_same_rows, assert_same_table, run_sql
+from tests.comparison import assert_same_rows, assert_same_table, plan_of, run_sql
+from tests.meters import bytes_written
 
 KM = 1 / 111.194927
 
@@ -41,3 +43,34 @@ def test_clumps_that_barely_touch_equal_brute_force(spark, tmp_path):
     ]
     folder = write_tables(tmp_path, hotspots=rows)
     assert_same_table(reports.fire_events(spark, folder), run_sql(reports_sql.FIRE_EVENTS, folder))
+
+
+def scattered(day_sizes, width_km):
+    draw = random.Random(8)
+    days = [day for day, size in enumerate(day_sizes, start=1) for _ in range(size)]
+    draw.shuffle(days)
+    return [
+        at(n, draw.uniform(0, width_km), day, longitude=draw.uniform(0, width_km) * KM)
+        for n, day in enumerate(days)
+    ]
+
+
+def test_ordinary_days_are_clustered_with_one_copy_and_one_shuffle(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 37})
+    rows = scattered([1, 3, 37, 74, *[100] * 20], width_km=50)
+    folder, found = write_tables(tmp_path, hotspots=rows), []
+    written = bytes_written(spark, lambda: found.append(reports.fire_clusters(spark, folder)))
+    assert written < 40 * len(rows) and plan_of(found[0]).count("Exchange") == 1
+    assert_same_table(found[0], run_sql(reports_sql.FIRE_CLUSTERS, folder))
+
+
+def test_crowded_days_beside_ordinary_ones_equal_brute_force(spark, tmp_path, configure):
+    configure({GROUP_LIMIT.key: 200})
+    folder = write_tables(tmp_path, hotspots=scattered([201, 200, 30], width_km=60))
+    expected = run_sql(reports_sql.FIRE_CLUSTERS, folder)
+    assert_same_table(reports.fire_clusters(spark, folder), expected)
+
+
+def test_fires_scattered_over_many_days_equal_brute_force(spark, tmp_path):
+    folder = write_tables(tmp_path, hotspots=scattered([110] * 8, width_km=20))
+    assert_same_table(reports.fire_events(spark, folder), run_sql(reports_sql.FIRE_EVENTS, folder))
