@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from emberline.functions.geo import AXES, arc_km, longest_chord, millimetres, position
 from emberline.operators.cell_tree import CellTree, Totals, chord_to_site, totalled
 from emberline.operators.joins import Lookup
+from emberline.operators.key_filter import KeyFilter
 from emberline.schema import COORDINATES
 from emberline.tuning import GROUP_LIMIT
 from emberline.workspace import materialize
@@ -147,8 +148,7 @@ def _split(
 ) -> tuple[_Sides, _Sides | None]:
     """Position both sides and separate the sparse groups from the crowded ones, if any."""
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, *COORDINATES))
-    probes = probes.where(is_complete).withColumns(position("probe_"))
-    sites = sites.where(is_complete).withColumns(position()).drop(*COORDINATES)
+    probes, sites = probes.where(is_complete), sites.where(is_complete)
     groups = Lookup(
         probes.selectExpr(*keys, "true AS is_probe")
         .union(sites.selectExpr(*keys, "false"))
@@ -159,20 +159,27 @@ def _split(
     )
     # Leaving out the sites that nothing looks for pays only if it takes no shuffle of its own.
     if groups.is_broadcast():
-        sites = groups.attach_to(sites, "left_semi")
+        sought = groups.attach_to(sites, "left_semi")
+    else:
+        sought = KeyFilter(groups.table, keys).candidates(sites)
     large = groups.table.where(f"pairs > {_pair_limit(sites)}")
     if large.isEmpty():
-        return _Sides(_with_id(probes.repartition(*keys)), sites), None
+        return _positioned(probes.repartition(*keys), sought.repartition(*keys)), None
     crowds = Lookup(large.selectExpr(*keys, "monotonically_increasing_id() AS group_id"), keys)
-    sparse = _Sides(
-        _with_id(crowds.attach_to(probes, "left_anti").repartition(*keys)),
-        crowds.attach_to(sites, "left_anti"),
+    sparse = _positioned(
+        crowds.attach_to(probes, "left_anti").repartition(*keys),
+        crowds.attach_to(sought, "left_anti").repartition(*keys),
     )
-    crowded = _Sides(
-        materialize(_with_id(crowds.attach_to(probes, "inner"))),
-        crowds.attach_to(sites, "inner").drop(*keys),
+    crowded = _positioned(crowds.attach_to(probes, "inner"), crowds.attach_to(sites, "inner"))
+    return sparse, _Sides(materialize(crowded.probes), crowded.sites.drop(*keys))
+
+
+def _positioned(probes: DataFrame, sites: DataFrame) -> _Sides:
+    """Place both sides in space. Positions do not compress, so this comes after their shuffle."""
+    return _Sides(
+        _with_id(probes.withColumns(position("probe_"))),
+        sites.withColumns(position()).drop(*COORDINATES),
     )
-    return sparse, crowded
 
 
 def _with_id(probes: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ class Triage:
             is_valid().alias("is_valid"),
             NEEDS_DONOR[mode]().alias("needs_donor"),
         )
-        self.rows = flagged if mode == RepairMode.OFF else stage(flagged)
+        self.rows = flagged if mode == RepairMode.OFF else stage(flagged, compact=True)
 
     def recovered(self, radius_km: float = REPAIR_RADIUS_KM) -> DataFrame:
         """Return the rejected rows that come back."""

@@ -8,7 +8,8 @@ from emberline.operators.repair import usable_detections
 from emberline.operators.repair_analysis import count_donors
 from emberline.plans.feature_tables import rebuild_features
 from emberline.queries import evaluation, features, inputs, quality, repair, reports, weather
-from tests.comparison import plan_of
+from emberline.tuning import BROADCAST_BYTES
+from tests.comparison import assert_same_table, plan_of
 from tests.meters import metered
 
 
@@ -49,6 +50,16 @@ def test_the_donor_search_shuffles_each_side_once_and_never_sorts_pairs(spark, d
     assert "LeftSemi" in plan
 
 
+def test_the_donor_search_shuffles_neither_positions_nor_unsought_days(spark, data_dir, configure):
+    expected = repair.repair_detections(spark, data_dir)
+    configure({BROADCAST_BYTES.key: 2000})
+    repaired = repair.repair_detections(spark, data_dir)
+    plan = plan_of(repaired)
+    assert len(re.findall(r"Project .*COS\(.*\n.* Exchange hashpartitioning", plan)) == 2
+    assert "filter_bits" in plan
+    assert_same_table(repaired, expected)
+
+
 def test_repair_reads_the_raw_detections_once(spark, data_dir, tmp_path):
     jobs = [
         lambda raw: usable_detections(raw).collect(),
