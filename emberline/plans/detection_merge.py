@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.operators.joins import look_up
+from emberline.operators.key_filter import KeyFilter
 from emberline.operators.repair import load_order
 from emberline.operators.validation import is_identified, normalize
 from emberline.plans.raw_load import append_new_files, pending_exports
 from emberline.schema import DETECTION_IDENTITY, DETECTION_TYPES
 from emberline.sources.tables import Layout, Table
-from emberline.workspace import materialize
+from emberline.workspace import stage
 
 MERGED_TYPES = {
     "detected_at": "timestamp_ntz",
@@ -44,22 +44,24 @@ def merge_exports(raw: DataFrame, folder: str, table_path: str, quarantine_path:
         table.replace(newest.selectExpr("*", "'stored' AS origin", "NULL AS winning_export"))
 
     for names, exports in pending_exports(spark, folder, table):
-        rows = materialize(normalize(exports.detections()))
+        rows = stage(normalize(exports.detections()), compact=True)
         append_new_files(quarantine, rows.where(~has_identity), names)
-        arrivals = _newest(rows.where(has_identity), load_order(rows))
-        table.upsert(_winners(materialize(arrivals), table.read()), source_files=names)
+        arrivals = stage(_newest(rows.where(has_identity), load_order(rows)), compact=True)
+        table.upsert(_winners(arrivals, table.read()), source_files=names)
     return table
 
 
 def _newest(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Keep each detection's last row. Spark drops most copies before it shuffles."""
+    """Keep each detection's last row. Of one that comes once, only a hash is shuffled."""
+    repeated = KeyFilter(rows, DETECTION_IDENTITY, min_rows=2)
     newest_first = Window.partitionBy(*DETECTION_IDENTITY).orderBy(*map(F.desc, order))
-    return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
+    aged = repeated.candidates(rows).withColumn("age", F.row_number().over(newest_first))
+    return repeated.others(rows).union(aged.where("age = 1").drop("age"))
 
 
 def _winners(arrivals: DataFrame, merged: DataFrame) -> DataFrame:
     """Keep the arrivals that beat what the table holds, with their new ``origin``."""
-    rivals = look_up(merged, arrivals.select(*DETECTION_IDENTITY), DETECTION_IDENTITY, "left_semi")
+    rivals = KeyFilter(arrivals, DETECTION_IDENTITY).candidates(merged)
     return (
         arrivals.join(
             rivals.select(*DETECTION_IDENTITY, "origin", "winning_export"),

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.operators.key_filter import KeyFilter
 from emberline.schema import ddl
 from emberline.sources.folders import Folder, literal_path
 
@@ -137,18 +138,24 @@ class Table:
         return [self._folder.child(name) for name in found if name not in in_use]
 
     def _rows(self, layout: Layout, writes: Sequence[str]) -> DataFrame:
-        rows = self._scan(layout, writes)
-        if layout.key and len(writes) > 1:
-            # Only the later writes are aggregated; the first one holds the bulk of the table.
-            revised = (
-                self._scan(layout, writes[1:])
-                .groupBy(*layout.key)
-                .agg(F.max("write_id").alias("newest_write_id"))
-            )
-            rows = rows.join(revised, list(layout.key), "left").where(
-                "newest_write_id IS NULL OR write_id = newest_write_id"
-            )
-        return rows.select(*layout.types)
+        if not layout.key or len(writes) <= 1:
+            return self._scan(layout, writes).select(*layout.types)
+
+        # Only the later writes are aggregated; the first one holds the bulk of the table.
+        later = self._scan(layout, writes[1:])
+        revised = later.groupBy(*layout.key).agg(F.max("write_id").alias("newest_write_id"))
+
+        def in_force(rows: DataFrame) -> DataFrame:
+            is_newest = "newest_write_id IS NULL OR write_id = newest_write_id"
+            marked = rows.join(revised, list(layout.key), "left")
+            return marked.where(is_newest).select(*layout.types)
+
+        # A filter of all revised keys would read the partitions that a reader leaves out.
+        if layout.partition_by:
+            return in_force(self._scan(layout, writes))
+        touched, earlier = KeyFilter(later, layout.key), self._scan(layout, writes[:-1])
+        certain = touched.others(earlier).union(self._scan(layout, writes[-1:]))
+        return certain.select(*layout.types).union(in_force(touched.candidates(earlier)))
 
     def _scan(self, layout: Layout, writes: Sequence[str]) -> DataFrame:
         paths = [literal_path(self._folder.child(_data_folder(write_id))) for write_id in writes]

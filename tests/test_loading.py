@@ -168,3 +168,18 @@ def test_merging_does_not_depend_on_when_exports_arrive(spark, inbox, table, qua
         [(-5.0, None, "both"), (1.0, 2.0, "stored"), (2.0, 5.0, "export")],
     )
     assert read_table(spark, quarantine).count() == 2
+
+
+def test_a_merge_does_not_shuffle_the_detections_that_come_once(spark, inbox, table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    single = [detection(n, latitude=-n / 8) for n in range(1, 200)]
+    contested = [detection(200 + n, latitude=n // 2 + 1.0, frp=float(n)) for n in range(4)]
+    raw = frame(spark, "hotspots", single + contested).coalesce(1)
+    exports = write_exports(inbox, {"a.csv": [HEADER, export_line(latitude=2, frp=9)]})
+    merged = merge_exports(raw, exports, table, f"{table}/quarantine").read().collect()
+    # A shuffle at any step would lose their order.
+    assert [row.latitude for row in merged if row.latitude < 0] == [d["latitude"] for d in single]
+    assert_same_rows(
+        [(row.latitude, row.frp, row.origin) for row in merged if row.latitude > 0],
+        [(1.0, 1.0, "stored"), (2.0, 9.0, "both")],
+    )

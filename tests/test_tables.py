@@ -44,6 +44,14 @@ def test_appends_match_columns_by_name(spark, path):
     assert content(read_table(spark, path)) == [("a", 1), ("a", 2)]
 
 
+def test_an_undivided_table_keeps_the_newest_row_of_several_upserts(spark, path):
+    table = Table.create(spark, path, Layout(TYPES, key=["key"]))
+    table.replace(rows(spark, a=1, b=1, c=1))
+    table.upsert(rows(spark, b=2, d=2, e=2))
+    table.upsert(rows(spark, c=3, d=3))
+    assert content(table.read()) == [("a", 1), ("b", 2), ("c", 3), ("d", 3), ("e", 2)]
+
+
 def test_upserts_keep_the_newest_row_through_merges(spark, path, monkeypatch):
     monkeypatch.setattr(tables, "WRITES_PER_MERGE", 2)
     table = Table.create(spark, path, KEYED)
