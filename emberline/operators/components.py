@@ -20,10 +20,12 @@ def connected_components(links: DataFrame, locality: str = "a") -> DataFrame:
     Every task shrinks the links it holds to their components. Where tasks share a node, their
     components are linked in turn, and this far smaller graph is solved the same way. The closer
     the ``locality`` column keeps connected links together, the less is left after the first pass.
+    If it is a column of its own, a task holds the links of little more than one value at a time.
     """
     # The full order makes a task that is run again cut the same chunks.
     ordered = links.repartition(locality).sortWithinPartitions(locality, "a", "b")
-    return _components(ordered, depth=0)
+    area = [] if locality in ("a", "b") else [F.xxhash64(locality).alias("area")]
+    return _components(ordered.select("a", "b", *area), depth=0)
 
 
 def root_finder() -> Callable[[int, np.ndarray, np.ndarray], np.ndarray]:
@@ -44,7 +46,7 @@ def root_finder() -> Callable[[int, np.ndarray, np.ndarray], np.ndarray]:
 
 def _components(links: DataFrame, depth: int) -> DataFrame:
     shrink = _shrinker(LINKS_PER_CHUNK.value(links.sparkSession), seed=depth)
-    pieces = links.select("a", "b").mapInArrow(shrink, "node bigint, root bigint")
+    pieces = links.mapInArrow(shrink, "node bigint, root bigint")
     # A node has one root for every chunk that it occurs in.
     nodes = materialize(pieces.groupBy("node").agg(F.collect_set("root").alias("roots")))
     labels = nodes.selectExpr("node", "roots[0] AS component")
@@ -69,21 +71,39 @@ def _shrinker(links_per_chunk: int, seed: int) -> Callable[[Batches], Batches]:
     """Build the task function. As a closure it runs on workers that lack this package."""
     least_connected = root_finder()
 
+    def distinct(parts: list[np.ndarray]) -> np.ndarray:
+        values = np.concatenate(parts)
+        values.sort()
+        return values[np.append(True, values[1:] != values[:-1])]
+
     def find_roots(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in chunk])
+        ends = [batch[end].to_numpy() for end in "ab" for batch in chunk]
+        nodes = distinct(ends)
         # Roots are the least nodes in a scrambled order that all tasks agree on. In their natural
         # order, a chain of rising nodes would get only one link shorter per pass.
-        scrambled = (ends.view(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
+        scrambled = (nodes.view(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
         scrambled = (scrambled ^ (scrambled >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-        _, first_seen, numbers = np.unique(scrambled, return_index=True, return_inverse=True)
-        nodes, (a, b) = ends[first_seen], numbers.reshape(2, -1)
-        return pa.record_batch({"node": nodes, "root": nodes[least_connected(len(nodes), a, b)]})
+        order = np.argsort(scrambled)
+        numbers = np.argsort(order).astype(np.int32)
+        links = np.concatenate([numbers[np.searchsorted(nodes, part)] for part in ends])
+        nodes, root = nodes[order], least_connected(len(nodes), *links.reshape(2, -1))
+        return pa.record_batch({"node": nodes, "root": nodes[root]})
+
+    def start_of_last_area(batch: pa.RecordBatch) -> int:
+        if "area" not in batch.schema.names:
+            return 0
+        area = batch["area"].to_numpy()
+        return np.flatnonzero(area[1:] != area[:-1]).max(initial=-1) + 1
 
     def shrink(batches: Batches) -> Batches:
         chunk, size = [], 0
         for batch in batches:
-            chunk.append(batch)
-            size += batch.num_rows
+            # Areas share few nodes, so keeping a finished one would take memory and gain little.
+            if cut := start_of_last_area(batch):
+                yield find_roots([*chunk, batch.slice(0, cut)])
+                chunk, size = [], 0
+            chunk.append(batch.slice(cut))
+            size += batch.num_rows - cut
             if size >= links_per_chunk:
                 yield find_roots(chunk)
                 chunk, size = [], 0

@@ -1,13 +1,16 @@
 """Lookups, running aggregates and components do not depend on how their work is split."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from emberline.operators.components import connected_components
+from emberline.operators.components import _shrinker, connected_components
 from emberline.operators.joins import Lookup, look_up
 from emberline.operators.running import MAX, SUM, with_running
 from emberline.tuning import BROADCAST_BYTES, LINKS_PER_CHUNK, ROWS_PER_SALT
@@ -85,3 +88,25 @@ def test_components_survive_being_cut_into_chunks(spark, configure):
     expected = [range(-400, 0), range(1501), range(5000, 5300), [7000, 7001], [2**63 - 1]]
     assert sorted(members.values()) == [list(nodes) for nodes in expected]
     assert all(component in nodes for component, nodes in members.items())
+
+
+def test_components_reach_across_localities(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    chains = spark.range(999).where("id != 499")
+    links = chains.selectExpr("id AS a", "id + 1 AS b", "id DIV 70 AS region")
+    sizes = connected_components(links, locality="region").groupBy("component").count()
+    assert [row["count"] for row in sizes.collect()] == [500, 500]
+
+
+def test_a_task_needs_no_more_memory_for_more_localities():
+    def peak_bytes(links):
+        starts = (np.arange(first, first + 1000) for first in range(0, links, 1000))
+        batches = [pa.record_batch({"a": a, "b": a + 1, "area": (a + 7) // 2500}) for a in starts]
+        tracemalloc.start()
+        nodes = sum(map(len, _shrinker(LINKS_PER_CHUNK.default, seed=0)(iter(batches))))
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert nodes > links
+        return peak
+
+    assert peak_bytes(20_000) * 2 > peak_bytes(200_000)
