@@ -32,15 +32,17 @@ def replay_rows(
         raise ValueError(f"Spark's file stream would repeat files under the wildcards in {folder}")
     first, last = history.select(F.min(arrival), F.max(arrival)).first()
     span = F.width_bucket(arrival, F.lit(first or 0), F.lit(last or 0), deliveries)
-    numbered = history.withColumn(
-        "delivery", F.format_string("%05d", F.least(span, F.lit(deliveries)))
-    )
-    numbered.write.partitionBy("delivery").parquet(waiting.path)
+    delivery = F.least(span, F.lit(deliveries))
+    numbers = sorted(history.select(F.collect_set(delivery)).first()[0])
+    names = [f"delivery={number:05d}" for number in numbers]
+    # One partitioned write would make every task hold and sort all its rows. These pass them on.
+    for number, name in zip(numbers, names):
+        history.where(delivery == number).write.parquet(waiting.child(name))
 
     inbox.create()
     reader = spark.readStream.schema(history.schema).option("recursiveFileLookup", True)
     writer = job(reader.parquet(inbox.path))
-    _deliver(batched(waiting.entries("delivery=*"), 1), waiting, inbox, writer)
+    _deliver(batched(names, 1), waiting, inbox, writer)
 
 
 def replay_exports(

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from functools import partial
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from emberline.models.learners import classify
@@ -14,6 +15,7 @@ from emberline.schema import RISK_CLASSES
 from emberline.sources.model_store import load_model
 from emberline.sources.tables import read_table
 from emberline.streaming.alerts import maintain_alerts
+from emberline.streaming.batches import for_each_batch
 from emberline.streaming.ingest import (
     ingest_exports,
     maintain_features_from_exports,
@@ -22,6 +24,7 @@ from emberline.streaming.ingest import (
 from emberline.streaming.panel import maintain_panel, maintain_rolling_features
 from emberline.streaming.records import maintain_records
 from emberline.streaming.repair import maintain_repairs
+from emberline.streaming.replay import replay_rows
 from tests.builders import (
     HEADER,
     arrow_table,
@@ -240,3 +243,23 @@ def test_final_scores_are_the_saved_models_answers(spark, data_dir, tmp_path, mo
     ]
     assert expected
     assert_same_rows(scores.collect(), expected)
+
+
+def test_a_replay_cuts_its_deliveries_without_a_sorting_write(spark, tmp_path, monkeypatch):
+    # A partitioned write sorts all the rows of a task in memory.
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+
+    def batches_of(arrivals):
+        folder, seen = str(tmp_path / str(len(arrivals))), []
+        history = spark.createDataFrame(list(enumerate(arrivals)), "id int, arrival int")
+
+        def note(batch, mark):
+            seen.append(sorted(row.id for row in batch.collect()))
+
+        job = partial(for_each_batch, folder=folder, handle=note)
+        replay_rows(history, F.col("arrival"), folder, job)
+        return seen
+
+    assert batches_of([90, 0, 45, None, 29, 60]) == [[1, 4], [2], [0, 3, 5]]
+    assert batches_of([90, 0]) == [[1], [0]]
+    assert batches_of([]) == []
