@@ -1,11 +1,12 @@
 """MLlib models. Each is a pipeline that prepares its own features, so a saved one is complete."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Normalizer, SQLTransformer, VectorAssembler, VectorSlicer
@@ -25,6 +26,9 @@ CONCURRENT_FITS = 6
 # Trees see a missing feature as a value below all real ones, which one split can set apart.
 _BELOW_ALL_VALUES = -1e12
 
+# The column in which training rows may bring the trees' feature vector with them.
+_ASSEMBLED = "assembled_features"
+
 # The weight of the one made-up row that stands for a class without training rows.
 _TRACE_WEIGHT = 1e-6
 
@@ -55,7 +59,7 @@ Learner = Callable[[Task, DataFrame], PipelineModel]
 def fit_forest(task: Task, train: DataFrame, **settings: float) -> PipelineModel:
     """Fit a random forest; ``settings`` are MLlib parameters."""
     forest = RandomForestClassifier(labelCol=task.label, weightCol="weight", **_FOREST | settings)
-    return _fit([*_tree_inputs(task.features), forest], _weighted(task, train))
+    return PipelineModel([*_tree_inputs(task.features), forest.fit(_tree_rows(task, train))])
 
 
 def fit_logistic(task: Task, train: DataFrame, **settings: float) -> PipelineModel:
@@ -70,12 +74,11 @@ def fit_boosted(task: Task, train: DataFrame, **settings: float) -> PipelineMode
     MLlib boosts only two classes, so with more each gets a model against the rest, and their
     probabilities are scaled to add up to 1.
     """
-    inputs, train = _tree_inputs(task.features), _weighted(task, train)
+    inputs, prepared = _tree_inputs(task.features), _tree_rows(task, train)
     settings = _BOOSTING | settings | {"weightCol": "weight"}
     if task.classes == 2:
-        return _fit([*inputs, GBTClassifier(labelCol=task.label, **settings)], train)
-
-    prepared = PipelineModel(inputs).transform(train)
+        booster = GBTClassifier(labelCol=task.label, **settings)
+        return PipelineModel([*inputs, booster.fit(prepared)])
 
     def fit_against_rest(level: int) -> Transformer:
         rows = prepared.withColumn("is_class", F.expr(f"int({task.label} = {level})"))
@@ -119,6 +122,25 @@ def classify(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def assembled_once(features: Sequence[str], rows: DataFrame) -> Iterator[DataFrame]:
+    """Lend rows that carry their feature vector, for any number of tree fits on these features.
+
+    MLlib reads its input three times per fit, and would assemble every vector anew each time. The
+    rows keep their partitions and order, so the models are the same. They wait on the executors'
+    disks, which leaves the memory to the fits.
+    """
+    if _ASSEMBLED in rows.columns:
+        yield rows
+        return
+    prepared = PipelineModel(_tree_inputs(features)).transform(rows)
+    kept = prepared.select(*rows.columns, F.col("features").alias(_ASSEMBLED))
+    try:
+        yield kept.persist(StorageLevel.DISK_ONLY)
+    finally:
+        kept.unpersist()
+
+
 def run_concurrently[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -164,6 +186,13 @@ def _fit(stages: list[Transformer | Estimator], train: DataFrame) -> PipelineMod
     return Pipeline(stages=stages).fit(train)
 
 
+def _tree_rows(task: Task, train: DataFrame) -> DataFrame:
+    rows = _weighted(task, train)
+    if _ASSEMBLED in rows.columns:
+        return rows.withColumnRenamed(_ASSEMBLED, "features")
+    return PipelineModel(_tree_inputs(task.features)).transform(rows)
+
+
 def _weighted(task: Task, train: DataFrame) -> DataFrame:
     """Add each row's ``weight``. An absent class gets a trace, so that the model knows of it."""
     levels = range(task.classes)
@@ -172,6 +201,8 @@ def _weighted(task: Task, train: DataFrame) -> DataFrame:
     rows = train.select(task.label, *task.features)
     if absent := [level for level in levels if counts[level] == 0]:
         rows = rows.union(placeholder_rows(train.sparkSession, task.label, task.features, absent))
+    elif _ASSEMBLED in train.columns:
+        rows = train.select(*rows.columns, _ASSEMBLED)
     return rows.withColumn("weight", F.get(F.lit(weights), task.label))
 
 

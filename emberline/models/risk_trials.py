@@ -1,6 +1,8 @@
 """Trying risk classifiers and feature sets on time-ordered folds."""
 
+from collections import Counter
 from collections.abc import Sequence
+from contextlib import ExitStack
 from itertools import chain, product
 from typing import NamedTuple
 
@@ -9,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.models.folds import Fold
-from emberline.models.learners import RISK, Learner, Task, classify, fit_forest, run_concurrently
+from emberline.models.learners import (
+    RISK,
+    Learner,
+    Task,
+    assembled_once,
+    classify,
+    fit_forest,
+    run_concurrently,
+)
 from emberline.models.metrics import risk_class_report
 from emberline.models.training_sets import EXTRA_FEATURES, risk_history
 from emberline.operators.features import coordinate_bounds, with_scaled_position
@@ -56,13 +66,20 @@ def try_on_folds(days: DataFrame, fits: Sequence[tuple[Learner, Task, Fold]]) ->
         sizes = Trial(*rows.select(*map(F.count_if, tests)).first())
         if not sizes.train_rows or not sizes.test_rows:
             return sizes
-        model = learner(task, rows.where(fold.is_train()))
+        train = shared.get((tuple(task.features), fold), rows.where(fold.is_train()))
+        with assembled_once(task.features, train) as assembled:
+            model = learner(task, assembled)
         scored = classify(model, rows.where(fold.is_test()))
         predictions = scored.select(*DAY_KEY, "label", "probabilities", "predicted")
         macro_f1 = risk_class_report(predictions).select(F.avg("f1_score")).first()[0]
         return sizes._replace(model=model, predictions=predictions, macro_f1=macro_f1)
 
-    return run_concurrently(days.sparkSession, run, fits)
+    uses, shared = Counter((tuple(task.features), fold) for _, task, fold in fits), {}
+    with ExitStack() as lent:
+        for features, fold in (key for key, count in uses.items() if count > 1):
+            train = examples[fold].where(fold.is_train())
+            shared[features, fold] = lent.enter_context(assembled_once(features, train))
+        return run_concurrently(days.sparkSession, run, fits)
 
 
 def compare_feature_sets(panel: DataFrame, folds: Sequence[Fold]) -> DataFrame:
