@@ -8,11 +8,13 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from emberline.models.folds import expanding_folds
-from emberline.models.learners import LEARNERS, Task, classify
+from emberline.models.learners import LEARNERS, OCCURRENCE, RISK, Task, classify
+from emberline.models.risk_trials import try_on_folds
 from emberline.models.selection import cross_validate, draw_settings
-from emberline.models.training_sets import RISK_FEATURES
+from emberline.models.training_sets import RISK_FEATURES, risk_history
 from emberline.plans.forecast import forecast_next_day
 from emberline.plans.training import train_occurrence_model
 from emberline.queries import evaluation, inputs, models
@@ -274,3 +276,36 @@ def test_later_days_never_change_a_training_row(spark, tmp_path_factory):
     )
     assert_same_table(after.where("subset = 'train'"), before)
     assert after.where("subset = 'test'").first().latitude_norm == 2
+
+
+def from_vectors_only(name, fitted, **settings):
+    """Make a learner that finds the plain feature columns blanked, and notes its models."""
+
+    def fit(task, train):
+        blanked = train.withColumns(dict.fromkeys(task.features, F.lit(0.0)))
+        fitted.append((LEARNERS[name](task, blanked, **settings), train))
+        return fitted[-1][0]
+
+    return fit
+
+
+def assert_same_as_plain_fit(name, task, model, train, **settings):
+    plain = train.select(task.label, *task.features)
+    expected = LEARNERS[name](task, plain, **settings)
+    assert classify(model, plain).collect() == classify(expected, plain).collect()
+
+
+def test_cross_validation_assembles_its_features_once(spark, planted):
+    examples, fitted = materialize(inputs.featured_days(spark, planted)), []
+    learner = from_vectors_only("boosted", fitted, maxIter=2)
+    cross_validate(examples, [learner], expanding_folds([inputs.TEST_START]))
+    assert_same_as_plain_fit("boosted", OCCURRENCE, *fitted[0], maxIter=2)
+
+
+@pytest.mark.parametrize("fits", [1, 2])
+def test_risk_trials_assemble_a_folds_features_once(spark, planted, fits):
+    days, fitted = materialize(risk_history(inputs.panel(spark, planted))), []
+    learner = from_vectors_only("forest", fitted, maxDepth=2)
+    try_on_folds(days, [(learner, RISK, *expanding_folds([inputs.TEST_START]))] * fits)
+    assert fitted[0][1] is fitted[-1][1] and not fitted[0][1].is_cached
+    assert_same_as_plain_fit("forest", RISK, *fitted[0], maxDepth=2)
