@@ -2,16 +2,28 @@
 
 import math
 import random
+import threading
 from collections import Counter
 from datetime import date, timedelta
 from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from emberline.models.folds import expanding_folds
-from emberline.models.learners import LEARNERS, OCCURRENCE, RISK, Task, classify
+from emberline.models.learners import (
+    LEARNERS,
+    OCCURRENCE,
+    RISK,
+    Task,
+    assembled_once,
+    classify,
+    run_concurrently,
+)
 from emberline.models.risk_trials import try_on_folds
 from emberline.models.selection import cross_validate, draw_settings
 from emberline.models.training_sets import RISK_FEATURES, risk_history
@@ -19,6 +31,7 @@ from emberline.plans.forecast import forecast_next_day
 from emberline.plans.training import train_occurrence_model
 from emberline.queries import evaluation, inputs, models
 from emberline.sources.model_store import load_model, save_model
+from emberline.tuning import FIT_ROWS_PER_CORE
 from emberline.workspace import materialize
 from tests.builders import HEADER, archive, detection, export_line, reading, write_tables
 from tests.comparison import assert_same_rows, assert_same_table
@@ -309,3 +322,44 @@ def test_risk_trials_assemble_a_folds_features_once(spark, planted, fits):
     try_on_folds(days, [(learner, RISK, *expanding_folds([inputs.TEST_START]))] * fits)
     assert fitted[0][1] is fitted[-1][1] and not fitted[0][1].is_cached
     assert_same_as_plain_fit("forest", RISK, *fitted[0], maxDepth=2)
+
+
+def test_cross_validation_scores_trees_from_the_assembled_vectors(spark, planted, monkeypatch):
+    examples = materialize(inputs.featured_days(spark, planted))
+    monkeypatch.setattr(VectorAssembler, "transform", None)
+    learners, folds = [draw_settings(1)[0].fit], expanding_folds([inputs.TEST_START])
+    assert cross_validate(examples, learners, folds).first().roc_area > 0.8
+
+
+def test_assembled_rows_give_the_models_and_answers_of_plain_ones(spark):
+    draw, odd = random.Random(3), [None, math.nan, math.inf, 1e300, -1e12, 0.0]
+    values = [(draw.choice([*odd, draw.random()]), draw.randrange(9)) for _ in range(300)]
+    labelled = [(int(a is None or b + draw.randrange(4) > 6), a, b) for a, b in values]
+    rows = materialize(spark.createDataFrame(labelled, "label int, a double, b int"))
+    task = Task("label", ["a", "b"], classes=2)
+    settings = {"maxIter": 2, "maxDepth": 3, "stepSize": 0.3, "seed": 1}
+
+    def answers(model, days):
+        return classify(model, days).select("probabilities").collect()
+
+    with assembled_once(task.features, rows) as assembled:
+        boosted = LEARNERS["boosted"](task, assembled, **settings)
+        expected = Pipeline(stages=[*boosted.stages[:-1], GBTClassifier(**settings)]).fit(rows)
+        assert answers(boosted, assembled) == answers(boosted, rows) == answers(expected, rows)
+        linear, expected = (LEARNERS["logistic"](task, days) for days in (assembled, rows))
+        assert np.allclose(answers(linear, assembled), answers(expected, rows), rtol=0, atol=1e-9)
+    with assembled_once(["b", "a"], rows) as swapped:
+        assert answers(boosted, swapped) == answers(boosted, rows)
+
+
+@pytest.mark.parametrize(("rows_per_core", "at_once"), [(1, 6), (50, 2), (1000, 1)])
+def test_fewer_fits_run_at_once_as_they_grow(spark, configure, rows_per_core, at_once):
+    configure({FIT_ROWS_PER_CORE.key: 100})
+    together = threading.Barrier(at_once, timeout=60)
+
+    def fit(_):
+        together.wait()
+        return threading.get_ident()
+
+    rows_each = rows_per_core * spark.sparkContext.defaultParallelism
+    assert len(set(run_concurrently(spark, fit, range(6), rows_each))) == at_once
