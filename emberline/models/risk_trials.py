@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Sequence
 from contextlib import ExitStack
+from functools import partial
 from itertools import chain, product
 from typing import NamedTuple
 
@@ -43,43 +44,44 @@ class Trial(NamedTuple):
     macro_f1: float | None = None
 
 
+class _Split(NamedTuple):
+    """A fold's training and test days, and their sizes for each list of features."""
+
+    train: DataFrame
+    test: DataFrame
+    sizes: dict[tuple[str, ...], Trial]
+
+
 def try_on_folds(days: DataFrame, fits: Sequence[tuple[Learner, Task, Fold]]) -> list[Trial]:
     """Run fits on the materialized rows of :func:`risk_history`, several at a time.
 
     Every fold scales the positions by the bounds of its own training days.
     """
-    examples = {
-        fold: materialize(
-            with_scaled_position(
-                days.where(fold.is_train() | fold.is_test()),
-                coordinate_bounds(days.where(fold.is_train())),
-            )
-        )
-        for fold in {fold for _, _, fold in fits}
-    }
+    spark, folds = days.sparkSession, list({fold for _, _, fold in fits})
+    split = partial(_split, days, [task for _, task, _ in fits])
+    splits = dict(zip(folds, run_concurrently(spark, split, folds)))
 
     def run(fit: tuple[Learner, Task, Fold]) -> Trial:
         learner, task, fold = fit
-        rows = examples[fold]
-        is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in task.features))
-        tests = (fold.is_train(), fold.is_test(), fold.is_test() & is_complete)
-        sizes = Trial(*rows.select(*map(F.count_if, tests)).first())
+        rows, features = splits[fold], tuple(task.features)
+        sizes = rows.sizes[features]
         if not sizes.train_rows or not sizes.test_rows:
             return sizes
-        train = shared.get((tuple(task.features), fold), rows.where(fold.is_train()))
-        with assembled_once(task.features, train) as assembled:
+        train = shared.get((features, fold)) or rows.train.select(task.label, *features)
+        with assembled_once(features, train) as assembled:
             model = learner(task, assembled)
-        scored = classify(model, rows.where(fold.is_test()))
+        scored = classify(model, rows.test)
         predictions = scored.select(*DAY_KEY, "label", "probabilities", "predicted")
         macro_f1 = risk_class_report(predictions).select(F.avg("f1_score")).first()[0]
         return sizes._replace(model=model, predictions=predictions, macro_f1=macro_f1)
 
+    train_rows = (sizes.train_rows for rows in splits.values() for sizes in rows.sizes.values())
     uses, shared = Counter((tuple(task.features), fold) for _, task, fold in fits), {}
     with ExitStack() as lent:
         for features, fold in (key for key, count in uses.items() if count > 1):
-            train = examples[fold].where(fold.is_train())
+            train = splits[fold].train
             shared[features, fold] = lent.enter_context(assembled_once(features, train))
-        return run_concurrently(days.sparkSession, run, fits)
+        return run_concurrently(spark, run, fits, max(train_rows, default=0))
 
 
 def compare_feature_sets(panel: DataFrame, folds: Sequence[Fold]) -> DataFrame:
@@ -99,3 +101,19 @@ def compare_feature_sets(panel: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     of_base = "max(if(feature_set = 'base', macro_f1, NULL)) OVER (PARTITION BY fold)"
     results = panel.sparkSession.createDataFrame(rows, _FEATURE_TRIALS)
     return results.selectExpr("*", f"macro_f1 - {of_base} AS gain")
+
+
+def _split(days: DataFrame, tasks: Sequence[Task], fold: Fold) -> _Split:
+    """Store the two sides of a fold apart, with only the columns in use, and count them once."""
+    used = dict.fromkeys(name for task in tasks for name in ("label", task.label, *task.features))
+    bounds = materialize(coordinate_bounds(days.where(fold.is_train())))
+    scaled = with_scaled_position(days, bounds)
+    train = materialize(scaled.where(fold.is_train()).select(*used))
+    test = materialize(scaled.where(fold.is_test()).select(*DAY_KEY, *used))
+
+    lists = list(dict.fromkeys(tuple(task.features) for task in tasks))
+    is_complete = (" AND ".join(f"{name} IS NOT NULL" for name in names) for names in lists)
+    counts = test.selectExpr("count(*)", *(f"count_if({each})" for each in is_complete))
+    train_rows, (test_rows, *complete_rows) = train.count(), counts.first()
+    sizes = (Trial(train_rows, test_rows, complete) for complete in complete_rows)
+    return _Split(train, test, dict(zip(lists, sizes)))

@@ -5,6 +5,7 @@ import random
 import threading
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 from statistics import fmean
 
 import numpy as np
@@ -35,6 +36,7 @@ from emberline.tuning import FIT_ROWS_PER_CORE
 from emberline.workspace import materialize
 from tests.builders import HEADER, archive, detection, export_line, reading, write_tables
 from tests.comparison import assert_same_rows, assert_same_table
+from tests.meters import bytes_read
 
 FIRST_DAY, DAYS, PLACES = date(2023, 7, 1), 458, ["A", "B", "C", "D", "no weather"]
 TEST_DAYS = 92
@@ -363,3 +365,12 @@ def test_fewer_fits_run_at_once_as_they_grow(spark, configure, rows_per_core, at
 
     rows_each = rows_per_core * spark.sparkContext.defaultParallelism
     assert len(set(run_concurrently(spark, fit, range(6), rows_each))) == at_once
+
+
+def test_a_further_risk_trial_reads_its_fold_only_once(spark, planted):
+    days = materialize(risk_history(inputs.panel(spark, planted)))
+    (fold,) = expanding_folds([inputs.TEST_START])
+    tasks = (RISK, RISK._replace(features=RISK.features[1:]))
+    fits = [(partial(LEARNERS["forest"], maxDepth=1), task, fold) for task in tasks]
+    one, two = (bytes_read(spark, partial(try_on_folds, days, fits[:n])) for n in (1, 2))
+    assert 0 < two - one < bytes_read(spark, days.count)
